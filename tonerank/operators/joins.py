@@ -1,0 +1,21 @@
+"""Join helpers: broadcast a side only when its size is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a side may hold and still be shipped to every executor.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint ``df`` for broadcast if it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap for the
+    small dimension tables it is meant for (lexicon, requests, category
+    edges). A larger side is returned unhinted and joins by shuffle.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
