@@ -57,8 +57,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
             f"set {CHECKPOINT_KEY} to a shared folder before running this job on a cluster")
     folder = tempfile.mkdtemp(prefix="tonerank-ckpt-")
     sc.setCheckpointDir(folder)
-    spark.conf.set(CHECKPOINT_KEY, folder)
-    return folder
+    return sc.getCheckpointDir() or folder
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
