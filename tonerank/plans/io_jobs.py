@@ -49,8 +49,8 @@ def land_eval_files(spark: SparkSession, root: str, out_dir: str | None = None)
 
 def read_eval_folder(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name, body`` of a folder of evaluation files (one file per row)."""
-    return (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
-            .text(folder)
+    return (spark.read.option("recursiveFileLookup", "true")
+            .text(folder, wholetext=True)
             .select(F.url_decode(F.regexp_extract(F.col("_metadata.file_path"), r"file_name=([^/]*)", 1))
                     .alias("file_name"),
                     F.col("value").alias("body")))
