@@ -187,3 +187,23 @@ def term_contributions(spark: SparkSession, root: str) -> DataFrame:
                        [F.abs("valence_sum").desc(), F.col("term").asc()], 20, "position")
     return top.select("request_id", F.col("position").cast("int"), "term",
                       F.col("occurrences").cast("long"), "valence_sum")
+
+
+# Reference SQL (DuckDB, tables as views under their names) for tests.
+UPSERT_PAGE_REVISIONS_SQL = """
+SELECT page_id, rev_id, ns, title, url, wikitext, fetched_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY page_id ORDER BY rev_id DESC, fetched_at DESC,
+         ns DESC, title DESC, url DESC, wikitext DESC) AS rn
+  FROM wiki_pages) WHERE rn = 1
+"""
+
+CATEGORY_CLOSURE_SQL = """
+WITH RECURSIVE e AS (
+  SELECT DISTINCT lower(trim(parent)) AS p, lower(trim(child)) AS c FROM category_tree),
+r(a, d, depth) AS (
+  SELECT p, c, 1 FROM e
+  UNION
+  SELECT r.a, e.c, r.depth + 1 FROM r JOIN e ON r.d = e.p
+  WHERE r.depth < (SELECT count(*) FROM e))
+SELECT a AS ancestor, d AS descendant, CAST(min(depth) AS INTEGER) AS depth FROM r GROUP BY a, d
+"""

@@ -159,3 +159,36 @@ def read_raw_labeled_csv(spark: SparkSession, root: str, out_dir: str | None = N
     out_dir = out_dir or scratch_dir(spark, "raw-csv")
     files.write_raw_labeled_csv(Workload(spark, root).t.labeled_posts, f"{out_dir}/posts")
     return files.read_raw_labeled_csv(spark, f"{out_dir}/posts")
+
+
+# Reference SQL (DuckDB, tables as views under their names) for tests.
+READ_ARTICLES_SQL = r"""
+SELECT request, file_name, line_no,
+       json_extract_string(value, '$.title') AS title,
+       json_extract_string(value, '$.url') AS url,
+       json_extract_string(value, '$.text') AS text
+FROM article_lines
+WHERE regexp_matches(value, '^\s*\{[\s\S]*\}\s*$') AND json_valid(value)
+  AND json_type(value) = 'OBJECT'
+"""
+
+QUARANTINE_ARTICLE_LINES_SQL = r"""
+SELECT request, file_name, line_no, reason, value FROM (
+  SELECT request, file_name, line_no, value,
+    CASE
+      WHEN regexp_replace(value, '\s', '', 'g') = '' THEN 'blank'
+      WHEN NOT (regexp_matches(value, '^\s*\{[\s\S]*\}\s*$') AND json_valid(value)
+                AND json_type(value) = 'OBJECT') THEN 'malformed'
+      WHEN json_extract_string(value, '$.title') IS NULL OR json_extract_string(value, '$.url') IS NULL
+           OR json_extract_string(value, '$.text') IS NULL THEN 'missing_field'
+    END AS reason
+  FROM article_lines) WHERE reason IS NOT NULL
+"""
+
+READ_ARTICLE_FILES_SQL = r"""
+SELECT file_name, json_extract_string(body, '$.title') AS title,
+       json_extract_string(body, '$.link') AS url, json_extract_string(body, '$.text') AS text
+FROM eval_articles
+WHERE suffix(file_name, '.json') AND regexp_matches(body, '^\s*\{[\s\S]*\}\s*$')
+  AND json_valid(body) AND json_type(body) = 'OBJECT'
+"""

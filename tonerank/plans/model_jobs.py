@@ -241,3 +241,22 @@ def labeled_csv_roundtrip(spark: SparkSession, root: str, out_dir: str | None =
             F.lit(side).alias("split"), "text", "target")
         sides = back if sides is None else sides.unionByName(back)
     return sides
+
+
+# Reference SQL (DuckDB, tables as views under their names) for tests.
+DROP_INCOMPLETE_SQL = """
+SELECT post_id, target, text FROM labeled_posts WHERE target IS NOT NULL AND text IS NOT NULL
+"""
+
+RECODE_LABELS_SQL = """
+SELECT post_id,
+       CAST(CASE target WHEN 0 THEN -1 WHEN 2 THEN 0 WHEN 4 THEN 1 ELSE target END AS INTEGER) AS target,
+       text
+FROM labeled_posts
+"""
+
+LABEL_DISTRIBUTION_SQL = """
+SELECT target, count(*) AS rows, count(DISTINCT post_id) AS posts, count(text) AS with_text,
+       count(*) / (SELECT count(*) FROM labeled_posts) AS share
+FROM labeled_posts GROUP BY target
+"""
