@@ -33,6 +33,23 @@ def quarantine_article_lines(spark: SparkSession, root: str, out_dir: str | None
     return spark.read.parquet(out_dir).select("request", "file_name", "line_no", "reason", "value")
 
 
+# Requests whose sketch estimate is below this are counted exactly.
+EXACT_BELOW = 1000
+
+
+def approx_distinct_articles(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct landed URLs per request: a HyperLogLog estimate (1% error),
+    replaced by an exact count for requests whose estimate is small."""
+    arts = (landing.parse_article_lines(Workload(spark, root).t.article_lines)
+            .filter(F.col("url").isNotNull()).select("request", "url"))
+    est = arts.groupBy("request").agg(F.approx_count_distinct("url", 0.01).alias("_est"))
+    small = est.filter(F.col("_est") < EXACT_BELOW).select("request")
+    exact = (arts.join(small, "request", "left_semi").distinct()
+             .groupBy("request").agg(F.count(F.lit(1)).alias("_exact")))
+    return (est.join(exact, "request", "left")
+            .select("request", F.coalesce("_exact", "_est").cast("long").alias("urls")))
+
+
 def read_article_files(spark: SparkSession, root: str) -> DataFrame:
     """Evaluation files (one JSON object each) as articles, ``link`` renamed ``url``."""
     return landing.parse_eval_files(Workload(spark, root).t.eval_articles)
@@ -185,6 +202,14 @@ SELECT request, file_name, line_no, reason, value FROM (
   FROM article_lines) WHERE reason IS NOT NULL
 """
 
+APPROX_DISTINCT_ARTICLES_SQL = r"""
+SELECT request, count(DISTINCT json_extract_string(value, '$.url')) AS urls
+FROM article_lines
+WHERE regexp_matches(value, '^\s*\{[\s\S]*\}\s*$') AND json_valid(value)
+  AND json_type(value) = 'OBJECT' AND json_extract_string(value, '$.url') IS NOT NULL
+GROUP BY request
+"""
+
 READ_ARTICLE_FILES_SQL = r"""
 SELECT file_name, json_extract_string(body, '$.title') AS title,
        json_extract_string(body, '$.link') AS url, json_extract_string(body, '$.text') AS text
