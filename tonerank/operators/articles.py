@@ -1,9 +1,9 @@
 """From fetched page revisions to articles.
 
-Revisions arrive late and twice. The newest revision of a page is chosen with
-one aggregation keyed by ``page_id`` (``max_by`` over the revision order), so
-the text crosses the network once and a page's rows meet in one task however
-they were batched. Namespace and markup are applied after the choice: a page
+Revisions arrive late and twice. The newest revision of a page is chosen by
+an aggregation keyed by ``page_id`` over the small columns (``max_by`` over
+the revision order), so a page's rows meet in one task however they were
+batched, and jobs that need only titles and URLs never move the text. Namespace and markup are applied after the choice: a page
 whose newest revision left namespace 0 is not an article any more.
 """
 
@@ -18,19 +18,48 @@ URL_BASE = "https://wiki.example.org/wiki/"
 PAGE_COLUMNS = ("page_id", "rev_id", "ns", "title", "url", "wikitext", "fetched_at")
 
 
-def newest_revisions(wiki_pages: DataFrame) -> DataFrame:
-    """One row per page: the greatest ``rev_id``, then the latest fetch.
+def page_heads(wiki_pages: DataFrame) -> DataFrame:
+    """The newest revision of each page, chosen from the small columns only.
 
-    Exact repeats collapse. Remaining ties (same revision and fetch time but
-    other values) are broken by the other columns so the result is the same
-    for any input order or batching.
+    Order: greatest ``rev_id``, then latest ``fetched_at``; remaining ties
+    (same revision and fetch time, other values) are broken by the other
+    columns and a hash of the text, so the choice is the same for any input
+    order or batching. The text itself never crosses the network here.
     """
-    order = F.struct("rev_id", "fetched_at", "ns", "title", "url", "wikitext")
-    payload = F.struct(*PAGE_COLUMNS)
-    return (wiki_pages
-            .groupBy("page_id")
+    light = wiki_pages.select("page_id", "rev_id", "ns", "title", "url", "fetched_at",
+                              F.xxhash64("wikitext").alias("_h"))
+    order = F.struct("rev_id", "fetched_at", "ns", "title", "url", "_h")
+    payload = F.struct("rev_id", "ns", "title", "url", "fetched_at", "_h")
+    return (light.groupBy("page_id")
             .agg(F.max_by(payload, order).alias("p"))
-            .select("p.*"))
+            .select("page_id", "p.*"))
+
+
+def newest_revisions(wiki_pages: DataFrame) -> DataFrame:
+    """One row per page: its newest revision with all columns (see ``page_heads``).
+
+    The chosen heads are joined back on ``page_id`` alone, so the text is
+    shuffled once and the join output is already clustered by page: dropping
+    exact repeats afterwards needs no further shuffle.
+    """
+    heads = page_heads(wiki_pages)
+    h = heads.select("page_id", *[F.col(c).alias(f"_k_{c}") for c in
+                                  ("rev_id", "ns", "title", "url", "fetched_at", "_h")])
+    full = wiki_pages.select(*PAGE_COLUMNS, F.xxhash64("wikitext").alias("_h"))
+    match = None
+    for c in ("rev_id", "ns", "title", "url", "fetched_at", "_h"):
+        term = F.col(c).eqNullSafe(F.col(f"_k_{c}"))
+        match = term if match is None else match & term
+    return (full.join(h, "page_id").filter(match)
+            .dropDuplicates(["page_id"])
+            .select(*PAGE_COLUMNS))
+
+
+def article_heads(wiki_pages: DataFrame) -> DataFrame:
+    """``page_id, rev_id, title, url, fetched_at`` of every article, without text."""
+    return (page_heads(wiki_pages).filter(F.col("ns") == 0)
+            .select("page_id", "rev_id", "title",
+                    article_url(F.col("url"), F.col("title")).alias("url"), "fetched_at"))
 
 
 def article_url(url, title):

@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonerank.session import checkpoint_dir
+from tonerank.session import materialize
 
 # Largest per-group limit ranked with a window group limit.
 WINDOW_LIMIT_MAX = 100_000
@@ -53,8 +53,7 @@ def rank_unbounded(df: DataFrame, group_cols: Sequence[str], order: Sequence[Col
     # The range boundaries are sampled by a job of their own; materialising
     # the input once (a reliable checkpoint in the shared folder) keeps the
     # upstream from running twice and cuts the lineage.
-    checkpoint_dir(df.sparkSession)
-    df = df.checkpoint(eager=True)
+    df = materialize(df)
     ranged = (df.repartitionByRange(*keys)
               .sortWithinPartitions(*keys)
               .withColumn("_pid", F.spark_partition_id())

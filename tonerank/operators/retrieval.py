@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tonerank.functions.text import WHITE_SPACE, words
 from tonerank.operators.joins import small_side
 from tonerank.operators.ranking import rank_within
-from tonerank.session import checkpoint_dir
+from tonerank.session import materialize
 
 # Rounds of the frontier loop between two lineage cuts.
 CHECKPOINT_EVERY = 4
@@ -61,14 +61,19 @@ def search_matches(requests: DataFrame, articles: DataFrame) -> DataFrame:
         "request_id", "max_pages", "page_id", "hits")
 
 
-def search_articles(requests: DataFrame, articles: DataFrame) -> DataFrame:
-    """Keyword mode, ranked by hits then page id, cut at each request's limit."""
+def search_articles(requests: DataFrame, articles: DataFrame,
+                    heads: DataFrame | None = None) -> DataFrame:
+    """Keyword mode, ranked by hits then page id, cut at each request's limit.
+
+    ``heads`` (page id, title, url without text) defaults to ``articles``.
+    """
+    heads = heads if heads is not None else articles
     matches = search_matches(requests, articles)
     ranked = rank_within(matches, ["request_id"],
                          [F.col("hits").desc(), F.col("page_id").asc()],
                          limit_col="max_pages",
                          max_limit=request_limits(requests.filter(~F.col("is_category"))))
-    return (ranked.join(articles.select("page_id", "title", "url"), "page_id")
+    return (ranked.join(heads.select("page_id", "title", "url"), "page_id")
             .select("request_id", "rank", "page_id", "title", "url", "hits"))
 
 
@@ -85,31 +90,48 @@ def reachable(roots: DataFrame, edges: DataFrame) -> DataFrame:
 
     ``roots`` has a column ``root``. The depth is the least number of edges
     (1 or more); a root reaches itself only through a cycle.
+
+    Each round advances the frontier two levels with one job: nodes at depth
+    d + 1 are the frontier's children not seen yet, nodes at depth d + 2 the
+    frontier's two-edge descendants not seen yet (every node at depth d + 2
+    has a shortest path through the frontier at depth d). An empty second
+    level ends the walk.
     """
-    spark = roots.sparkSession
-    checkpoint_dir(spark)
-    edges = small_side(edges).cache()
-    frontier = (roots.join(edges, roots["root"] == edges["parent"])
-                .select("root", F.col("child").alias("category"))
-                .distinct()
-                .withColumn("depth", F.lit(1))).checkpoint()
-    seen = frontier
-    depth = 1
-    while True:
-        depth += 1
-        step = (frontier.join(edges, frontier["category"] == edges["parent"])
-                .select("root", F.col("child").alias("category"))
-                .distinct()
-                .join(seen.select("root", "category"), ["root", "category"], "left_anti")
-                .withColumn("depth", F.lit(depth)))
-        step = step.checkpoint() if depth % CHECKPOINT_EVERY == 0 else step.cache()
-        if step.isEmpty():
-            break
-        seen = seen.unionByName(step)
-        if depth % CHECKPOINT_EVERY == 0:
-            seen = seen.checkpoint()
-        frontier = step
-    return seen
+    edges = small_side(edges)
+    two = (edges.alias("a").join(edges.alias("b"), F.col("a.child") == F.col("b.parent"))
+           .select(F.col("a.parent").alias("parent"), F.col("b.child").alias("child"))
+           .distinct())
+    two = small_side(materialize(two))
+    seen = materialize(roots.join(edges, roots["root"] == edges["parent"])
+                       .groupBy("root", F.col("child").alias("category"))
+                       .agg(F.lit(1).alias("depth")))
+    frontier, depth = seen, 1
+    keys = ["root", "category"]
+    held = []
+    try:
+        while True:
+            near = (frontier.join(edges, frontier["category"] == edges["parent"])
+                    .select("root", F.col("child").alias("category"), F.lit(depth + 1).alias("depth")))
+            far = (frontier.join(two, frontier["category"] == two["parent"])
+                   .select("root", F.col("child").alias("category"), F.lit(depth + 2).alias("depth")))
+            step = (near.unionByName(far)
+                    .groupBy(*keys).agg(F.min("depth").alias("depth"))
+                    .join(seen.select(*keys), keys, "left_anti")).persist()
+            held.append(step)
+            # One job per round: it fills the cache and counts both levels.
+            sizes = {r["depth"]: r["n"] for r in
+                     step.groupBy("depth").agg(F.count(F.lit(1)).alias("n")).collect()}
+            depth += 2
+            seen = seen.unionByName(step)
+            if not sizes.get(depth):
+                break
+            frontier = step.filter(F.col("depth") == depth)
+            if len(held) % CHECKPOINT_EVERY == 0:
+                seen = materialize(seen)
+        return materialize(seen)
+    finally:
+        for df in held:
+            df.unpersist()
 
 
 def category_closure(category_tree: DataFrame) -> DataFrame:
@@ -138,11 +160,14 @@ def category_members(requests: DataFrame, category_links: DataFrame,
             .distinct())
 
 
-def category_articles(requests: DataFrame, articles: DataFrame, category_links: DataFrame,
+def category_articles(requests: DataFrame, heads: DataFrame, category_links: DataFrame,
                       category_tree: DataFrame) -> DataFrame:
-    """Category mode, ranked by page id, cut at each request's limit."""
+    """Category mode, ranked by page id, cut at each request's limit.
+
+    ``heads`` holds the articles' page id, title and url (no text needed).
+    """
     members = category_members(requests, category_links, category_tree)
-    found = members.join(articles.select("page_id", "title", "url"), "page_id")
+    found = members.join(heads.select("page_id", "title", "url"), "page_id")
     ranked = rank_within(found, ["request_id"], [F.col("page_id").asc()],
                          limit_col="max_pages",
                          max_limit=request_limits(requests.filter(F.col("is_category"))))
@@ -150,22 +175,24 @@ def category_articles(requests: DataFrame, articles: DataFrame, category_links:
 
 
 def multi_request_articles(requests: DataFrame, articles: DataFrame, category_links: DataFrame,
-                           category_tree: DataFrame) -> DataFrame:
+                           category_tree: DataFrame, heads: DataFrame | None = None) -> DataFrame:
     """Both modes in one result: ``(request_id, mode, rank, page_id, title, url)``."""
-    search = search_articles(requests, articles).select(
+    heads = heads if heads is not None else articles
+    search = search_articles(requests, articles, heads).select(
         "request_id", F.lit("search").alias("mode"), "rank", "page_id", "title", "url")
-    category = category_articles(requests, articles, category_links, category_tree).select(
+    category = category_articles(requests, heads, category_links, category_tree).select(
         "request_id", F.lit("category").alias("mode"), "rank", "page_id", "title", "url")
     return search.unionByName(category)
 
 
 def request_size(requests: DataFrame, articles: DataFrame, category_links: DataFrame,
-                 category_tree: DataFrame) -> DataFrame:
+                 category_tree: DataFrame, heads: DataFrame | None = None) -> DataFrame:
     """Articles each request selects in its own mode, capped at its limit."""
+    heads = heads if heads is not None else articles
     search = search_matches(requests, articles).groupBy("request_id").agg(
         F.count(F.lit(1)).alias("_n"))
     members = category_members(requests, category_links, category_tree)
-    category = (members.join(articles.select("page_id"), "page_id")
+    category = (members.join(heads.select("page_id"), "page_id")
                 .groupBy("request_id").agg(F.count(F.lit(1)).alias("_n")))
     counts = search.unionByName(category)
     cap = F.col("max_pages")

@@ -91,13 +91,13 @@ def approx_frequent_terms(spark: SparkSession, root: str) -> DataFrame:
 def search_articles(spark: SparkSession, root: str) -> DataFrame:
     """Keyword requests: matching articles ranked by hits, cut at the limit."""
     w = Workload(spark, root)
-    return retrieval.search_articles(w.requests, w.articles)
+    return retrieval.search_articles(w.requests, w.articles, w.heads)
 
 
 def category_articles(spark: SparkSession, root: str) -> DataFrame:
     """Category requests: members of the category or a descendant, by page id."""
     w = Workload(spark, root)
-    return retrieval.category_articles(w.requests, w.articles, w.t.category_links, w.t.category_tree)
+    return retrieval.category_articles(w.requests, w.heads, w.t.category_links, w.t.category_tree)
 
 
 def multi_request_articles(spark: SparkSession, root: str) -> DataFrame:
@@ -108,7 +108,7 @@ def multi_request_articles(spark: SparkSession, root: str) -> DataFrame:
 def request_size(spark: SparkSession, root: str) -> DataFrame:
     """Selected article count per request, capped at its limit."""
     w = Workload(spark, root)
-    return retrieval.request_size(w.requests, w.articles, w.t.category_links, w.t.category_tree)
+    return retrieval.request_size(w.requests, w.articles, w.t.category_links, w.t.category_tree, w.heads)
 
 
 def category_closure(spark: SparkSession, root: str) -> DataFrame:

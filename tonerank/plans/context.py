@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonerank.operators import retrieval
-from tonerank.operators.articles import to_articles
+from tonerank.operators.articles import article_heads, to_articles
 from tonerank.operators.lexicon import one_word_terms, score_lexicon
 from tonerank.operators.ranking import rank_unbounded
 from tonerank.sources.tables import Tables
@@ -32,6 +32,11 @@ class Workload:
     def articles(self) -> DataFrame:
         return to_articles(self.t.wiki_pages)
 
+    @cached_property
+    def heads(self) -> DataFrame:
+        """``page_id, rev_id, title, url, fetched_at`` of every article (no text)."""
+        return article_heads(self.t.wiki_pages)
+
     @cached_property
     def lexicon(self) -> DataFrame:
         return one_word_terms(self.t.lexicon_terms)
@@ -50,7 +55,7 @@ class Workload:
     def selection(self) -> DataFrame:
         """``(request_id, mode, rank, page_id, title, url)`` over all requests."""
         return retrieval.multi_request_articles(
-            self.requests, self.articles, self.t.category_links, self.t.category_tree)
+            self.requests, self.articles, self.t.category_links, self.t.category_tree, self.heads)
 
     @cached_property
     def selected_scores(self) -> DataFrame:

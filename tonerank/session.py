@@ -70,3 +70,18 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
         return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
     os.makedirs(local_root, exist_ok=True)
     return tempfile.mkdtemp(prefix=f"{name}-", dir=local_root)
+
+
+def materialize(df):
+    """Cut ``df``'s lineage with a reliable checkpoint, computing it once.
+
+    A reliable checkpoint writes the data with a job of its own; persisting
+    first lets that job read the rows the counting job just produced instead
+    of computing the plan a second time.
+    """
+    checkpoint_dir(df.sparkSession)
+    kept = df.persist()
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
