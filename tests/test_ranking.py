@@ -57,3 +57,20 @@ def test_bounded_and_median(spark):
     for g, _, _ in rows:
         sizes[g] = sizes.get(g, 0) + 1
     assert med == {g: (n, n // 2 + 1) for g, n in sizes.items()}
+
+
+def test_ranking_a_ranked_result(spark):
+    # Ranking the output of a ranking: the second pass reads materialised,
+    # range-partitioned input whose chunk table is small enough to broadcast.
+    rows = rows_with_hot_group()
+    df = spark.createDataFrame(rows, "g long, id long, s double")
+    first = rank_unbounded(df, ["g"], [F.col("s").desc_nulls_last(), F.col("id").asc()])
+    second = rank_unbounded(first.withColumn("a", F.abs("s")), ["g"],
+                            [F.col("a").desc_nulls_last(), F.col("id").asc()])
+    got = second.collect()
+    assert len(got) == len(rows)
+    per_group = {}
+    for r in got:
+        per_group.setdefault(r["g"], set()).add(r["rank"])
+    for g, ranks in per_group.items():
+        assert ranks == set(range(1, len(ranks) + 1))

@@ -54,10 +54,13 @@ def rank_unbounded(df: DataFrame, group_cols: Sequence[str], order: Sequence[Col
     # the input once (a reliable checkpoint in the shared folder) keeps the
     # upstream from running twice and cuts the lineage.
     df = materialize(df)
-    ranged = (df.repartitionByRange(*keys)
-              .sortWithinPartitions(*keys)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id()))
+    # Partition ids and row numbers depend on how the shuffle is read, which
+    # adaptive execution may plan differently for each consumer; they are
+    # materialised once so that the chunk counts and the rows agree.
+    ranged = materialize(df.repartitionByRange(*keys)
+                         .sortWithinPartitions(*keys)
+                         .withColumn("_pid", F.spark_partition_id())
+                         .withColumn("_mid", F.monotonically_increasing_id()))
     chunks = ranged.groupBy(*group_cols, "_pid").agg(
         F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
     before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(

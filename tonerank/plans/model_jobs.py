@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tonerank.operators import evaluation, scoring, training
 from tonerank.operators.lexicon import score_rows
 from tonerank.plans.context import Workload
-from tonerank.session import scratch_dir
+from tonerank.session import materialize, scratch_dir
 from tonerank.sources import files, landing
 
 EVAL_REQUEST = "Velmora"
@@ -75,13 +75,16 @@ def tf_idf(spark: SparkSession, root: str) -> DataFrame:
     idf = IDF(minDocFreq=training.MIN_DOC_FREQ, inputCol="tf", outputCol="tfidf").fit(
         feats.filter(F.col("split") == "train"))
     out = idf.transform(feats)
-    tf = training.sparse_entries("tf", "bucket", "tf")
-    w = training.sparse_entries("tfidf", "bucket", "tfidf")
-    a = out.select("post_id", F.monotonically_increasing_id().alias("_r"), "tf", "tfidf")
-    left = a.select("post_id", "_r", *tf).select("post_id", "_r", "_e.bucket", "_e.tf")
-    right = a.select("_r", *w).select("_r", "_e.bucket", "_e.tfidf")
-    return left.join(right, ["_r", "bucket"], "left").select(
-        "post_id", "bucket", "tf", F.coalesce("tfidf", F.lit(0.0)).alias("tfidf"))
+    # IDF scales each stored entry of the sparse count vector, so both vectors
+    # share their indices and explode together from the same row.
+    parsed = F.from_json(F.to_json(F.struct(F.col("tf").alias("a"), F.col("tfidf").alias("b"))),
+                         "a struct<indices: array<int>, values: array<double>>, "
+                         "b struct<indices: array<int>, values: array<double>>")
+    rows = out.select("post_id", parsed.alias("p")).select(
+        "post_id", F.explode(F.arrays_zip(F.col("p.a.indices").alias("bucket"),
+                                          F.col("p.a.values").alias("tf"),
+                                          F.col("p.b.values").alias("tfidf"))).alias("_e"))
+    return rows.select("post_id", "_e.bucket", "_e.tf", F.coalesce("_e.tfidf", F.lit(0.0)).alias("tfidf"))
 
 
 def index_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -220,7 +223,7 @@ def perturbation_check(spark: SparkSession, root: str) -> DataFrame:
         "vader": scoring.lexicon_scorer(w.lexicon),
         "lr": scoring.model_scorer(w.model),
         "lr-advanced": lambda df: scoring.score_by_sentence(
-            df.withColumn("_row", F.monotonically_increasing_id()), ["_row"],
+            materialize(df.withColumn("_row", F.monotonically_increasing_id())), ["_row"],
             scoring.model_scorer(w.model)).drop("_row"),
     }
     out = None
