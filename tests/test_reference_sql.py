@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from tonerank.plans import batch, io_jobs, model_jobs, reference_sql
+from tonerank.plans import batch, io_jobs, model_jobs, reference_sql, stream_jobs
 
 TABLES = ("wiki_pages", "category_links", "category_tree", "search_requests", "article_lines",
           "score_lines", "labeled_posts", "lexicon_terms", "eval_articles", "edit_templates")
@@ -31,6 +31,18 @@ CASES = {
     "strength_ranking": (batch.strength_ranking, reference_sql.STRENGTH_RANKING_SQL),
     "score_histogram": (batch.score_histogram, reference_sql.SCORE_HISTOGRAM_SQL),
     "request_summary": (batch.request_summary, reference_sql.REQUEST_SUMMARY_SQL),
+    "read_scores": (io_jobs.read_scores, reference_sql.READ_SCORES_SQL),
+    "observe_score_files": (io_jobs.observe_score_files, reference_sql.OBSERVE_SCORE_FILES_SQL),
+    "write_scores": (io_jobs.write_scores, reference_sql.WRITE_SCORES_SQL),
+    "stream_articles": (stream_jobs.stream_articles, reference_sql.STREAM_ARTICLES_SQL),
+    "stream_scores": (stream_jobs.stream_scores, reference_sql.STREAM_SCORES_SQL),
+    "stream_progress": (stream_jobs.stream_progress, reference_sql.STREAM_PROGRESS_SQL),
+    "stream_mean": (stream_jobs.stream_mean, reference_sql.STREAM_MEAN_SQL),
+    "stream_neutral_share": (stream_jobs.stream_neutral_share, reference_sql.STREAM_NEUTRAL_SHARE_SQL),
+    "stream_ranking": (stream_jobs.stream_ranking, reference_sql.STREAM_RANKING_SQL),
+    "stream_extremes": (stream_jobs.stream_extremes, reference_sql.STREAM_EXTREMES_SQL),
+    "stream_request_ranking": (stream_jobs.stream_request_ranking, reference_sql.STREAM_REQUEST_RANKING_SQL),
+    "stream_until_complete": (stream_jobs.stream_until_complete, reference_sql.STREAM_UNTIL_COMPLETE_SQL),
     "upsert_page_revisions": (batch.upsert_page_revisions, batch.UPSERT_PAGE_REVISIONS_SQL),
     "category_closure": (batch.category_closure, batch.CATEGORY_CLOSURE_SQL),
     "drop_incomplete": (model_jobs.drop_incomplete, model_jobs.DROP_INCOMPLETE_SQL),

@@ -284,3 +284,105 @@ SELECT q.request_id, q.request, count(r.page_id) AS articles, count(r.sentiment)
        count(*) FILTER (WHERE r.sentiment > 0) AS positive,
        count(*) FILTER (WHERE r.sentiment < 0) AS negative
 FROM search_requests q LEFT JOIN ranking r USING (request_id) GROUP BY q.request_id, q.request"""
+
+# Score files: finished .json files only, one row per non-blank JSON object piece.
+_SCORE_ROWS = r"""
+pieces AS (
+  SELECT path, unnest(string_split(line, chr(10))) AS piece FROM score_lines
+  WHERE regexp_matches(path, '\.json$') AND NOT regexp_matches(path, '(^|/)[_.]')),
+cleaned AS (
+  SELECT path, regexp_replace(piece, '(:\s*)NaN(\s*[,}])', '\1null\2', 'g') AS piece FROM pieces
+  WHERE regexp_replace(piece, '\s', '', 'g') <> ''),
+score_rows AS (
+  SELECT regexp_extract(path, '(?:^|/)responses/([^/]*)', 1) AS request, path,
+         json_extract_string(piece, '$.title') AS title, json_extract_string(piece, '$.url') AS url,
+         CAST(json_extract(piece, '$.sentiment') AS DOUBLE) AS sentiment
+  FROM cleaned
+  WHERE regexp_matches(piece, '^\s*\{[\s\S]*\}\s*$') AND json_valid(piece) AND json_type(piece) = 'OBJECT')"""
+
+READ_SCORES_SQL = f"""WITH {_SCORE_ROWS}
+SELECT request, path, title, url, sentiment FROM score_rows"""
+
+OBSERVE_SCORE_FILES_SQL = f"""WITH {_SCORE_ROWS}
+SELECT request,
+       row_number() OVER (PARTITION BY request ORDER BY sentiment DESC NULLS LAST, url NULLS FIRST,
+                          title NULLS FIRST, path NULLS FIRST) AS rank,
+       title, url, sentiment,
+       round(avg(sentiment) OVER (PARTITION BY request), 3) + 0.0 AS mean_sentiment
+FROM score_rows"""
+
+# Landed lines: valid JSON objects; the stream counts each identity once
+# (the first landed copy).
+_LINES = r"""
+valid_lines AS (
+  SELECT request, file_name, line_no, landed_at, value FROM article_lines
+  WHERE regexp_matches(value, '^\s*\{[\s\S]*\}\s*$') AND json_valid(value) AND json_type(value) = 'OBJECT'),
+first_lines AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY request, file_name, line_no ORDER BY landed_at) AS rn
+    FROM article_lines) WHERE rn = 1),
+stream_rows AS (
+  SELECT request, file_name, line_no,
+         json_extract_string(value, '$.title') AS title, json_extract_string(value, '$.url') AS url,
+         json_extract_string(value, '$.text') AS text
+  FROM first_lines
+  WHERE regexp_matches(value, '^\s*\{[\s\S]*\}\s*$') AND json_valid(value) AND json_type(value) = 'OBJECT')"""
+
+_STREAM_SCORED = f"""WITH {_LINES},
+docs AS (SELECT struct_pack(r := request, f := file_name, l := line_no) AS id, text FROM stream_rows),
+{_HITS},
+stream_scores AS (
+  SELECT s.request, s.file_name, s.line_no, s.title, s.url, sc.sentiment
+  FROM stream_rows s JOIN scores sc ON sc.id = struct_pack(r := s.request, f := s.file_name, l := s.line_no))"""
+
+STREAM_ARTICLES_SQL = f"""WITH {_LINES}
+SELECT request, file_name, line_no, title, url, text FROM stream_rows"""
+
+STREAM_SCORES_SQL = f"""{_STREAM_SCORED}
+SELECT request, file_name, line_no, title, url, sentiment FROM stream_scores"""
+
+STREAM_PROGRESS_SQL = f"""{_STREAM_SCORED}
+SELECT request, count(*) AS scored FROM stream_scores GROUP BY request"""
+
+STREAM_MEAN_SQL = f"""{_STREAM_SCORED}
+SELECT request, count(sentiment) AS scored, round(avg(sentiment), 3) + 0.0 AS mean_sentiment
+FROM stream_scores GROUP BY request"""
+
+STREAM_NEUTRAL_SHARE_SQL = f"""{_STREAM_SCORED}
+SELECT request, count(sentiment) AS scored,
+       count(*) FILTER (WHERE abs(sentiment) < 0.25) AS neutral,
+       CASE WHEN count(sentiment) > 0 THEN count(*) FILTER (WHERE abs(sentiment) < 0.25) / count(sentiment) END AS share
+FROM stream_scores GROUP BY request"""
+
+_FILE_NO = "CAST(regexp_extract(file_name, '^(\\d+)', 1) AS BIGINT)"
+
+STREAM_RANKING_SQL = f"""{_STREAM_SCORED}
+SELECT request, rank, file_name, line_no, title, url, sentiment FROM (
+  SELECT *, row_number() OVER (PARTITION BY request ORDER BY sentiment DESC, {_FILE_NO}, line_no) AS rank
+  FROM stream_scores WHERE sentiment IS NOT NULL) WHERE rank <= 10"""
+
+STREAM_EXTREMES_SQL = f"""{_STREAM_SCORED}
+SELECT request, rank, file_name, line_no, title, sentiment FROM (
+  SELECT *, row_number() OVER (PARTITION BY request ORDER BY sentiment ASC, {_FILE_NO}, line_no) AS rank
+  FROM stream_scores WHERE sentiment IS NOT NULL) WHERE rank <= 10"""
+
+STREAM_REQUEST_RANKING_SQL = f"""{_STREAM_SCORED}
+SELECT request,
+       row_number() OVER (PARTITION BY request ORDER BY sentiment DESC NULLS LAST, {_FILE_NO}, line_no) AS rank,
+       file_name, line_no, title, url, sentiment,
+       round(avg(sentiment) OVER (PARTITION BY request), 3) + 0.0 AS request_mean
+FROM stream_scores"""
+
+STREAM_UNTIL_COMPLETE_SQL = f"""{_STREAM_SCORED},
+expected AS (SELECT request, count(DISTINCT (file_name, line_no)) AS expected FROM valid_lines GROUP BY request)
+SELECT e.request, coalesce(p.scored, 0) AS scored, e.expected, coalesce(p.scored, 0) >= e.expected AS complete
+FROM expected e LEFT JOIN (SELECT request, count(*) AS scored FROM stream_scores GROUP BY request) p USING (request)"""
+
+WRITE_SCORES_SQL = f"""WITH {_LINES},
+read_rows AS (
+  SELECT row_number() OVER () AS rid, request, json_extract_string(value, '$.title') AS title,
+         json_extract_string(value, '$.url') AS url, json_extract_string(value, '$.text') AS text
+  FROM valid_lines),
+docs AS (SELECT rid AS id, text FROM read_rows),
+{_HITS}
+SELECT r.request, r.title, r.url, s.sentiment FROM read_rows r JOIN scores s ON s.id = r.rid"""
