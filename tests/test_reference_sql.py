@@ -43,6 +43,17 @@ CASES = {
     "stream_extremes": (stream_jobs.stream_extremes, reference_sql.STREAM_EXTREMES_SQL),
     "stream_request_ranking": (stream_jobs.stream_request_ranking, reference_sql.STREAM_REQUEST_RANKING_SQL),
     "stream_until_complete": (stream_jobs.stream_until_complete, reference_sql.STREAM_UNTIL_COMPLETE_SQL),
+    "score_custom": (model_jobs.score_custom, reference_sql.SCORE_CUSTOM_SQL),
+    "tokenize": (model_jobs.tokenize, reference_sql.TOKENIZE_SQL),
+    "approx_frequent_terms": (batch.approx_frequent_terms, reference_sql.APPROX_FREQUENT_TERMS_SQL),
+    "request_overlap": (batch.request_overlap, reference_sql.REQUEST_OVERLAP_SQL),
+    "term_contributions": (batch.term_contributions, reference_sql.TERM_CONTRIBUTIONS_SQL),
+    "clean_markup": (batch.clean_markup, reference_sql.CLEAN_MARKUP_SQL),
+    "read_raw_labeled_csv": (io_jobs.read_raw_labeled_csv, reference_sql.READ_RAW_LABELED_CSV_SQL),
+    "materialize_request": (io_jobs.materialize_request, reference_sql.MATERIALIZE_REQUEST_SQL),
+    "write_article_batches": (io_jobs.write_article_batches, reference_sql.WRITE_ARTICLE_BATCHES_SQL),
+    "fetch_request_articles": (io_jobs.fetch_request_articles, reference_sql.FETCH_REQUEST_ARTICLES_SQL),
+    "add_edited_copies": (model_jobs.add_edited_copies, reference_sql.ADD_EDITED_COPIES_SQL),
     "upsert_page_revisions": (batch.upsert_page_revisions, batch.UPSERT_PAGE_REVISIONS_SQL),
     "category_closure": (batch.category_closure, batch.CATEGORY_CLOSURE_SQL),
     "drop_incomplete": (model_jobs.drop_incomplete, model_jobs.DROP_INCOMPLETE_SQL),

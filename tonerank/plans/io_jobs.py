@@ -66,11 +66,9 @@ def land_eval_files(spark: SparkSession, root: str, out_dir: str | None = None)
 
 def read_eval_folder(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name, body`` of a folder of evaluation files (one file per row)."""
-    return (spark.read.option("recursiveFileLookup", "true")
+    return (spark.read.schema("value string, file_name string")
             .text(folder, wholetext=True)
-            .select(F.url_decode(F.regexp_extract(F.col("_metadata.file_path"), r"file_name=([^/]*)", 1))
-                    .alias("file_name"),
-                    F.col("value").alias("body")))
+            .select("file_name", F.col("value").alias("body")))
 
 
 def read_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -123,7 +121,7 @@ def write_article_batches(spark: SparkSession, root: str, out_dir: str | None =
     rows = rows.withColumn("request_key", request_key(F.col("request")))
     out_dir = out_dir or scratch_dir(spark, "batches")
     files.write_batches(rows, out_dir, ("request_key", "request_id", "file_name"))
-    back = files.read_batches(spark, out_dir)
+    back = files.read_batches(spark, out_dir, ("request_key", "request_id", "file_name"))
     ranks = rows.select(F.col("request_id").cast("string").alias("request_id"), "file_name",
                         "line_no", "rank")
     return (back.join(ranks, ["request_id", "file_name", "line_no"])
@@ -150,7 +148,7 @@ def fetch_request_articles(spark: SparkSession, root: str, store_dir: str | None
     files.write_batches(rows, store.data_path, ("request_key", "write_id", "file_name"))
     store.commit(writers, write_id)
     writers.unpersist()
-    back = files.read_batches(spark, store.data_path).drop("request_id")
+    back = files.read_batches(spark, store.data_path, ("request_key", "write_id", "file_name"))
     current = store.current().select("request_key", "write_id", "writer_id")
     stored = back.join(current, ["request_key", "write_id"])
     pages = rows.select(F.col("request_id").alias("writer_id"), "write_id", "file_name", "line_no", "page_id")

@@ -386,3 +386,110 @@ read_rows AS (
 docs AS (SELECT rid AS id, text FROM read_rows),
 {_HITS}
 SELECT r.request, r.title, r.url, s.sentiment FROM read_rows r JOIN scores s ON s.id = r.rid"""
+
+SCORE_CUSTOM_SQL = f"""WITH RECURSIVE {_PAGES}
+SELECT page_id, title, url,
+       CASE WHEN text IS NULL THEN NULL ELSE
+         (length(text) - length(replace(text, '!', ''))) / (1 + length(text) - length(replace(text, '!', '')))
+       END AS sentiment
+FROM articles"""
+
+TOKENIZE_SQL = r"""
+WITH posts AS (
+  SELECT post_id, regexp_split_to_array(lower(text), '[\t\n\x0B\f\r ]') AS a
+  FROM labeled_posts WHERE target IS NOT NULL AND text IS NOT NULL),
+trail AS (
+  SELECT post_id, a, coalesce(list_position(list_transform(list_reverse(a), lambda x: x <> ''), true), 0) AS k
+  FROM posts)
+SELECT post_id, CASE WHEN k = 0 THEN [] ELSE a[1:len(a) - k + 1] END AS words FROM trail"""
+
+APPROX_FREQUENT_TERMS_SQL = f"""WITH RECURSIVE {_PAGES},
+w AS (SELECT unnest(regexp_extract_all(lower(text), '[\\p{{L}}\\p{{N}}]+')) AS term FROM articles
+      WHERE text IS NOT NULL),
+c AS (SELECT term, count(*) AS est_count FROM w GROUP BY term)
+SELECT term, est_count FROM c WHERE est_count >= (SELECT count(*) FROM w) * CAST(0.0015 AS DOUBLE)"""
+
+REQUEST_OVERLAP_SQL = f"""WITH RECURSIVE {_PAGES}, {_SELECTION},
+sets AS (SELECT DISTINCT request_id, page_id FROM selection),
+sizes AS (SELECT request_id, count(*) AS n FROM sets GROUP BY request_id),
+pairs AS (
+  SELECT a.request_id AS request_a, b.request_id AS request_b, count(*) AS shared
+  FROM sets a JOIN sets b ON a.page_id = b.page_id AND a.request_id < b.request_id
+  GROUP BY a.request_id, b.request_id)
+SELECT p.request_a, p.request_b, p.shared, p.shared / (sa.n + sb.n - p.shared) AS jaccard
+FROM pairs p JOIN sizes sa ON sa.request_id = p.request_a JOIN sizes sb ON sb.request_id = p.request_b"""
+
+TERM_CONTRIBUTIONS_SQL = f"""{_RANKING},
+per AS (
+  SELECT r.request_id, h.term, count(*) AS occurrences, count(*) * any_value(h.valence) + 0.0 AS valence_sum
+  FROM ranking r JOIN hits h ON h.id = r.page_id GROUP BY r.request_id, h.term)
+SELECT request_id, CAST(position AS INTEGER) AS position, term, occurrences, valence_sum FROM (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY abs(valence_sum) DESC, term) AS position
+  FROM per) WHERE position <= 20"""
+
+CLEAN_MARKUP_SQL = f"""WITH RECURSIVE
+src AS (SELECT row_number() OVER () AS rid, page_id, rev_id, wikitext FROM wiki_pages),
+tmpl(rid, t, n) AS (
+  SELECT rid, regexp_replace(wikitext, '<!--[\\s\\S]*?-->', '', 'g'), 0 FROM src WHERE wikitext IS NOT NULL
+  UNION ALL
+  SELECT rid, regexp_replace(t, '{INNER_TEMPLATE}', '', 'g'), n + 1 FROM tmpl
+  WHERE regexp_matches(t, '{INNER_TEMPLATE}')),
+untemplated AS (SELECT rid, t FROM tmpl WHERE NOT regexp_matches(t, '{INNER_TEMPLATE}'))
+SELECT s.page_id, s.rev_id, {_clean('u.t')} AS text FROM src s LEFT JOIN untemplated u USING (rid)"""
+
+READ_RAW_LABELED_CSV_SQL = """SELECT target, nullif(text, '') AS text FROM labeled_posts"""
+
+# Store of one selection per request text: the last row, in submission order,
+# that writes (the first row of its text, or any row forcing a rewrite).
+_WRITERS = """
+ordered AS (
+  SELECT request_id, request, force_rewrite, batch_size,
+         row_number() OVER (PARTITION BY request ORDER BY submitted_at, request_id) AS k,
+         row_number() OVER (PARTITION BY request ORDER BY submitted_at DESC, request_id DESC) AS back
+  FROM search_requests),
+writing AS (
+  SELECT *, row_number() OVER (PARTITION BY request ORDER BY k DESC) AS last
+  FROM ordered WHERE force_rewrite OR k = 1),
+writers AS (SELECT request_id, request, batch_size FROM writing WHERE last = 1)"""
+
+MATERIALIZE_REQUEST_SQL = f"""WITH RECURSIVE {_PAGES}, {_SELECTION}, {_WRITERS}
+SELECT w.request, w.request_id AS writer_id, s.rank, s.page_id
+FROM writers w JOIN selection s ON s.request_id = w.request_id"""
+
+_BATCHES = """
+sel_text AS (
+  SELECT s.request_id, s.rank, s.page_id, a.title, a.url, a.text, q.batch_size,
+         count(*) OVER (PARTITION BY s.request_id) AS total
+  FROM selection s JOIN articles a USING (page_id) JOIN search_requests q USING (request_id)),
+batched AS (
+  SELECT *, CAST(least(CAST(ceil(rank / batch_size) AS BIGINT) * batch_size, total) AS VARCHAR) || '.json' AS file_name,
+         CAST(rank - (CAST(ceil(rank / batch_size) AS BIGINT) - 1) * batch_size AS INTEGER) AS line_no
+  FROM sel_text)"""
+
+WRITE_ARTICLE_BATCHES_SQL = f"""WITH RECURSIVE {_PAGES}, {_SELECTION}, {_BATCHES}
+SELECT request_id, file_name, CAST(count(*) AS INTEGER) AS lines, min(rank) AS first_rank, max(rank) AS last_rank
+FROM batched GROUP BY request_id, file_name"""
+
+FETCH_REQUEST_ARTICLES_SQL = f"""WITH RECURSIVE {_PAGES}, {_SELECTION}, {_WRITERS}, {_BATCHES}
+SELECT q.request_id, b.file_name, b.line_no, b.page_id, b.title, b.url, b.text
+FROM search_requests q JOIN writers w ON w.request = q.request
+JOIN batched b ON b.request_id = w.request_id"""
+
+ADD_EDITED_COPIES_SQL = f"""WITH
+files AS (
+  SELECT file_name, json_extract_string(body, '$.title') AS title,
+         json_extract_string(body, '$.link') AS url, json_extract_string(body, '$.text') AS text
+  FROM eval_articles
+  WHERE suffix(file_name, '.json') AND regexp_matches(body, '^\\s*\\{{[\\s\\S]*\\}}\\s*$')
+    AND json_valid(body) AND json_type(body) = 'OBJECT'),
+docs AS (SELECT file_name AS id, text FROM files),
+{_HITS},
+ranked AS (
+  SELECT f.*, row_number() OVER (ORDER BY s.sentiment DESC NULLS LAST, f.title NULLS FIRST) AS rank,
+         count(*) OVER () AS n
+  FROM files f JOIN scores s ON s.id = f.file_name),
+median AS (SELECT text FROM ranked WHERE rank = n // 2 + 1)
+SELECT 'original' AS kind, title, url, text FROM files
+UNION ALL
+SELECT 'edited', t.title, '', m.text || replace(t.template, '{{0}}', 'Velmora')
+FROM median m, edit_templates t"""

@@ -37,8 +37,12 @@ MANIFEST_SCHEMA = T.StructType([
 
 
 def request_key(request):
-    """One safe path segment for any request text."""
-    return F.concat(F.lit("q"), F.url_encode(request))
+    """One safe path segment for any request text.
+
+    URL encoding with spaces as ``%20`` (not ``+``), so decoding a folder name
+    gives the key back exactly.
+    """
+    return F.concat(F.lit("q"), F.replace(F.url_encode(request), F.lit("+"), F.lit("%20")))
 
 
 class RequestStore:
