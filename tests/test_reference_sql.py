@@ -54,6 +54,7 @@ CASES = {
     "write_article_batches": (io_jobs.write_article_batches, reference_sql.WRITE_ARTICLE_BATCHES_SQL),
     "fetch_request_articles": (io_jobs.fetch_request_articles, reference_sql.FETCH_REQUEST_ARTICLES_SQL),
     "add_edited_copies": (model_jobs.add_edited_copies, reference_sql.ADD_EDITED_COPIES_SQL),
+    "roc_auc": (model_jobs.roc_auc, reference_sql.ROC_AUC_SQL),
     "upsert_page_revisions": (batch.upsert_page_revisions, batch.UPSERT_PAGE_REVISIONS_SQL),
     "category_closure": (batch.category_closure, batch.CATEGORY_CLOSURE_SQL),
     "drop_incomplete": (model_jobs.drop_incomplete, model_jobs.DROP_INCOMPLETE_SQL),

@@ -97,7 +97,7 @@ def reachable(roots: DataFrame, edges: DataFrame) -> DataFrame:
     has a shortest path through the frontier at depth d). An empty second
     level ends the walk.
     """
-    edges = small_side(edges)
+    edges = small_side(materialize(edges))
     two = (edges.alias("a").join(edges.alias("b"), F.col("a.child") == F.col("b.parent"))
            .select(F.col("a.parent").alias("parent"), F.col("b.child").alias("child"))
            .distinct())
@@ -202,3 +202,30 @@ def request_size(requests: DataFrame, articles: DataFrame, category_links: DataF
             .select("request_id",
                     F.when(cap.isNull(), n).otherwise(F.least(n, cap.cast("long")))
                     .cast("long").alias("size")))
+
+
+def within_limits(matches: DataFrame, order: list, requests: DataFrame) -> DataFrame:
+    """The matches each request keeps under its ``max_pages``, without ranks.
+
+    Unlimited requests keep every match, so they need no ranking at all;
+    limited ones keep their first ``max_pages`` by ``order`` through a
+    per-request window limit (partial top-k before the shuffle).
+    """
+    unlimited = matches.filter(F.col("max_pages").isNull())
+    limited = matches.filter(F.col("max_pages").isNotNull())
+    cap = request_limits(requests.filter(F.col("max_pages").isNotNull()))
+    kept = rank_within(limited, ["request_id"], order, limit_col="max_pages", max_limit=cap, rank_col="_r")
+    return unlimited.unionByName(kept.drop("_r"))
+
+
+def selected_pages(requests: DataFrame, articles: DataFrame, heads: DataFrame,
+                   category_links: DataFrame, category_tree: DataFrame) -> DataFrame:
+    """``(request_id, page_id, title, url)`` each request selects, in either mode."""
+    search = within_limits(search_matches(requests, articles),
+                           [F.col("hits").desc(), F.col("page_id").asc()],
+                           requests.filter(~F.col("is_category")))
+    members = (category_members(requests, category_links, category_tree)
+               .join(heads.select("page_id"), "page_id"))
+    category = within_limits(members, [F.col("page_id").asc()], requests.filter(F.col("is_category")))
+    chosen = search.select("request_id", "page_id").unionByName(category.select("request_id", "page_id"))
+    return chosen.join(heads.select("page_id", "title", "url"), "page_id")

@@ -118,7 +118,7 @@ def category_closure(spark: SparkSession, root: str) -> DataFrame:
 
 def request_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of requests sharing articles, with Jaccard similarity."""
-    return summary.set_overlap(Workload(spark, root).selection)
+    return summary.set_overlap(Workload(spark, root).selected)
 
 
 def rank_request_batch(spark: SparkSession, root: str) -> DataFrame:

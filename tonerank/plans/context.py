@@ -17,6 +17,7 @@ from tonerank.operators import retrieval
 from tonerank.operators.articles import article_heads, to_articles
 from tonerank.operators.lexicon import one_word_terms, score_lexicon
 from tonerank.operators.ranking import rank_unbounded
+from tonerank.session import materialize
 from tonerank.sources.tables import Tables
 
 
@@ -30,7 +31,13 @@ class Workload:
 
     @cached_property
     def articles(self) -> DataFrame:
-        return to_articles(self.t.wiki_pages)
+        """Cleaned articles, written once (lineage cut) and read by every step.
+
+        Search, scoring and lookups all start from this table; materialising
+        it keeps the markup cleaning and the revision shuffle from running
+        once per consumer.
+        """
+        return materialize(to_articles(self.t.wiki_pages))
 
     @cached_property
     def heads(self) -> DataFrame:
@@ -57,19 +64,25 @@ class Workload:
         return retrieval.multi_request_articles(
             self.requests, self.articles, self.t.category_links, self.t.category_tree, self.heads)
 
+    @cached_property
+    def selected(self) -> DataFrame:
+        """``(request_id, page_id, title, url)`` each request selects (no selection rank)."""
+        return materialize(retrieval.selected_pages(self.requests, self.articles, self.heads,
+                                                    self.t.category_links, self.t.category_tree))
+
     @cached_property
     def selected_scores(self) -> DataFrame:
         """Lexicon scores of the selected articles only, each page scored once."""
         # The selected page set is derived from the corpus, so its size is
         # known only at run time: adaptive execution broadcasts it when small.
-        pages = self.selection.select("page_id").distinct()
+        pages = self.selected.select("page_id").distinct()
         texts = self.articles.join(pages, "page_id", "left_semi")
         return score_lexicon(texts, ["page_id"], "text", self.lexicon)
 
     @cached_property
     def request_ranking(self) -> DataFrame:
         """Per request, its articles ranked by signed score (nulls last, then page id)."""
-        rows = (self.selection.select("request_id", "page_id", "title", "url")
+        rows = (self.selected.select("request_id", "page_id", "title", "url")
                 .join(self.selected_scores, "page_id"))
         ranked = rank_unbounded(rows, ["request_id"],
                                 [F.col("sentiment").desc_nulls_last(), F.col("page_id").asc()])

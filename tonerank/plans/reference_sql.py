@@ -493,3 +493,21 @@ SELECT 'original' AS kind, title, url, text FROM files
 UNION ALL
 SELECT 'edited', t.title, '', m.text || replace(t.template, '{{0}}', 'Velmora')
 FROM median m, edit_templates t"""
+
+ROC_AUC_SQL = f"""WITH
+posts AS (
+  SELECT row_number() OVER () AS rid, target, text FROM labeled_posts
+  WHERE target IN (0, 4) AND text IS NOT NULL),
+docs AS (SELECT rid AS id, text FROM posts),
+{_HITS},
+by_score AS (
+  SELECT s.sentiment AS score, count(*) FILTER (WHERE p.target = 4) AS pos,
+         count(*) FILTER (WHERE p.target = 0) AS neg
+  FROM posts p JOIN scores s ON s.id = p.rid GROUP BY s.sentiment),
+cum AS (
+  SELECT *, coalesce(sum(neg) OVER (ORDER BY score ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below
+  FROM by_score)
+SELECT CAST(sum(pos) AS BIGINT) AS positives, CAST(sum(neg) AS BIGINT) AS negatives,
+       CASE WHEN sum(pos) > 0 AND sum(neg) > 0 THEN
+         CAST(sum(pos * (below + 0.5 * neg)) AS DOUBLE) / (CAST(sum(pos) AS DOUBLE) * sum(neg)) END AS auc
+FROM cum"""
