@@ -54,8 +54,7 @@ def test_model_scores_and_round_trip(spark, tmp_dir):
     texts = spark.createDataFrame([(1, "happy sunny"), (2, "sad rain"), (3, None)], "id long, text string")
     scores = {r["id"]: r["sentiment"] for r in training.score_model(model, texts).collect()}
     assert scores[1] > 0 > scores[2] and scores[3] is None
-    model.write().overwrite().save(f"{tmp_dir}/m")
-    loaded = PipelineModel.load(f"{tmp_dir}/m")
+    loaded = PipelineModel.load(training.save_model(model, tmp_dir))
     again = {r["id"]: r["sentiment"] for r in training.score_model(loaded, texts).collect()}
     assert again == scores
     # Majority class flipped: signs stay.

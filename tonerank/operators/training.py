@@ -12,6 +12,9 @@ with the majority class.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF, SQLTransformer
@@ -113,6 +116,17 @@ def fit(train: DataFrame) -> PipelineModel:
     return sentiment_pipeline().fit(train.select("text", "label"))
 
 
+def save_model(model: PipelineModel, folder: str) -> str:
+    """Save ``model`` as a new version under ``folder`` and return its path.
+
+    Versions are never overwritten: an older model stays loadable, and the
+    newest version (largest name) is the current one.
+    """
+    path = f"{folder.rstrip('/')}/model-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    model.write().save(path)
+    return path
+
+
 def positive_probability(model: PipelineModel, df: DataFrame, out: str = "probability") -> DataFrame:
     """``df`` plus the model's positive-class probability (null for null text)."""
     scored = model.transform(df)

@@ -114,8 +114,8 @@ def train_sentiment_model(spark: SparkSession, root: str, out_dir: str | None =
     train = training.binary_rows(split.filter(F.col("split") == "train"))
     valid = training.binary_rows(split.filter(F.col("split") == "validation"))
     model = training.fit(train)
-    model.write().overwrite().save(f"{out_dir}/model")
-    loaded = PipelineModel.load(f"{out_dir}/model")
+    path = training.save_model(model, out_dir)
+    loaded = PipelineModel.load(path)
     scored = training.positive_probability(loaded, valid.select("text", "label"))
     auc = evaluation.roc_auc(spark, scored, "probability", "label").first()["auc"]
     counts = split.agg(
@@ -127,8 +127,7 @@ def train_sentiment_model(spark: SparkSession, root: str, out_dir: str | None =
 def model_roundtrip(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Scores of the fitted model and of its saved-and-loaded copy, side by side."""
     w = ModelWorkload(spark, root)
-    path = f"{out_dir or scratch_dir(spark, 'model')}/model"
-    w.model.write().overwrite().save(path)
+    path = training.save_model(w.model, out_dir or scratch_dir(spark, "model"))
     loaded = PipelineModel.load(path)
     arts = w.articles.filter(F.col("text").isNotNull()).select("page_id", "text")
     before = training.score_model(w.model, arts, "before").drop("text")
