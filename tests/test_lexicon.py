@@ -24,7 +24,7 @@ def key(tok):
     return re.sub(r"^[\W_]+|[\W_]+$", "", tok.lower())
 
 
-def reference_score(text, lexicon):
+def rule_by_rule_score(text, lexicon):
     if text is None:
         return None
     terms = {t: v for t, v in lexicon if " " not in t}
@@ -75,12 +75,12 @@ TEXTS = [
 ]
 
 
-def test_matches_reference(spark):
+def test_matches_rule_by_rule_reading(spark):
     lex = spark.createDataFrame(LEXICON, "term string, valence double")
     df = spark.createDataFrame(list(enumerate(TEXTS)), "id long, text string")
     got = {r["id"]: r["sentiment"] for r in score_lexicon(df, ["id"], "text", one_word_terms(lex)).collect()}
     for i, text in enumerate(TEXTS):
-        want = reference_score(text, LEXICON)
+        want = rule_by_rule_score(text, LEXICON)
         assert got[i] == want, (text, got[i], want)
 
 
@@ -93,14 +93,14 @@ def test_row_count_and_range(spark, data_root):
     assert bad == 0
 
 
-def test_real_text_matches_reference(spark, data_root):
+def test_real_text_matches_rule_by_rule_reading(spark, data_root):
     lex_rows = [(r["term"], r["valence"]) for r in
                 spark.read.parquet(f"{data_root}/sf0.001/lexicon_terms.parquet").collect()]
     arts = to_articles(spark.read.parquet(f"{data_root}/sf0.001/wiki_pages.parquet"))
     lexicon = one_word_terms(spark.createDataFrame(lex_rows, "term string, valence double"))
     got = score_lexicon(arts, ["page_id"], "text", lexicon, carry=("text",)).collect()
     for r in got:
-        assert r["sentiment"] == reference_score(r["text"], lex_rows), r["page_id"]
+        assert r["sentiment"] == rule_by_rule_score(r["text"], lex_rows), r["page_id"]
 
 
 def test_hit_summary(spark):
