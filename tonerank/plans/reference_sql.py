@@ -511,3 +511,44 @@ SELECT CAST(sum(pos) AS BIGINT) AS positives, CAST(sum(neg) AS BIGINT) AS negati
        CASE WHEN sum(pos) > 0 AND sum(neg) > 0 THEN
          CAST(sum(pos * (below + 0.5 * neg)) AS DOUBLE) / (CAST(sum(pos) AS DOUBLE) * sum(neg)) END AS auc
 FROM cum"""
+
+# Sentences: cut after every run of . ! ? followed by white space, then glue a
+# piece to the next when its last token is an initial or a listed abbreviation
+# ending in a single '.'; sentences are trimmed and empty ones dropped.
+# A private-use character marks candidate cuts; it does not occur in text.
+_MARK = "\ue000"
+_GUARD = ("(?i)^(?:\\p{L}|e\\.g|i\\.e|etc|st|mr|mrs|dr|approx|vs)\\.$")
+_SENTENCES = f"""
+marked AS (
+  SELECT page_id, string_split(regexp_replace(text, '([.!?])({WS}+)', '\\1{_MARK}\\2', 'g'), '{_MARK}') AS parts
+  FROM articles WHERE text IS NOT NULL),
+pieces AS (
+  SELECT page_id, unnest(parts) AS piece, generate_subscripts(parts, 1) AS k, len(parts) AS n FROM marked),
+breaks AS (
+  SELECT *, CASE WHEN k < n AND NOT regexp_matches(regexp_extract(piece, '([^{WS[1:-1]}]+)$', 1), '{_GUARD}')
+                 THEN 1 ELSE 0 END AS brk
+  FROM pieces),
+grouped AS (
+  SELECT *, coalesce(sum(brk) OVER (PARTITION BY page_id ORDER BY k ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS g
+  FROM breaks),
+joined AS (
+  SELECT page_id, g, regexp_replace(string_agg(piece, '' ORDER BY k), '^{WS}+|{WS}+$', '', 'g') AS sentence
+  FROM grouped GROUP BY page_id, g),
+sentences AS (
+  SELECT page_id, CAST(row_number() OVER (PARTITION BY page_id ORDER BY g) AS INTEGER) AS sentence_no, sentence
+  FROM joined WHERE sentence <> '')"""
+
+SPLIT_SENTENCES_SQL = f"""WITH RECURSIVE {_PAGES}, {_SENTENCES}
+SELECT page_id, sentence_no, sentence FROM sentences"""
+
+_SENTENCE_SCORED = f"""WITH RECURSIVE {_PAGES}, {_SENTENCES},
+docs AS (SELECT struct_pack(p := page_id, s := sentence_no) AS id, sentence AS text FROM sentences),
+{_HITS}"""
+
+SENTENCE_SCORES_SQL = f"""{_SENTENCE_SCORED}
+SELECT s.page_id, s.sentence_no, s.sentence, sc.sentiment
+FROM sentences s JOIN scores sc ON sc.id = struct_pack(p := s.page_id, s := s.sentence_no)"""
+
+SCORE_BY_SENTENCE_SQL = f"""{_SENTENCE_SCORED}
+SELECT a.page_id, m.sentiment FROM articles a LEFT JOIN (
+  SELECT id.p AS page_id, avg(sentiment) AS sentiment FROM scores GROUP BY id.p) m USING (page_id)"""
