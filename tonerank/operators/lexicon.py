@@ -100,14 +100,13 @@ def token_rows(df: DataFrame, key_cols: Sequence[str], text_col: str,
     attrs_type = base.schema["_attrs"].dataType
     if isinstance(attrs_type, T.NullType):
         attrs_type = T.StringType()
+    # One projection per dependency level: each array is built once and read
+    # by the next level from a column.
     base = base.withColumn("_keys", F.transform("_toks", token_key))
-    base = (base
-            .withColumn("_codes", F.transform("_keys", _modifier_code))
-            .withColumn("_but", F.array_position("_keys", CONTRAST_WORD).cast("int")))
-    base = (base
-            .withColumn("_c1", _shift("_codes", 1))
-            .withColumn("_c2", _shift("_codes", 2))
-            .withColumn("_c3", _shift("_codes", 3)))
+    base = base.withColumns({
+        "_codes": F.transform("_keys", _modifier_code),
+        "_but": F.array_position("_keys", CONTRAST_WORD).cast("int")})
+    base = base.withColumns({f"_c{k}": _shift("_codes", k) for k in (1, 2, 3)})
     zipped = F.arrays_zip("_toks", "_keys", "_c1", "_c2", "_c3")
     items = F.transform(zipped, lambda z, i: F.struct(
         i.alias("pos"), z["_toks"].alias("tok"), z["_keys"].alias("key"),
@@ -126,13 +125,13 @@ def token_rows(df: DataFrame, key_cols: Sequence[str], text_col: str,
     lex = small_side(lexicon)
     by_key = lex.select(F.col("term").alias("_kt"), F.col("valence").alias("_kv"))
     by_lower = lex.select(F.col("term").alias("_lt"), F.col("valence").alias("_lv"))
-    rows = (rows
-            .join(by_key, F.col("key") == F.col("_kt"), "left")
-            .join(by_lower, (F.col("_kt").isNull()) & (F.lower(F.col("tok")) == F.col("_lt")), "left")
-            .withColumn("term", F.coalesce("_kt", "_lt"))
-            .withColumn("valence", F.coalesce("_kv", "_lv"))
-            .filter(F.col("term").isNotNull() | (F.col("pos") == -1))
-            .drop("_kt", "_kv", "_lt", "_lv"))
+    joined = (rows
+              .join(by_key, F.col("key") == F.col("_kt"), "left")
+              .join(by_lower, (F.col("_kt").isNull()) & (F.lower(F.col("tok")) == F.col("_lt")), "left"))
+    rows = (joined
+            .select(*[c for c in rows.columns],
+                    F.coalesce("_kt", "_lt").alias("term"), F.coalesce("_kv", "_lv").alias("valence"))
+            .filter(F.col("term").isNotNull() | (F.col("pos") == -1)))
     return _with_contribution(rows)
 
 
