@@ -55,6 +55,7 @@ CASES = {
     "fetch_request_articles": (io_jobs.fetch_request_articles, reference_sql.FETCH_REQUEST_ARTICLES_SQL),
     "add_edited_copies": (model_jobs.add_edited_copies, reference_sql.ADD_EDITED_COPIES_SQL),
     "roc_auc": (model_jobs.roc_auc, reference_sql.ROC_AUC_SQL),
+    "score_corpus": (batch.score_corpus, reference_sql.SCORE_CORPUS_SQL),
     "split_sentences": (model_jobs.split_sentences, reference_sql.SPLIT_SENTENCES_SQL),
     "sentence_scores": (model_jobs.sentence_scores, reference_sql.SENTENCE_SCORES_SQL),
     "score_by_sentence": (model_jobs.score_by_sentence, reference_sql.SCORE_BY_SENTENCE_SQL),

@@ -15,7 +15,9 @@ from tonerank.operators import retrieval, summary
 from tonerank.operators.articles import clean_pages, newest_revisions
 from tonerank.operators.lexicon import hit_summary, term_counts
 from tonerank.operators.ranking import median_rows, rank_bounded, rank_unbounded
+from tonerank.operators.corpus import ScoredCorpus
 from tonerank.plans.context import Workload
+from tonerank.session import scratch_dir
 
 # Share of all tokens above which a word is reported as frequent: midway
 # between the must-report (0.002) and must-not-report (0.001) levels.
@@ -42,6 +44,23 @@ def score_lexicon(spark: SparkSession, root: str) -> DataFrame:
     return Workload(spark, root).article_scores.select("page_id", "sentiment")
 
 
+def score_corpus(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Scored article table, merged month by month in fetch order as revisions arrive.
+
+    Each month's revisions are one upsert into the table (see ``ScoredCorpus``);
+    only pages whose newest revision changed are cleaned and scored again.
+    """
+    w = Workload(spark, root)
+    corpus = ScoredCorpus(spark, out_dir or scratch_dir(spark, "corpus"))
+    pages = w.t.wiki_pages
+    month = F.date_trunc("month", F.col("fetched_at"))
+    # One row per month of fetches: a short list that orders the merges.
+    months = [r["m"] for r in pages.select(month.alias("m")).distinct().orderBy("m").collect()]
+    for m in months:
+        corpus.merge(pages.filter(month == F.lit(m)), w.lexicon)
+    return corpus.articles()
+
+
 def polarity_strength(spark: SparkSession, root: str) -> DataFrame:
     """Each article's score split into sign and magnitude."""
     scores = Workload(spark, root).article_scores.select("page_id", "sentiment")

@@ -552,3 +552,6 @@ FROM sentences s JOIN scores sc ON sc.id = struct_pack(p := s.page_id, s := s.se
 SCORE_BY_SENTENCE_SQL = f"""{_SENTENCE_SCORED}
 SELECT a.page_id, m.sentiment FROM articles a LEFT JOIN (
   SELECT id.p AS page_id, avg(sentiment) AS sentiment FROM scores GROUP BY id.p) m USING (page_id)"""
+
+SCORE_CORPUS_SQL = f"""{_SCORED}
+SELECT a.page_id, a.rev_id, a.title, a.url, s.sentiment FROM articles a JOIN scores s ON s.id = a.page_id"""
