@@ -31,3 +31,15 @@ def test_any_split_same_table(spark, data_root, tmp_dir):
     assert rows(split.articles()) == want
     split.merge(pages, lexicon)
     assert rows(split.articles()) == want
+
+
+def test_page_table_keeps_newest_revision(spark, data_root, tmp_dir):
+    from tonerank.operators.articles import newest_revisions
+    from tonerank.operators.corpus import PageTable
+    pages = spark.read.parquet(f"{data_root}/sf0.001/wiki_pages.parquet")
+    want = rows(newest_revisions(pages))
+    table = PageTable(spark, f"{tmp_dir}/pages")
+    table.merge(pages.filter(F.col("page_id") % 3 == 0))
+    table.merge(pages.filter(F.col("page_id") % 3 != 0))
+    table.merge(pages.filter(F.col("rev_id") % 2 == 0))  # older revisions again
+    assert rows(table.pages()) == want

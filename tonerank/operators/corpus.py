@@ -112,3 +112,58 @@ class ScoredCorpus:
         number = (versions[-1] + 1) if versions else 1
         new.write.mode("errorifexists").parquet(f"{self.path}/version={number:08d}")
         return number
+
+
+PAGE_SCHEMA = T.StructType([
+    T.StructField("page_id", T.LongType()), T.StructField("rev_id", T.LongType()),
+    T.StructField("ns", T.IntegerType()), T.StructField("title", T.StringType()),
+    T.StructField("url", T.StringType()), T.StructField("wikitext", T.StringType()),
+    T.StructField("fetched_at", T.TimestampType())])
+
+
+class PageTable(ScoredCorpus):
+    """Versions of the newest-revision page table (all columns, all namespaces).
+
+    Same merge rule as the scored corpus: per page the greatest revision order
+    wins, identical heads keep the stored row, and each merge writes a new
+    version holding unchanged rows plus the changed ones.
+    """
+
+    def table(self) -> DataFrame | None:
+        versions = self._versions()
+        if not versions:
+            return None
+        return self.spark.read.schema(PAGE_SCHEMA).parquet(f"{self.path}/version={versions[-1]:08d}")
+
+    def pages(self) -> DataFrame:
+        current = self.table()
+        return current if current is not None else self.spark.createDataFrame([], PAGE_SCHEMA)
+
+    def merge(self, pages: DataFrame, lexicon: DataFrame | None = None) -> int:
+        fresh = page_heads(pages).withColumn("_src", F.lit(1))
+        current = self.table()
+        cols = PAGE_SCHEMA.fieldNames()
+        if current is None:
+            changed = fresh.drop("_src")
+            kept = None
+        else:
+            stored = (current.select("page_id", *HEAD[:-1], F.xxhash64("wikitext").alias("_h"))
+                      .withColumn("_src", F.lit(0)))
+            order = F.struct(*[F.col(c) for c in ORDER], (-F.col("_src")).alias("_pref"))
+            payload = F.struct(*[F.col(c) for c in HEAD], F.col("_src"))
+            winners = (stored.unionByName(fresh).groupBy("page_id")
+                       .agg(F.max_by(payload, order).alias("w")).select("page_id", "w.*"))
+            changed = winners.filter(F.col("_src") == 1).drop("_src")
+            kept = current.join(changed.select("page_id"), "page_id", "left_anti").select(*cols)
+        texts = pages.select(*cols, F.xxhash64("wikitext").alias("_h"))
+        keys = changed.select("page_id", *[F.col(c).alias(f"_k_{c}") for c in HEAD])
+        match = None
+        for c in HEAD:
+            term = F.col(c).eqNullSafe(F.col(f"_k_{c}"))
+            match = term if match is None else match & term
+        update = (texts.join(keys, "page_id").filter(match).dropDuplicates(["page_id"]).select(*cols))
+        new = update if kept is None else kept.unionByName(update)
+        versions = self._versions()
+        number = (versions[-1] + 1) if versions else 1
+        new.write.mode("errorifexists").parquet(f"{self.path}/version={number:08d}")
+        return number

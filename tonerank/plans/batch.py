@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from tonerank.functions.text import words
 from tonerank.operators import retrieval, summary
-from tonerank.operators.articles import clean_pages, newest_revisions
+from tonerank.operators.articles import clean_pages
 from tonerank.operators.lexicon import hit_summary, term_counts
 from tonerank.operators.ranking import median_rows, rank_bounded, rank_unbounded
-from tonerank.operators.corpus import ScoredCorpus
+from tonerank.operators.corpus import PageTable, ScoredCorpus
 from tonerank.plans.context import Workload
 from tonerank.session import scratch_dir
 
@@ -34,9 +34,24 @@ def clean_markup(spark: SparkSession, root: str) -> DataFrame:
     return clean_pages(Workload(spark, root).t.wiki_pages)
 
 
-def upsert_page_revisions(spark: SparkSession, root: str) -> DataFrame:
-    """The newest revision of every page, all namespaces."""
-    return newest_revisions(Workload(spark, root).t.wiki_pages)
+def _fetch_months(pages: DataFrame) -> list:
+    """Months of fetch, oldest first: one row per month, the merge order."""
+    month = F.date_trunc("month", F.col("fetched_at"))
+    return [r["m"] for r in pages.select(month.alias("m")).distinct().orderBy("m").collect()]
+
+
+def upsert_page_revisions(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The page table holding the newest revision of every page, all namespaces.
+
+    Revisions are merged month by month in fetch order into a written page
+    table; a late, older revision never replaces a newer one.
+    """
+    pages = Workload(spark, root).t.wiki_pages
+    table = PageTable(spark, out_dir or scratch_dir(spark, "pages"))
+    month = F.date_trunc("month", F.col("fetched_at"))
+    for m in _fetch_months(pages):
+        table.merge(pages.filter(month == F.lit(m)))
+    return table.pages()
 
 
 def score_lexicon(spark: SparkSession, root: str) -> DataFrame:
@@ -54,9 +69,7 @@ def score_corpus(spark: SparkSession, root: str, out_dir: str | None = None) ->
     corpus = ScoredCorpus(spark, out_dir or scratch_dir(spark, "corpus"))
     pages = w.t.wiki_pages
     month = F.date_trunc("month", F.col("fetched_at"))
-    # One row per month of fetches: a short list that orders the merges.
-    months = [r["m"] for r in pages.select(month.alias("m")).distinct().orderBy("m").collect()]
-    for m in months:
+    for m in _fetch_months(pages):
         corpus.merge(pages.filter(month == F.lit(m)), w.lexicon)
     return corpus.articles()
 
