@@ -225,7 +225,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         F.col("node").alias("doc_id"), "component", part.alias("part"),
         F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
     texts = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    links = (texts.join(near, "doc_id")
+    links = (texts.join(near.hint("merge"), "doc_id")  # grows with the input: never broadcast
              .groupBy("component", F.least("part", "other"), F.greatest("part", "other"))
              .applyInArrow(_join_group, "a long, b long"))
     found = connected_components(links)

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonerank.llm import jaccard_join, language_id, packing, secret_scan, source_mix
+from tonerank.llm import (exact_search, jaccard_join, language_id, near_search, packing, secret_scan,
+                          source_mix, url_filter)
 from tonerank.llm.common import new_folder, read
 
 
@@ -42,3 +43,20 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return jaccard_join.similar_groups(read(spark, folder, "documents"))
+
+
+def judged_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to allow or block the address of each page."""
+    rules = spark.createDataFrame(url_filter.RULES, "host string, path string, verdict string")
+    return url_filter.judge(read(spark, folder, "pages"), rules).select(
+        "page_id", "host", "path", "rule", "verdict", "trust", "distrust")
+
+
+def best_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors of the highest integer inner product with each query vector."""
+    return exact_search.best_matches(read(spark, folder, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors nearest by cosine to each query vector, as far as the index finds them."""
+    return near_search.nearest(read(spark, folder, "embeddings"))
