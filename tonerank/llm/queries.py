@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonerank.llm import (exact_search, jaccard_join, language_id, near_search, packing, secret_scan,
-                          source_mix, url_filter)
+from tonerank.llm import (exact_search, jaccard_join, language_id, near_search, packing, passages,
+                          secret_scan, source_mix, unigram, url_filter)
 from tonerank.llm.common import new_folder, read
 
 
@@ -60,3 +60,14 @@ def best_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five vectors nearest by cosine to each query vector, as far as the index finds them."""
     return near_search.nearest(read(spark, folder, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages that occur more than once."""
+    return passages.without_repeats(read(spark, folder, "documents")).drop("kept")
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Unigram tokens of every document."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return unigram.count_tokens(read(spark, folder, "documents"), model)
