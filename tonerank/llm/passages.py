@@ -26,7 +26,7 @@ LENGTH, GRAM = 400, 32
 #: Any passage has this many such strings.
 SPAN = LENGTH - GRAM + 1
 SLICE = 1 << 20
-#: Surroundings that are ordered at once, if no anchor has more.
+#: Different surroundings that are ordered at once, if no anchor has more.
 ROWS = 8192
 OUTSIDE = 256
 
@@ -121,34 +121,64 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             places = [f["place"] for f in found]
             yield pa.RecordBatch.from_pydict({
                 "anchor": [f["anchor"] for f in found], "key": [key.as_py()] * len(found), "place": places,
-                "before": [data[max(0, p - SPAN + 1):p] for p in places], "after": [data[p:p + LENGTH] for p in places]})
-
-
-def _order_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare the surroundings of each anchor; they come sorted by anchor."""
-    def compared(rows: pa.Table) -> pa.RecordBatch:
-        symbols = np.full((len(rows), SPAN - 1 + LENGTH), OUTSIDE, np.int16)
-        for row, before, after in zip(symbols, rows["before"].to_pylist(), rows["after"].to_pylist(), strict=True):
+                "before": (before := [data[max(0, p - SPAN + 1):p] for p in places]),
+                "after": (after := [data[p:p + LENGTH] for p in places]),
+                "digest": [hashlib.md5(b"%d " % len(a) + a + b).digest() for a, b in zip(before, after, strict=True)]})
+
+
+class _Surroundings:
+    """Surroundings that wait to be compared; equal ones are held once, with all their places."""
+
+    def __init__(self) -> None:
+        self.rows: list[pa.RecordBatch] = []  # one per different surrounding
+        self.places: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []  # its number, key and place of each
+        self.count, self.last = 0, None
+
+    def add(self, batch: pa.RecordBatch) -> None:
+        digests = batch["digest"].to_pylist()
+        new = np.array([a != b for a, b in zip(digests, [self.last, *digests], strict=False)], bool)
+        self.places.append((self.count - 1 + np.cumsum(new), batch["key"].to_numpy(), batch["place"].to_numpy()))
+        self.rows.append(batch.select(["anchor", "before", "after"]).filter(pa.array(new)))
+        self.count, self.last = self.count + int(new.sum()), digests[-1]
+
+    def compare(self, last: bool) -> pa.RecordBatch | None:
+        """Spans that repeat, for all anchors but the last one, which may go on; for it too if ``last``."""
+        rows = pa.Table.from_batches(self.rows).combine_chunks()
+        number, key, place = (np.concatenate(x) for x in zip(*self.places, strict=True))
+        anchor = rows["anchor"].to_numpy()
+        cut = len(rows) if last else int(np.flatnonzero(anchor != anchor[-1])[-1] + 1) if anchor[0] != anchor[-1] else 0
+        split = int(np.searchsorted(number, cut))
+        self.rows, self.count = rows.slice(cut).to_batches(), len(rows) - cut
+        self.places = [(number[split:] - cut, key[split:], place[split:])]
+        if not cut:
+            return None
+        number, key, place = number[:split], key[:split], place[:split]
+        symbols = np.full((cut, SPAN - 1 + LENGTH), OUTSIDE, np.int16)
+        for row, before, after in zip(symbols, rows["before"].to_pylist(), rows["after"].to_pylist(), strict=False):
             row[SPAN - 1 - len(before):SPAN - 1] = np.frombuffer(before, np.uint8)
             row[SPAN - 1:SPAN - 1 + len(after)] = np.frombuffer(after, np.uint8)
-        anchor = rows["anchor"].to_numpy()
-        group = np.cumsum(np.concatenate([[0], anchor[1:] != anchor[:-1]]))
-        row, start, end = _runs(repeated_starts(symbols, group))
-        place = rows["place"].to_numpy()[row] - (SPAN - 1)
-        return pa.RecordBatch.from_pydict({"key": rows["key"].to_numpy()[row], "start": place + start, "end": place + end + LENGTH - 1})
+        group = np.cumsum(np.concatenate([[0], anchor[1:cut] != anchor[:cut - 1]]))
+        whole = (symbols[:, :SPAN] != OUTSIDE) & (symbols[:, LENGTH - 1:] != OUTSIDE)
+        many = np.bincount(number, minlength=cut) > 1
+        row, start, end = _runs(repeated_starts(symbols, group) | whole & many[:, None])
+        first, runs = np.searchsorted(row, number), np.bincount(row, minlength=cut)[number]
+        at = np.repeat(first - np.cumsum(runs) + runs, runs) + np.arange(runs.sum())  # each place has its surrounding's runs
+        place = np.repeat(place, runs) - (SPAN - 1)
+        return pa.RecordBatch.from_pydict({"key": np.repeat(key, runs), "start": place + start[at], "end": place + end[at] + LENGTH - 1})
+
 
-    held: list[pa.RecordBatch] = []
+def _order_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare the surroundings of each anchor; they come sorted by anchor and digest."""
+    held, most = _Surroundings(), ROWS
     for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) >= ROWS:
-            rows = pa.Table.from_batches(held)
-            anchor = rows["anchor"].to_numpy()
-            cut = int(np.searchsorted(anchor, anchor[-1]))  # the last anchor may go on in the next batch
-            if cut:
-                yield compared(rows.slice(0, cut))
-            held = rows.slice(cut).combine_chunks().to_batches()
-    if sum(map(len, held)):
-        yield compared(pa.Table.from_batches(held))
+        if len(batch):
+            held.add(batch)
+        if held.count >= most:
+            if found := held.compare(last=False):
+                yield found
+            most = max(ROWS, 2 * held.count)
+    if held.count:
+        yield held.compare(last=True)
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,12 +219,12 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     copies = stored(docs.select("key").groupBy("key").agg(F.count("*").alias("copies")), "text-copies")
     long = docs.select("key", "text").where(F.octet_length("text") >= LENGTH)
     found = stored(long.mapInArrow(_find_anchors, "key long, place long, anchor long"), "anchors")
-    found = found.distinct()
-    common = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    found = found.join(common, "anchor").groupBy("key").agg(F.collect_list(F.struct("place", "anchor")).alias("found"))
+    where = F.struct("key", "place")  # equal texts have equal keys and count once
+    common = found.groupBy("anchor").agg(F.min(where).alias("a"), F.max(where).alias("b")).where("a != b").select("anchor")
+    found = found.join(common, "anchor").groupBy("key").agg(F.collect_set(F.struct("place", "anchor")).alias("found"))
     around = (long.join(found.hint("merge"), "key").dropDuplicates(["key"]).select("key", "text", "found")
-              .mapInArrow(_surroundings, "anchor long, key long, place long, before binary, after binary"))
-    spans = (around.repartition("anchor").sortWithinPartitions("anchor")
+              .mapInArrow(_surroundings, "anchor long, key long, place long, before binary, after binary, digest binary"))
+    spans = (around.repartition("anchor").sortWithinPartitions("anchor", "digest")
              .mapInArrow(_order_groups, "key long, start long, end long"))
     spans = spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     spans = stored(copies.join(spans, "key", "left"), "repeated-spans")
