@@ -65,3 +65,11 @@ def test_split_sentences(spark):
         assert r["sentence_no"] == len(got[r["id"]])
     for i, (_, want) in enumerate(SENTENCES):
         assert got.get(i, []) == want, (SENTENCES[i][0], got.get(i))
+
+
+def test_long_links_and_templates_of_letters_and_emoji(spark):
+    long = "a\U0001F600" * 200_000
+    texts = [f"x{{{{{long}}}}}y", f"x[[A|{long}]]y", f"x[[{long}]]y"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, wikitext string")
+    found = [r.t for r in with_clean_text(rows, "wikitext").orderBy("id").select(F.col("text").alias("t")).collect()]
+    assert [len(t) for t in found] == [2, len(long) + 2, len(long) + 2]

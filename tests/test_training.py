@@ -48,8 +48,8 @@ def test_model_scores_and_round_trip(spark, tmp_dir):
         rows.append((2 * i, 4, pos[i % 3]))
         rows.append((2 * i + 1, 0, neg[i % 3]))
     posts = spark.createDataFrame(rows, "post_id long, target int, text string")
-    split = training.split_train_validation(posts)
-    train = training.binary_rows(split.filter(F.col("split") == "train"))
+    split = training.labelled_split(posts)
+    train = split.filter(F.col("split") == "train")
     model = training.fit(train)
     texts = spark.createDataFrame([(1, "happy sunny"), (2, "sad rain"), (3, None)], "id long, text string")
     scores = {r["id"]: r["sentiment"] for r in training.score_model(model, texts).collect()}
@@ -59,6 +59,12 @@ def test_model_scores_and_round_trip(spark, tmp_dir):
     assert again == scores
     # Majority class flipped: signs stay.
     skewed = posts.filter((F.col("target") == 4) | (F.col("post_id") % 5 == 1))
-    m2 = training.fit(training.binary_rows(training.split_train_validation(skewed)))
+    m2 = training.fit(training.labelled_split(skewed))
     s2 = {r["id"]: r["sentiment"] for r in training.score_model(m2, texts).collect()}
     assert s2[1] > 0 > s2[2]
+
+
+def test_labels_come_from_the_raw_target(spark):
+    rows = [(k, t, "text") for k, t in enumerate([0, 1, 2, 4, None])]
+    found = training.labelled_split(spark.createDataFrame(rows, "post_id long, target int, text string"))
+    assert {r.post_id: r.label for r in found.collect()} == {0: 0.0, 3: 1.0}

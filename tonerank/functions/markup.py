@@ -16,11 +16,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The repeated groups never give back what they took: giving back needs a stack as
+# deep as the text is long.
 # Innermost template: '{{', then text with no '{{' and no '}}', then '}}'.
-INNER_TEMPLATE = r"\{\{(?:(?!\{\{|\}\})[\s\S])*\}\}"
+INNER_TEMPLATE = r"\{\{(?:(?!\{\{|\}\})[\s\S])*+\}\}"
 # Innermost internal link with a label: text after the first '|' is kept.
-PIPED_LINK = r"\[\[([^\[\]|]*)\|((?:(?!\[\[|\]\])[\s\S])*)\]\]"
-PLAIN_LINK = r"\[\[((?:(?!\[\[|\]\]|\|)[\s\S])*)\]\]"
+PIPED_LINK = r"\[\[([^\[\]|]*)\|((?:(?!\[\[|\]\])[\s\S])*+)\]\]"
+PLAIN_LINK = r"\[\[((?:(?!\[\[|\]\]|\|)[\s\S])*+)\]\]"
 EXTERNAL_LINK = r"\[(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//[^\s\]]+\s+([^\]]*)\]"
 COMMENT = r"<!--[\s\S]*?-->"
 REF_PAIR = r"(?i)<ref(?:\s[^>]*)?(?<!/)>[\s\S]*?</ref\s*>"

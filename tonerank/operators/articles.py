@@ -9,7 +9,7 @@ whose newest revision left namespace 0 is not an article any more.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonerank.functions.markup import with_clean_text
@@ -18,16 +18,18 @@ URL_BASE = "https://wiki.example.org/wiki/"
 PAGE_COLUMNS = ("page_id", "rev_id", "ns", "title", "url", "wikitext", "fetched_at")
 
 
-def page_heads(wiki_pages: DataFrame) -> DataFrame:
+def page_heads(wiki_pages: DataFrame, text: Column | None = None) -> DataFrame:
     """The newest revision of each page, chosen from the small columns only.
 
     Order: greatest ``rev_id``, then latest ``fetched_at``; remaining ties
     (same revision and fetch time, other values) are broken by the other
-    columns and a hash of the text, so the choice is the same for any input
-    order or batching. The text itself never crosses the network here.
+    columns and ``text``, a hash of the text, so the choice is the same for any
+    input order or batching. Without it, the text is not even read, and rows
+    that differ in nothing else give the same head anyway.
     """
+    text = F.lit(0).cast("long") if text is None else text
     light = wiki_pages.select("page_id", "rev_id", "ns", "title", "url", "fetched_at",
-                              F.xxhash64("wikitext").alias("_h"))
+                              text.alias("_h"))
     order = F.struct("rev_id", "fetched_at", "ns", "title", "url", "_h")
     payload = F.struct("rev_id", "ns", "title", "url", "fetched_at", "_h")
     return (light.groupBy("page_id")
@@ -42,7 +44,7 @@ def newest_revisions(wiki_pages: DataFrame) -> DataFrame:
     shuffled once and the join output is already clustered by page: dropping
     exact repeats afterwards needs no further shuffle.
     """
-    heads = page_heads(wiki_pages)
+    heads = page_heads(wiki_pages, F.xxhash64("wikitext"))
     h = heads.select("page_id", *[F.col(c).alias(f"_k_{c}") for c in
                                   ("rev_id", "ns", "title", "url", "fetched_at", "_h")])
     full = wiki_pages.select(*PAGE_COLUMNS, F.xxhash64("wikitext").alias("_h"))

@@ -34,7 +34,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tonerank.functions.text import WHITE_SPACE, token_key, ws_tokens
-from tonerank.operators.joins import small_side
 
 # Degree words that strengthen (+0.293) or weaken (-0.293) the next hits.
 BOOSTERS_UP = ("very", "extremely", "really", "deeply", "hugely")
@@ -122,7 +121,7 @@ def token_rows(df: DataFrame, key_cols: Sequence[str], text_col: str,
         F.explode(F.concat(items, F.array(sentinel))).alias("t"))
     rows = rows.select(*key_cols, "_null", "_lower", "_excl", "_but", "t.*")
 
-    lex = small_side(lexicon)
+    lex = lexicon
     by_key = lex.select(F.col("term").alias("_kt"), F.col("valence").alias("_kv"))
     by_lower = lex.select(F.col("term").alias("_lt"), F.col("valence").alias("_lv"))
     joined = (rows

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonerank.functions.text import WHITE_SPACE, words
-from tonerank.operators.joins import small_side
 from tonerank.operators.ranking import rank_within
 from tonerank.session import materialize
 
@@ -51,7 +50,7 @@ def search_matches(requests: DataFrame, articles: DataFrame) -> DataFrame:
     req = req.select("request_id", "max_pages", F.size("_w").alias("_nw"),
                      F.explode("_w").alias("word"))
     tokens = articles.select("page_id", F.explode(words(F.col("text"))).alias("word"))
-    hits = tokens.join(small_side(req), "word")
+    hits = tokens.join(req, "word")
     agg = hits.groupBy("request_id", "page_id").agg(
         F.count(F.lit(1)).alias("hits"),
         F.size(F.collect_set("word")).alias("_matched"),
@@ -97,11 +96,11 @@ def reachable(roots: DataFrame, edges: DataFrame) -> DataFrame:
     has a shortest path through the frontier at depth d). An empty second
     level ends the walk.
     """
-    edges = small_side(materialize(edges))
+    edges = materialize(edges)
     two = (edges.alias("a").join(edges.alias("b"), F.col("a.child") == F.col("b.parent"))
            .select(F.col("a.parent").alias("parent"), F.col("b.child").alias("child"))
            .distinct())
-    two = small_side(materialize(two))
+    two = materialize(two)
     seen = materialize(roots.join(edges, roots["root"] == edges["parent"])
                        .groupBy("root", F.col("child").alias("category"))
                        .agg(F.lit(1).alias("depth")))
@@ -155,7 +154,7 @@ def category_members(requests: DataFrame, category_links: DataFrame,
             .distinct())
     req_cats = reqs.join(cats, "root").select("request_id", "max_pages", "category")
     links = category_links.select("page_id", norm_category(F.col("category")).alias("category"))
-    return (links.join(small_side(req_cats), "category")
+    return (links.join(req_cats, "category")
             .select("request_id", "max_pages", "page_id")
             .distinct())
 

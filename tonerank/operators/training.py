@@ -72,10 +72,15 @@ def split_train_validation(posts: DataFrame, seed: int = SPLIT_SEED) -> DataFram
     return prepared.withColumn("split", split_side(F.col("post_id"), seed))
 
 
-def binary_rows(split: DataFrame) -> DataFrame:
-    """Rows of the two trained classes with ``label`` 0.0 (negative) or 1.0."""
-    return (split.filter(F.col("target").isin(-1, 1))
-            .withColumn("label", F.when(F.col("target") == 1, 1.0).otherwise(0.0)))
+def labelled_split(posts: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
+    """Complete rows of the two trained classes with ``label`` and ``split``.
+
+    The raw target decides: 0 is negative (0.0) and 4 positive (1.0). Others
+    are left out, among them a raw 1, which recoding cannot tell from a 4.
+    """
+    rows = drop_incomplete(posts).filter(F.col("target").isin(0, 4))
+    return rows.select("post_id", "text", F.when(F.col("target") == 4, 1.0).otherwise(0.0).alias("label"),
+                       split_side(F.col("post_id"), seed).alias("split"))
 
 
 def tokenizer() -> SQLTransformer:

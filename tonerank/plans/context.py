@@ -31,13 +31,8 @@ class Workload:
 
     @cached_property
     def articles(self) -> DataFrame:
-        """Cleaned articles, written once (lineage cut) and read by every step.
-
-        Search, scoring and lookups all start from this table; materialising
-        it keeps the markup cleaning and the revision shuffle from running
-        once per consumer.
-        """
-        return materialize(to_articles(self.t.wiki_pages))
+        """Cleaned articles, as a plan: each step reads only the columns and rows it needs."""
+        return to_articles(self.t.wiki_pages)
 
     @cached_property
     def heads(self) -> DataFrame:

@@ -33,21 +33,14 @@ def quarantine_article_lines(spark: SparkSession, root: str, out_dir: str | None
     return spark.read.parquet(out_dir).select("request", "file_name", "line_no", "reason", "value")
 
 
-# Requests whose sketch estimate is below this are counted exactly.
-EXACT_BELOW = 1000
-
-
 def approx_distinct_articles(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct landed URLs per request: a HyperLogLog estimate (1% error),
-    replaced by an exact count for requests whose estimate is small."""
-    arts = (landing.parse_article_lines(Workload(spark, root).t.article_lines)
-            .filter(F.col("url").isNotNull()).select("request", "url"))
-    est = arts.groupBy("request").agg(F.approx_count_distinct("url", 0.01).alias("_est"))
-    small = est.filter(F.col("_est") < EXACT_BELOW).select("request")
-    exact = (arts.join(small, "request", "left_semi").distinct()
-             .groupBy("request").agg(F.count(F.lit(1)).alias("_exact")))
-    return (est.join(exact, "request", "left")
-            .select("request", F.coalesce("_exact", "_est").cast("long").alias("urls")))
+    """Distinct landed URLs per request.
+
+    Counted exactly: repeats collapse where they are read, and the distinct
+    (request, url) pairs are spread over all tasks whatever a request's size.
+    """
+    arts = landing.parse_article_lines(Workload(spark, root).t.article_lines).filter(F.col("url").isNotNull())
+    return arts.select("request", "url").distinct().groupBy("request").agg(F.count(F.lit(1)).alias("urls"))
 
 
 def read_article_files(spark: SparkSession, root: str) -> DataFrame:

@@ -24,10 +24,14 @@ class ModelWorkload(Workload):
     def split(self) -> DataFrame:
         return training.split_train_validation(self.t.labeled_posts)
 
+    @property
+    def labelled(self) -> DataFrame:
+        return training.labelled_split(self.t.labeled_posts)
+
     @property
     def model(self) -> PipelineModel:
         if self._model is None:
-            train = training.binary_rows(self.split.filter(F.col("split") == "train"))
+            train = self.labelled.filter(F.col("split") == "train")
             self._model = training.fit(train)
         return self._model
 
@@ -95,28 +99,22 @@ def index_labels(spark: SparkSession, root: str) -> DataFrame:
 def train_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Fitted on training rows; probability and prediction for validation rows."""
     w = ModelWorkload(spark, root)
-    valid = training.binary_rows(w.split.filter(F.col("split") == "validation"))
+    valid = w.labelled.filter(F.col("split") == "validation")
     scored = training.positive_probability(w.model, valid.select("post_id", "text", "label"))
     return scored.select("post_id", "label", "probability",
                          F.when(F.col("probability") > 0.5, 1.0).otherwise(0.0).alias("prediction"))
 
 
 def train_sentiment_model(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Training job: CSV round trips, fit, validation AUC, saved and reloaded model."""
-    w = ModelWorkload(spark, root)
+    """Training job: raw CSV round trip, split, fit, saved and reloaded model, validation AUC."""
     out_dir = out_dir or scratch_dir(spark, "training")
-    files.write_raw_labeled_csv(w.t.labeled_posts, f"{out_dir}/raw")
-    raw = files.read_raw_labeled_csv(spark, f"{out_dir}/raw")
-    del raw  # the CSV keeps no post id, so the split is made from the table
-    split = w.split
-    for side in ("train", "validation"):
-        files.write_labeled_csv(split.filter(F.col("split") == side), f"{out_dir}/{side}")
-    train = training.binary_rows(split.filter(F.col("split") == "train"))
-    valid = training.binary_rows(split.filter(F.col("split") == "validation"))
-    model = training.fit(train)
-    path = training.save_model(model, out_dir)
-    loaded = PipelineModel.load(path)
-    scored = training.positive_probability(loaded, valid.select("text", "label"))
+    files.write_raw_labeled_csv(Workload(spark, root).t.labeled_posts, f"{out_dir}/raw")
+    raw = files.read_raw_labeled_csv(spark, f"{out_dir}/raw", ("post_id", "target", "text"))
+    split = training.labelled_split(raw.withColumn("post_id", F.col("post_id").cast("long")))
+    model = training.fit(split.filter(F.col("split") == "train"))
+    loaded = PipelineModel.load(training.save_model(model, out_dir))
+    valid = split.filter(F.col("split") == "validation").select("text", "label")
+    scored = training.positive_probability(loaded, valid)
     auc = evaluation.roc_auc(spark, scored, "probability", "label").first()["auc"]
     counts = split.agg(
         F.count(F.when(F.col("split") == "train", 1)).alias("train_rows"),
