@@ -78,7 +78,7 @@ class ScoredCorpus:
 
     def merge(self, pages: DataFrame, lexicon: DataFrame) -> int:
         """Merge a batch of fetched revisions; returns the new version number."""
-        fresh = page_heads(pages).withColumn("_src", F.lit(1))
+        fresh = page_heads(pages, F.xxhash64("wikitext")).withColumn("_src", F.lit(1))
         current = self.table()
         if current is None:
             changed = fresh.drop("_src")
@@ -140,7 +140,7 @@ class PageTable(ScoredCorpus):
         return current if current is not None else self.spark.createDataFrame([], PAGE_SCHEMA)
 
     def merge(self, pages: DataFrame, lexicon: DataFrame | None = None) -> int:
-        fresh = page_heads(pages).withColumn("_src", F.lit(1))
+        fresh = page_heads(pages, F.xxhash64("wikitext")).withColumn("_src", F.lit(1))
         current = self.table()
         cols = PAGE_SCHEMA.fieldNames()
         if current is None:

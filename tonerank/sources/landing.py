@@ -34,7 +34,7 @@ def is_blank(value: Column) -> Column:
 def parse_object(value: Column, schema: T.StructType) -> Column:
     """The parsed object, or null when ``value`` is not one complete JSON object."""
     parsed = F.from_json(value, schema, JSON_OPTIONS)
-    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+    alone = F.size(F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(schema), JSON_OPTIONS)) == 1
     ok = (~is_blank(value)) & value.rlike(OBJECT_ENVELOPE) & alone & parsed.isNotNull() & parsed[CORRUPT].isNull()
     return F.when(ok, parsed)
 
