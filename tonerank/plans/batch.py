@@ -160,7 +160,7 @@ def rank_request_batch(spark: SparkSession, root: str) -> DataFrame:
 
 def mean_sentiment(spark: SparkSession, root: str) -> DataFrame:
     w = Workload(spark, root)
-    return summary.mean_sentiment(w.request_ranking, w.requests)
+    return summary.mean_sentiment(w.request_scores, w.requests)
 
 
 def neutral_articles(spark: SparkSession, root: str) -> DataFrame:
@@ -171,7 +171,7 @@ def neutral_articles(spark: SparkSession, root: str) -> DataFrame:
 
 def neutral_share(spark: SparkSession, root: str) -> DataFrame:
     w = Workload(spark, root)
-    return summary.neutral_share(w.request_ranking, w.requests)
+    return summary.neutral_share(w.request_scores, w.requests)
 
 
 def median_article(spark: SparkSession, root: str) -> DataFrame:
@@ -180,37 +180,37 @@ def median_article(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extreme_articles(spark: SparkSession, root: str) -> DataFrame:
-    ranking = Workload(spark, root).request_ranking
-    return summary.extremes(ranking, ["request_id"], ["page_id"]).select(
+    scores = Workload(spark, root).request_scores
+    return summary.extremes(scores, ["request_id"], ["page_id"]).select(
         "request_id", "side", "position", "page_id", "sentiment")
 
 
 def strength_ranking(spark: SparkSession, root: str) -> DataFrame:
-    ranking = Workload(spark, root).request_ranking
-    return summary.strength_ranking(ranking, rank_unbounded).select(
+    scores = Workload(spark, root).request_scores
+    return summary.strength_ranking(scores, rank_unbounded).select(
         "request_id", "rank", "page_id", "sentiment", "strength")
 
 
 def score_histogram(spark: SparkSession, root: str) -> DataFrame:
-    return summary.histogram(Workload(spark, root).request_ranking)
+    return summary.histogram(Workload(spark, root).request_scores)
 
 
 def request_summary(spark: SparkSession, root: str) -> DataFrame:
     w = Workload(spark, root)
-    return summary.request_summary(w.request_ranking, w.requests)
+    return summary.request_summary(w.request_scores, w.requests)
 
 
 def approx_sentiment_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return summary.approx_quantiles(Workload(spark, root).request_ranking)
+    return summary.approx_quantiles(Workload(spark, root).request_scores)
 
 
 def term_contributions(spark: SparkSession, root: str) -> DataFrame:
     """Per request, the 20 lexicon terms with the largest total valence."""
     w = Workload(spark, root)
-    ranking = w.request_ranking.select("request_id", "page_id")
-    texts = w.articles.join(ranking.select("page_id").distinct(), "page_id", "left_semi")
+    scores = w.request_scores.select("request_id", "page_id")
+    texts = w.articles.join(scores.select("page_id").distinct(), "page_id", "left_semi")
     per_page = term_counts(texts.select("page_id", "text"), ["page_id"], "text", w.lexicon)
-    per_request = (ranking.join(per_page, "page_id")
+    per_request = (scores.join(per_page, "page_id")
                    .groupBy("request_id", "term")
                    .agg(F.sum("occurrences").alias("occurrences"), F.first("valence").alias("_val")))
     per_request = per_request.withColumn(

@@ -74,11 +74,16 @@ class Workload:
         texts = self.articles.join(pages, "page_id", "left_semi")
         return score_lexicon(texts, ["page_id"], "text", self.lexicon)
 
+    @cached_property
+    def request_scores(self) -> DataFrame:
+        """Per request, its articles with their scores, in no order: all that summaries need."""
+        return (self.selected.select("request_id", "page_id", "title", "url")
+                .join(self.selected_scores, "page_id")
+                .select("request_id", "page_id", "title", "url", "sentiment"))
+
     @cached_property
     def request_ranking(self) -> DataFrame:
         """Per request, its articles ranked by signed score (nulls last, then page id)."""
-        rows = (self.selected.select("request_id", "page_id", "title", "url")
-                .join(self.selected_scores, "page_id"))
-        ranked = rank_unbounded(rows, ["request_id"],
+        ranked = rank_unbounded(self.request_scores, ["request_id"],
                                 [F.col("sentiment").desc_nulls_last(), F.col("page_id").asc()])
         return ranked.select("request_id", "rank", "page_id", "title", "url", "sentiment")
