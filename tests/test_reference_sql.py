@@ -9,7 +9,7 @@ import pytest
 from tonerank.plans import batch, io_jobs, model_jobs, reference_sql, stream_jobs
 
 TABLES = ("wiki_pages", "category_links", "category_tree", "search_requests", "article_lines",
-          "score_lines", "labeled_posts", "lexicon_terms", "eval_articles", "edit_templates")
+          "score_lines", "labeled_posts", "lexicon_terms", "eval_articles", "edit_templates", "search_hits")
 
 CASES = {
     "to_articles": (batch.to_articles, reference_sql.TO_ARTICLES_SQL),
@@ -32,7 +32,7 @@ CASES = {
     "score_histogram": (batch.score_histogram, reference_sql.SCORE_HISTOGRAM_SQL),
     "request_summary": (batch.request_summary, reference_sql.REQUEST_SUMMARY_SQL),
     "read_scores": (io_jobs.read_scores, reference_sql.READ_SCORES_SQL),
-    "observe_score_files": (io_jobs.observe_score_files, reference_sql.OBSERVE_SCORE_FILES_SQL),
+    "observe_score_files": (stream_jobs.observe_score_files, reference_sql.OBSERVE_SCORE_FILES_SQL),
     "write_scores": (io_jobs.write_scores, reference_sql.WRITE_SCORES_SQL),
     "stream_articles": (stream_jobs.stream_articles, reference_sql.STREAM_ARTICLES_SQL),
     "stream_scores": (stream_jobs.stream_scores, reference_sql.STREAM_SCORES_SQL),
@@ -54,6 +54,14 @@ CASES = {
     "write_article_batches": (io_jobs.write_article_batches, reference_sql.WRITE_ARTICLE_BATCHES_SQL),
     "fetch_request_articles": (io_jobs.fetch_request_articles, reference_sql.FETCH_REQUEST_ARTICLES_SQL),
     "add_edited_copies": (model_jobs.add_edited_copies, reference_sql.ADD_EDITED_COPIES_SQL),
+    "build_search_index": (batch.build_search_index, reference_sql.BUILD_SEARCH_INDEX_SQL),
+    "relevance_search": (batch.relevance_search, reference_sql.RELEVANCE_SEARCH_SQL),
+    "edit_sentiment_changes": (batch.edit_sentiment_changes, reference_sql.EDIT_SENTIMENT_CHANGES_SQL),
+    "ranking_changes": (batch.ranking_changes, reference_sql.RANKING_CHANGES_SQL),
+    "subject_adjusted_ranking": (batch.subject_adjusted_ranking, reference_sql.SUBJECT_ADJUSTED_RANKING_SQL),
+    "live_request_ranking": (stream_jobs.live_request_ranking, reference_sql.LIVE_REQUEST_RANKING_SQL),
+    "reconcile_scores": (io_jobs.reconcile_scores, reference_sql.RECONCILE_SCORES_SQL),
+    "lexicon_candidates": (model_jobs.lexicon_candidates, reference_sql.LEXICON_CANDIDATES_SQL),
     "roc_auc": (model_jobs.roc_auc, reference_sql.ROC_AUC_SQL),
     "score_corpus": (batch.score_corpus, reference_sql.SCORE_CORPUS_SQL),
     "split_sentences": (model_jobs.split_sentences, reference_sql.SPLIT_SENTENCES_SQL),

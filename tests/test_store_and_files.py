@@ -20,13 +20,13 @@ def test_store_reuse_and_replace(spark, tmp_dir):
     results = spark.createDataFrame([(1, 1, 100), (2, 1, 200), (3, 1, 300), (4, 1, 400)],
                                     "request_id long, rank long, page_id long")
     store.write(store.writers(first), results)
-    got = {(r["request"], r["writer_id"], r["page_id"]) for r in store.read().collect()}
+    got = {(r["request"], r["writer_id"], r["page_id"]) for r in store.read("request_id long, rank long, page_id long").collect()}
     assert got == {("a/..", 1, 100), ("", 3, 300), ("b", 4, 400)}
     # A second run: 'a/..' is kept (no force), 'b' is replaced by an empty result.
     second = reqs(spark, [(5, "a/..", False, 5), (6, "b", True, 6)])
     empty = spark.createDataFrame([(5, 1, 500)], "request_id long, rank long, page_id long")
     store.write(store.writers(second), empty)
-    got = {(r["request"], r["writer_id"], r["page_id"]) for r in store.read().collect()}
+    got = {(r["request"], r["writer_id"], r["page_id"]) for r in store.read("request_id long, rank long, page_id long").collect()}
     assert got == {("a/..", 1, 100), ("", 3, 300)}
 
 

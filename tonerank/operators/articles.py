@@ -80,6 +80,13 @@ def to_articles(wiki_pages: DataFrame) -> DataFrame:
         "page_id", "rev_id", "title", "url", "text", "fetched_at")
 
 
+def revisions(wiki_pages: DataFrame) -> DataFrame:
+    """Each stored revision once: ``page_id, rev_id, title, text`` of its latest fetch."""
+    order = F.struct("fetched_at", "title", "wikitext")
+    rows = wiki_pages.groupBy("page_id", "rev_id").agg(F.max(order).alias("_r"))
+    return with_clean_text(rows.select("page_id", "rev_id", "_r.title", "_r.wikitext"), "wikitext", "text").drop("wikitext")
+
+
 def clean_pages(wiki_pages: DataFrame) -> DataFrame:
     """Every revision row with its markup cleaned (repeats kept)."""
     return with_clean_text(wiki_pages.select("page_id", "rev_id", "wikitext"), "wikitext", "text").drop("wikitext")

@@ -77,13 +77,17 @@ def _shift(arr: str, k: int) -> Column:
 
 
 def token_rows(df: DataFrame, key_cols: Sequence[str], text_col: str,
-               lexicon: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+               lexicon: DataFrame, carry: Sequence[str] = (), both: bool = False) -> DataFrame:
     """One row per lexicon hit plus one sentinel row (``pos = -1``) per document.
 
     Hit rows hold ``pos`` (0-based token position), ``tok``, ``term``,
     ``valence`` and the contribution ``v`` after all rules. Sentinel rows hold
     the document's ``carry`` columns in ``_attrs``. Every row holds the key
     columns and the per-document values ``_excl`` and ``_null``.
+
+    With ``both``, a token that equals one term by its key and another by its
+    lower-cased form has a row for each: the second one's ``behind`` names the
+    first, without which it would count.
     """
     key_cols = list(key_cols)
     text = F.col(text_col)
@@ -126,7 +130,14 @@ def token_rows(df: DataFrame, key_cols: Sequence[str], text_col: str,
     by_lower = lex.select(F.col("term").alias("_lt"), F.col("valence").alias("_lv"))
     joined = (rows
               .join(by_key, F.col("key") == F.col("_kt"), "left")
-              .join(by_lower, (F.col("_kt").isNull()) & (F.lower(F.col("tok")) == F.col("_lt")), "left"))
+              .join(by_lower, (F.lit(both) | F.col("_kt").isNull()) & (F.lower(F.col("tok")) == F.col("_lt")), "left"))
+    if both:
+        hit = F.struct(F.coalesce("_kt", "_lt").alias("term"), F.coalesce("_kv", "_lv").alias("valence"),
+                       F.lit(None).cast("string").alias("behind"))
+        second = F.struct(F.col("_lt").alias("term"), F.col("_lv").alias("valence"), F.col("_kt").alias("behind"))
+        hits = F.when(F.col("_kt") != F.col("_lt"), F.array(hit, second)).otherwise(F.array(hit))
+        found = joined.select(*rows.columns, F.explode(hits).alias("_hit")).select(*rows.columns, "_hit.*")
+        return _with_contribution(found.filter(F.col("term").isNotNull() | (F.col("pos") == -1)))
     rows = (joined
             .select(*[c for c in rows.columns],
                     F.coalesce("_kt", "_lt").alias("term"), F.coalesce("_kv", "_lv").alias("valence"))

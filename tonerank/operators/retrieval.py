@@ -42,18 +42,37 @@ def request_limits(requests: DataFrame) -> int | None:
     return int(row["m"] or 0)
 
 
+def search_index(articles: DataFrame) -> DataFrame:
+    """``term, page_id, hits``: how often each article's text holds each of its words."""
+    tokens = articles.select("page_id", F.explode(words(F.col("text"))).alias("term"))
+    return tokens.groupBy("term", "page_id").agg(F.count(F.lit(1)).alias("hits"))
+
+
+def write_search_index(index: DataFrame, path: str) -> None:
+    """Write the index sorted by term, so that a lookup reads only the files that may hold its words.
+
+    A very common word spans as many files as it needs.
+    """
+    index.repartitionByRange("term", "page_id").sortWithinPartitions("term", "page_id").write.parquet(path)
+
+
 def search_matches(requests: DataFrame, articles: DataFrame) -> DataFrame:
     """``(request_id, max_pages, page_id, hits)`` for every matching article."""
+    tokens = articles.select("page_id", F.explode(words(F.col("text"))).alias("term"), F.lit(1).alias("hits"))
+    return index_matches(requests, tokens)
+
+
+def index_matches(requests: DataFrame, index: DataFrame) -> DataFrame:
+    """``search_matches`` from the ``term, page_id, hits`` of an index, without any text."""
     req = (requests.filter(~F.col("is_category"))
            .select("request_id", "max_pages",
                    F.array_distinct(words(F.col("request"))).alias("_w")))
     req = req.select("request_id", "max_pages", F.size("_w").alias("_nw"),
-                     F.explode("_w").alias("word"))
-    tokens = articles.select("page_id", F.explode(words(F.col("text"))).alias("word"))
-    hits = tokens.join(req, "word")
-    agg = hits.groupBy("request_id", "page_id").agg(
-        F.count(F.lit(1)).alias("hits"),
-        F.size(F.collect_set("word")).alias("_matched"),
+                     F.explode("_w").alias("term"))
+    found = index.join(req, "term")
+    agg = found.groupBy("request_id", "page_id").agg(
+        F.sum("hits").alias("hits"),
+        F.size(F.collect_set("term")).alias("_matched"),
         F.first("_nw").alias("_nw"),
         F.first("max_pages").alias("max_pages"))
     return agg.filter(F.col("_matched") == F.col("_nw")).select(
@@ -66,8 +85,11 @@ def search_articles(requests: DataFrame, articles: DataFrame,
 
     ``heads`` (page id, title, url without text) defaults to ``articles``.
     """
-    heads = heads if heads is not None else articles
-    matches = search_matches(requests, articles)
+    return ranked_matches(requests, search_matches(requests, articles), heads if heads is not None else articles)
+
+
+def ranked_matches(requests: DataFrame, matches: DataFrame, heads: DataFrame) -> DataFrame:
+    """Matches of keyword requests ranked, cut at each request's limit, with title and url."""
     ranked = rank_within(matches, ["request_id"],
                          [F.col("hits").desc(), F.col("page_id").asc()],
                          limit_col="max_pages",
@@ -76,6 +98,24 @@ def search_articles(requests: DataFrame, articles: DataFrame,
             .select("request_id", "rank", "page_id", "title", "url", "hits"))
 
 
+def relevance_search(requests: DataFrame, hits: DataFrame, heads: DataFrame) -> DataFrame:
+    """Keyword mode in the order of a search service's stored replies.
+
+    ``hits`` holds ``request, page_id, relevance, received_at``; of repeated
+    replies the last received counts, then the higher relevance. A request's
+    articles are ranked by relevance (null last), then page id, and cut at its
+    limit. Pages that are no articles are left out before the cut.
+    """
+    newest = hits.groupBy("request", "page_id").agg(
+        F.max(F.struct("received_at", "relevance")).alias("_h")).select("request", "page_id", "_h.relevance")
+    searches = requests.filter(~F.col("is_category"))
+    found = (searches.select("request_id", "request", "max_pages").join(newest, "request")
+             .join(heads.select("page_id", "title", "url"), "page_id"))
+    ranked = rank_within(found, ["request_id"], [F.col("relevance").desc_nulls_last(), F.col("page_id").asc()],
+                         limit_col="max_pages", max_limit=request_limits(searches))
+    return ranked.select("request_id", "rank", "page_id", "title", "url", "relevance")
+
+
 def category_edges(category_tree: DataFrame) -> DataFrame:
     """Distinct normalised ``(parent, child)`` edges."""
     return (category_tree

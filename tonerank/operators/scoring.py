@@ -66,6 +66,46 @@ def model_scorer(model: PipelineModel) -> Callable[[DataFrame], DataFrame]:
     return run
 
 
+def sentence_mean_scorer(scorer: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame], DataFrame]:
+    """A scorer giving the mean of ``scorer`` over each text's sentences, null without any.
+
+    The first sentence of a row carries the row's columns through the
+    grouping, so that no join back is needed and repeated rows stay apart.
+    """
+    def run(df: DataFrame) -> DataFrame:
+        rows = df.select(F.monotonically_increasing_id().alias("_row"), F.struct(*df.columns).alias("_all"))
+        rows = rows.select("*", F.posexplode_outer(sentences(F.col("_all.text"))).alias("_i", "_sentence"))
+        rows = rows.select("_row", F.when(F.coalesce("_i", F.lit(0)) == 0, F.col("_all")).alias("_all"),
+                           F.col("_sentence").alias("text"))
+        means = scorer(rows).groupBy("_row").agg(F.first("_all", ignorenulls=True).alias("_all"),
+                                                 F.avg("sentiment").alias("sentiment"))
+        return means.select("_all.*", "sentiment")
+    return run
+
+
+def custom_scorer(fn: Callable[[str], float]) -> Callable[[DataFrame], DataFrame]:
+    def run(df: DataFrame) -> DataFrame:
+        return score_custom(df, fn)
+    return run
+
+
+def named_scorer(method: str, lexicon: DataFrame | None = None,
+                 model: PipelineModel | None = None) -> Callable[[DataFrame], DataFrame]:
+    """The scorer named 'vader' (lexicon), 'lr' (model) or 'lr-advanced' (its mean over sentences).
+
+    An unknown name, or a scorer without what it needs, is an error.
+    """
+    if method not in METHODS:
+        raise ValueError(f"unknown scoring method {method!r}; expected one of {METHODS}")
+    if method == "vader":
+        if lexicon is None:
+            raise ValueError("the 'vader' method needs a lexicon")
+        return lexicon_scorer(lexicon)
+    if model is None:
+        raise ValueError(f"the {method!r} method needs a trained model")
+    return model_scorer(model) if method == "lr" else sentence_mean_scorer(model_scorer(model))
+
+
 def score_custom(df: DataFrame, fn: Callable[[str], float], text_col: str = "text",
                  out: str = "sentiment") -> DataFrame:
     """Apply a user function from text to number, Arrow-batched; null text gives null.
@@ -89,18 +129,5 @@ def score_articles(articles: DataFrame, method: str, lexicon: DataFrame | None =
     'lr-advanced' the model's mean over sentences. A missing model or an
     unknown name is an error.
     """
-    if method not in METHODS:
-        raise ValueError(f"unknown scoring method {method!r}; expected one of {METHODS}")
-    base = articles.select("page_id", "title", "url", "text")
-    if method == "vader":
-        if lexicon is None:
-            raise ValueError("the 'vader' method needs a lexicon")
-        scored = lex.score_lexicon(base, ["page_id"], "text", lexicon, carry=("title", "url"))
-    else:
-        if model is None:
-            raise ValueError(f"the {method!r} method needs a trained model")
-        if method == "lr":
-            scored = training.score_model(model, base).drop("text")
-        else:
-            scored = score_by_sentence(base, ["page_id"], model_scorer(model)).drop("text")
+    scored = named_scorer(method, lexicon, model)(articles.select("page_id", "title", "url", "text"))
     return scored.select(F.lit(method).alias("method"), "page_id", "title", "url", "sentiment")

@@ -19,15 +19,20 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF, SQLTransformer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tonerank.functions.text import token_key, ws_tokens
+from tonerank.sources.folders import committed
+
 NUM_FEATURES = 1 << 16
 MIN_DOC_FREQ = 5
 MAX_ITER = 100
 TOLERANCE = 1e-6
 VALIDATION_SHARE = 0.21
 SPLIT_SEED = 42
+# Folder that names the complete versions of a saved model.
+VERSIONS = "versions"
 # Raw targets and what they mean after recoding.
 RECODE = {0: -1, 2: 0, 4: 1}
 
@@ -83,6 +88,30 @@ def labelled_split(posts: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
                        split_side(F.col("post_id"), seed).alias("split"))
 
 
+def labelled(rows: DataFrame) -> DataFrame:
+    """``text, label`` of rows of the two trained classes, by raw target."""
+    rows = rows.filter(F.col("target").isin(0, 4) & F.col("text").isNotNull())
+    return rows.select("text", F.when(F.col("target") == 4, 1.0).otherwise(0.0).alias("label"))
+
+
+def lexicon_candidates(posts: DataFrame, lexicon_terms: DataFrame, min_posts: int = 5) -> DataFrame:
+    """Words outside the lexicon with the positive and negative posts that hold them.
+
+    ``weight`` is the logarithm of the word's share of positive posts over its
+    share of negative ones, each count raised by one.
+    """
+    rows = posts.filter(F.col("target").isin(0, 4) & F.col("text").isNotNull()).select(
+        (F.col("target") == 4).alias("_up"), "text")
+    totals = rows.agg(F.count(F.when(F.col("_up"), 1)).alias("up"), F.count(F.when(~F.col("_up"), 1)).alias("down")).first()
+    found = rows.select("_up", F.explode(F.array_distinct(F.transform(ws_tokens(F.col("text")), token_key))).alias("word"))
+    counts = found.filter(F.col("word") != "").groupBy("word").agg(
+        F.count(F.when(F.col("_up"), 1)).alias("positive"), F.count(F.when(~F.col("_up"), 1)).alias("negative"))
+    counts = counts.filter(F.col("positive") + F.col("negative") >= min_posts)
+    new = counts.join(lexicon_terms.select(F.col("term").alias("word")), "word", "left_anti")
+    return new.withColumn("weight", F.log(((F.col("positive") + 1) / F.lit(totals["up"] + 1))
+                                          / ((F.col("negative") + 1) / F.lit(totals["down"] + 1))))
+
+
 def tokenizer() -> SQLTransformer:
     return SQLTransformer(statement=TOKENIZE_SQL)
 
@@ -97,10 +126,8 @@ def hashing_tf() -> HashingTF:
 
 def sparse_entries(vector_col: str, index: str, value: str) -> list:
     """Columns to explode a sparse ML vector into (index, value) rows, JVM-side."""
-    parsed = F.from_json(F.to_json(F.struct(F.col(vector_col).alias("v"))),
-                         "v struct<indices: array<int>, values: array<double>>")
-    return [F.explode(F.arrays_zip(parsed["v"]["indices"].alias(index),
-                                   parsed["v"]["values"].alias(value))).alias("_e")]
+    v = F.unwrap_udt(F.col(vector_col))
+    return [F.explode(F.arrays_zip(v["indices"].alias(index), v["values"].alias(value))).alias("_e")]
 
 
 def classifier() -> LogisticRegression:
@@ -122,14 +149,29 @@ def fit(train: DataFrame) -> PipelineModel:
 
 
 def save_model(model: PipelineModel, folder: str) -> str:
-    """Save ``model`` as a new version under ``folder`` and return its path.
+    """Save ``model`` as the current version under ``folder`` and return its path.
 
-    Versions are never overwritten: an older model stays loadable, and the
-    newest version (largest name) is the current one.
+    A version is named current once it is complete. Versions are never
+    overwritten, so that a job which loads the older one is not disturbed.
     """
-    path = f"{folder.rstrip('/')}/model-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    model.write().save(path)
-    return path
+    folder, version = folder.rstrip("/"), f"model-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    model.write().save(f"{folder}/{version}")
+    row = SparkSession.active().createDataFrame([(version,)], "version string")
+    row.coalesce(1).write.mode("append").parquet(f"{folder}/{VERSIONS}")
+    return f"{folder}/{version}"
+
+
+def has_model(spark: SparkSession, folder: str) -> bool:
+    return committed(spark, f"{folder.rstrip('/')}/{VERSIONS}")
+
+
+def load_model(spark: SparkSession, folder: str) -> PipelineModel:
+    """The current model saved under ``folder``; an error if there is none."""
+    folder = folder.rstrip("/")
+    if not has_model(spark, folder):
+        raise FileNotFoundError(f"no saved model in {folder}")
+    versions = spark.read.schema("version string").parquet(f"{folder}/{VERSIONS}")
+    return PipelineModel.load(f"{folder}/{versions.agg(F.max('version')).first()[0]}")
 
 
 def positive_probability(model: PipelineModel, df: DataFrame, out: str = "probability") -> DataFrame:

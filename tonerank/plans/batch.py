@@ -7,21 +7,28 @@ a lazy DataFrame; nothing is collected. Jobs compose the operators of
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonerank.functions.text import words
 from tonerank.operators import retrieval, summary
-from tonerank.operators.articles import clean_pages
-from tonerank.operators.lexicon import hit_summary, term_counts
+from tonerank.operators.articles import clean_pages, revisions
+from tonerank.operators.lexicon import hit_summary, score_lexicon as lexicon_scores, term_counts
 from tonerank.operators.ranking import median_rows, rank_bounded, rank_unbounded
 from tonerank.operators.corpus import PageTable, ScoredCorpus
-from tonerank.plans.context import Workload
-from tonerank.session import scratch_dir
+from tonerank.operators.subject import adjusted_scores
+from tonerank.plans.context import Workload, rank_by_score
+from tonerank.session import materialize, scratch_dir
+from tonerank.sources.store import RequestStore
 
 # Share of all tokens above which a word is reported as frequent: midway
 # between the must-report (0.002) and must-not-report (0.001) levels.
 FREQUENT_SHARE = 0.0015
+RANKING = "request_id long, rank long, page_id long, title string, url string, sentiment double"
+# Pages fetched from here on count as new in ranking_changes.
+CUTOFF = datetime(2026, 3, 17, tzinfo=timezone.utc)
 
 
 def to_articles(spark: SparkSession, root: str) -> DataFrame:
@@ -126,6 +133,25 @@ def search_articles(spark: SparkSession, root: str) -> DataFrame:
     return retrieval.search_articles(w.requests, w.articles, w.heads)
 
 
+def build_search_index(spark: SparkSession, root: str, index_dir: str | None = None) -> DataFrame:
+    """A stored index of every word of every article, which ``search_with_index`` answers requests from."""
+    path = index_dir or f"{scratch_dir(spark, 'index')}/terms"
+    retrieval.write_search_index(retrieval.search_index(Workload(spark, root).articles), path)
+    return spark.read.parquet(path)
+
+
+def search_with_index(spark: SparkSession, root: str, index_dir: str) -> DataFrame:
+    """``search_articles`` from a stored index, without reading the articles' texts."""
+    w = Workload(spark, root)
+    return retrieval.ranked_matches(w.requests, retrieval.index_matches(w.requests, spark.read.parquet(index_dir)), w.heads)
+
+
+def relevance_search(spark: SparkSession, root: str) -> DataFrame:
+    """Keyword requests answered in the order of the search service's stored replies."""
+    w = Workload(spark, root)
+    return retrieval.relevance_search(w.requests, w.t.search_hits, w.heads)
+
+
 def category_articles(spark: SparkSession, root: str) -> DataFrame:
     """Category requests: members of the category or a descendant, by page id."""
     w = Workload(spark, root)
@@ -153,9 +179,73 @@ def request_overlap(spark: SparkSession, root: str) -> DataFrame:
     return summary.set_overlap(Workload(spark, root).selected)
 
 
-def rank_request_batch(spark: SparkSession, root: str) -> DataFrame:
-    """Every request's articles, cleaned and lexicon-scored, ranked by signed score."""
-    return Workload(spark, root).request_ranking
+def _store_rankings(w: Workload, store: RequestStore) -> DataFrame:
+    """Rank the requests that write to ``store``, keep the others' stored rankings, and return all of them.
+
+    Requests of the same text may differ in settings, so each is stored under
+    its own id and text.
+    """
+    own = w.requests.withColumn("request", F.concat_ws(" ", "request_id", "request"))
+    writers = materialize(store.writers(own))
+    ranked = Workload(w.spark, w.root, w.fetched_before, w.requests.join(writers, "request_id", "left_semi"))
+    store.write(writers, ranked.request_ranking)
+    return store.read(RANKING).join(own.select("request_id"), "request_id", "left_semi").select(
+        "request_id", "rank", "page_id", "title", "url", "sentiment")
+
+
+def rank_request_batch(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
+    """Every request's articles, cleaned and lexicon-scored, ranked by signed score.
+
+    The ranking is written as a table partitioned by request. One that
+    ``store_dir`` holds already is kept, unless its request forces a rewrite.
+    """
+    return _store_rankings(Workload(spark, root), RequestStore(spark, store_dir or scratch_dir(spark, "rankings")))
+
+
+def ranking_changes(spark: SparkSession, root: str, cutoff: datetime = CUTOFF,
+                    store_dir: str | None = None) -> DataFrame:
+    """What pages fetched from ``cutoff`` on change in each request's stored ranking."""
+    store = RequestStore(spark, store_dir or scratch_dir(spark, "rankings"))
+    every = Workload(spark, root).requests.withColumn("force_rewrite", F.lit(True))
+    # Both are written tables: the first stays readable after the second replaced it.
+    old = materialize(_store_rankings(Workload(spark, root, cutoff, every), store))
+    new = _store_rankings(Workload(spark, root, None, every), store)
+    sides = [df.select("request_id", "page_id", F.struct("title", "rank", "sentiment").alias(name))
+             for name, df in (("old", old), ("new", new))]
+    change = (F.when(F.col("old").isNull(), "entered").when(F.col("new").isNull(), "left")
+              .when(~F.col("old.sentiment").eqNullSafe(F.col("new.sentiment")), "rescored")
+              .when(F.col("old.rank") != F.col("new.rank"), "moved").otherwise("same"))
+    return sides[0].join(sides[1], ["request_id", "page_id"], "full").select(
+        "request_id", "page_id", F.when(F.col("new").isNull(), F.col("old.title")).otherwise(F.col("new.title")).alias("title"),
+        F.col("old.rank").alias("old_rank"), F.col("new.rank").alias("new_rank"),
+        F.col("old.sentiment").alias("old_sentiment"), F.col("new.sentiment").alias("new_sentiment"),
+        change.alias("change"))
+
+
+def subject_adjusted_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Each request's articles ranked by a score that leaves out the words of the request's own subject."""
+    w = Workload(spark, root)
+    scores = adjusted_scores(w.selected, w.articles, w.lexicon)
+    rows = w.selected.select("request_id", "page_id", "title").join(scores, ["request_id", "page_id"])
+    return rank_by_score(rows)
+
+
+def edit_sentiment_changes(spark: SparkSession, root: str) -> DataFrame:
+    """How each edit changed its article's score, to find edits that made a neutral article biased."""
+    w = Workload(spark, root)
+    texts = revisions(w.pages.join(w.heads.select("page_id"), "page_id", "left_semi"))
+    scores = lexicon_scores(texts, ["page_id", "rev_id"], "text", w.lexicon, carry=("title",))
+    # Numbered rather than windowed, so that a page of very many revisions spreads over tasks.
+    rows = materialize(rank_unbounded(scores, ["page_id"], [F.col("rev_id").asc()]))
+    before = rows.select("page_id", (F.col("rank") + 1).alias("rank"), F.col("rev_id").alias("previous_rev_id"),
+                         F.col("sentiment").alias("before"))
+    b, a = F.col("before"), F.col("sentiment")
+    return rows.join(before, ["page_id", "rank"]).select(
+        "page_id", "rev_id", "previous_rev_id", "title", "before", a.alias("after"),
+        (F.round(a - b, 4) + F.lit(0.0)).alias("change"),
+        ((F.abs(b) < summary.NEUTRAL_THRESHOLD) & (F.abs(a) >= summary.NEUTRAL_THRESHOLD)
+         & a.isNotNull() & b.isNotNull()).alias("_lost")).withColumn(
+        "lost_neutrality", F.when(F.col("before").isNotNull() & F.col("after").isNotNull(), F.col("_lost"))).drop("_lost")
 
 
 def mean_sentiment(spark: SparkSession, root: str) -> DataFrame:

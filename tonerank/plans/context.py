@@ -8,6 +8,7 @@ of them shares one logical plan, and Spark can reuse exchanges between them.
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,31 +23,37 @@ from tonerank.sources.tables import Tables
 
 
 class Workload:
-    """Derived frames of the sentiment workload stored under ``root``."""
+    """Derived frames of the sentiment workload stored under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``fetched_before`` leaves out page revisions fetched from that time on;
+    ``requests`` stands in for the stored search requests.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, fetched_before: datetime | None = None,
+                 requests: DataFrame | None = None):
         self.spark = spark
         self.root = root
         self.t = Tables(spark, root)
+        self.requests = self.t.search_requests if requests is None else requests
+        self.fetched_before = fetched_before
+        self.pages = self.t.wiki_pages
+        if fetched_before is not None:
+            self.pages = self.pages.filter(F.col("fetched_at") < F.lit(fetched_before))
 
     @cached_property
     def articles(self) -> DataFrame:
         """Cleaned articles, as a plan: each step reads only the columns and rows it needs."""
-        return to_articles(self.t.wiki_pages)
+        return to_articles(self.pages)
 
     @cached_property
     def heads(self) -> DataFrame:
         """``page_id, rev_id, title, url, fetched_at`` of every article (no text)."""
-        return article_heads(self.t.wiki_pages)
+        return article_heads(self.pages)
 
     @cached_property
     def lexicon(self) -> DataFrame:
         return one_word_terms(self.t.lexicon_terms)
 
-    @cached_property
-    def requests(self) -> DataFrame:
-        return self.t.search_requests
-
     @cached_property
     def article_scores(self) -> DataFrame:
         """``(page_id, title, url, sentiment)`` for every article."""
@@ -84,6 +91,10 @@ class Workload:
     @cached_property
     def request_ranking(self) -> DataFrame:
         """Per request, its articles ranked by signed score (nulls last, then page id)."""
-        ranked = rank_unbounded(self.request_scores, ["request_id"],
-                                [F.col("sentiment").desc_nulls_last(), F.col("page_id").asc()])
-        return ranked.select("request_id", "rank", "page_id", "title", "url", "sentiment")
+        return rank_by_score(self.request_scores)
+
+
+def rank_by_score(rows: DataFrame) -> DataFrame:
+    """Each request's rows ranked by signed score, nulls last, then page id."""
+    ranked = rank_unbounded(rows, ["request_id"], [F.col("sentiment").desc_nulls_last(), F.col("page_id").asc()])
+    return ranked.select("request_id", "rank", *[c for c in rows.columns if c != "request_id"])

@@ -6,19 +6,17 @@ without one, it writes into a new folder under the session's checkpoint root.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonerank.operators.lexicon import score_rows
-from tonerank.operators.ranking import rank_unbounded
-from tonerank.operators.summary import round3
 from tonerank.plans.context import Workload
-from tonerank.session import scratch_dir
+from tonerank.session import materialize, scratch_dir
 from tonerank.sources import files, landing
 from tonerank.sources.store import RequestStore, request_key
 
+REQUEST_FOLDERS = ("request_key", "request_id", "file_name")
+
 
 def read_articles(spark: SparkSession, root: str) -> DataFrame:
     """Landed article lines parsed into title, url and text (valid lines only)."""
@@ -69,20 +67,17 @@ def read_scores(spark: SparkSession, root: str) -> DataFrame:
     return landing.parse_score_lines(Workload(spark, root).t.score_lines)
 
 
-def observe_score_files(spark: SparkSession, root: str) -> DataFrame:
-    """Per request: all scored rows ranked by score, with the request's mean."""
-    rows = landing.parse_score_lines(Workload(spark, root).t.score_lines)
-    return rank_observed(rows)
-
-
-def rank_observed(rows: DataFrame) -> DataFrame:
-    """Rank score rows per request (nulls last; ties by url, title, path) with means."""
-    means = rows.groupBy("request").agg(round3(F.avg("sentiment")).alias("mean_sentiment"))
-    ranked = rank_unbounded(rows, ["request"],
-                            [F.col("sentiment").desc_nulls_last(), F.col("url").asc_nulls_first(),
-                             F.col("title").asc_nulls_first(), F.col("path").asc_nulls_first()])
-    return (ranked.join(means, "request")
-            .select("request", "rank", "title", "url", "sentiment", "mean_sentiment"))
+def reconcile_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Landed articles and written scores counted per request and url, to find what got lost between them."""
+    t = Workload(spark, root).t
+    sides = [landing.parse_article_lines(t.article_lines).select("request", "url", F.lit(1).alias("_a"), F.lit(0).alias("_s"),
+                                                                 F.lit(0).alias("_scored")),
+             landing.parse_score_lines(t.score_lines).select("request", "url", F.lit(0), F.lit(1),
+                                                             F.col("sentiment").isNotNull().cast("int"))]
+    counts = (sides[0].union(sides[1]).groupBy("request", F.coalesce("url", F.lit("")).alias("url"))
+              .agg(F.sum("_a").alias("landed"), F.sum("_s").alias("scored"), F.max("_scored").alias("_scored")))
+    status = F.when(F.col("landed") == 0, "orphan").when(F.col("_scored") == 0, "unscored").otherwise("scored")
+    return counts.select("request", "url", "landed", "scored", status.alias("status"))
 
 
 def write_scores(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -95,11 +90,6 @@ def write_scores(spark: SparkSession, root: str, out_dir: str | None = None) ->
     return files.read_scores_folder(spark, out_dir)
 
 
-def _selection_with_text(w: Workload) -> DataFrame:
-    sel = w.selection.select("request_id", "rank", "page_id")
-    return sel.join(w.articles.select("page_id", "title", "url", "text"), "page_id")
-
-
 def _with_batches(rows: DataFrame, requests: DataFrame) -> DataFrame:
     totals = rows.groupBy("request_id").agg(F.count(F.lit(1)).alias("_total"))
     rows = (rows.join(totals, "request_id")
@@ -109,47 +99,50 @@ def _with_batches(rows: DataFrame, requests: DataFrame) -> DataFrame:
 
 def write_article_batches(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Each request's articles as JSON Lines files of batch_size lines, N.json by running count."""
-    w = Workload(spark, root)
-    rows = _with_batches(_selection_with_text(w), w.requests)
-    rows = rows.withColumn("request_key", request_key(F.col("request")))
     out_dir = out_dir or scratch_dir(spark, "batches")
-    files.write_batches(rows, out_dir, ("request_key", "request_id", "file_name"))
-    back = files.read_batches(spark, out_dir, ("request_key", "request_id", "file_name"))
-    ranks = rows.select(F.col("request_id").cast("string").alias("request_id"), "file_name",
-                        "line_no", "rank")
+    ranks = land_requests(Workload(spark, root), out_dir)
+    back = files.read_batches(spark, out_dir, REQUEST_FOLDERS)
     return (back.join(ranks, ["request_id", "file_name", "line_no"])
             .groupBy(F.col("request_id").cast("long").alias("request_id"), "file_name")
             .agg(F.count(F.lit(1)).cast("int").alias("lines"),
                  F.min("rank").alias("first_rank"), F.max("rank").alias("last_rank")))
 
 
+def land_requests(w: Workload, out_dir: str) -> DataFrame:
+    """Write every request's articles as batch files; returns the place and rank of each line."""
+    ranks = _with_batches(w.selection.select("request_id", "rank", "page_id"), w.requests)
+    ranks = materialize(ranks.select(request_key(F.col("request")).alias("request_key"),
+                                     F.col("request_id").cast("string").alias("request_id"),
+                                     "file_name", "line_no", "rank", "page_id"))
+    texts = w.articles.select("page_id", "title", "url", "text")
+    files.write_batches(ranks.join(texts, "page_id"), out_dir, REQUEST_FOLDERS)
+    return ranks.select("request_id", "file_name", "line_no", "rank")
+
+
 def fetch_request_articles(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
     """Reader job: write each request's articles as batch files in a request store.
 
-    A request text already stored is reused unless its row forces a rewrite;
-    a rewrite replaces the stored files completely, even by nothing. Returns,
-    per request row, the stored articles of its request text as read back.
+    Request rows take their turns in order of submission. A request text
+    already stored is reused unless the row forces a rewrite; a rewrite
+    replaces its files completely, even by nothing. Returns, per request row,
+    the articles stored for its text right after its turn, as read back. The
+    files hold no page ids; a table beside them keeps the id of each line.
     """
     w = Workload(spark, root)
     store = RequestStore(spark, store_dir or scratch_dir(spark, "requests"))
-    writers = store.writers(w.requests).cache()
-    rows = _with_batches(_selection_with_text(w).join(writers.select("request_id"), "request_id"),
-                         w.requests)
-    write_id = uuid.uuid4().hex
-    rows = (rows.join(writers.select("request_id", "request_key"), "request_id")
-            .withColumn("write_id", F.lit(write_id)))
-    files.write_batches(rows, store.data_path, ("request_key", "write_id", "file_name"))
-    store.commit(writers, write_id)
-    writers.unpersist()
-    back = files.read_batches(spark, store.data_path, ("request_key", "write_id", "file_name"))
-    current = store.current().select("request_key", "write_id", "writer_id")
-    stored = back.join(current, ["request_key", "write_id"])
-    pages = rows.select(F.col("request_id").alias("writer_id"), "write_id", "file_name", "line_no", "page_id")
-    # A written file keeps no page id; it is recovered from the rows written
-    # in this run (earlier writes are read back without it).
-    stored = stored.join(pages, ["writer_id", "write_id", "file_name", "line_no"], "left")
-    reqs = w.requests.select("request_id", request_key(F.col("request")).alias("request_key"))
-    return (reqs.join(stored, "request_key")
+    turns = materialize(store.turns(w.requests))
+    folders = ["request_key", "write_id", "file_name"]
+    writing = turns.filter("writes").select("request_id", "request_key", "write_id")
+    rows = materialize(_with_batches(w.selection.select("request_id", "rank", "page_id")
+                                     .join(writing, "request_id"), w.requests)
+                       .select(*folders, "line_no", "page_id"))
+    files.write_batches(rows.join(w.articles.select("page_id", "title", "url", "text"), "page_id"),
+                        store.data_path, folders)
+    rows.write.mode("append").parquet(f"{store.path}/lines")
+    store.commit(turns.filter("last"))
+    lines = spark.read.schema(rows.schema).parquet(f"{store.path}/lines")
+    back = files.read_batches(spark, store.data_path, folders).join(lines, [*folders, "line_no"])
+    return (turns.select("request_id", "request_key", "write_id").join(back, ["request_key", "write_id"])
             .select("request_id", "file_name", "line_no", "page_id", "title", "url", "text"))
 
 
@@ -159,7 +152,7 @@ def materialize_request(spark: SparkSession, root: str, store_dir: str | None =
     store = RequestStore(spark, store_dir or scratch_dir(spark, "selections"))
     writers = store.writers(w.requests)
     store.write(writers, w.selection.select("request_id", "rank", "page_id"))
-    return store.read().select("request", "writer_id", "rank", "page_id")
+    return store.read("request_id long, rank long, page_id long").select("request", "writer_id", "rank", "page_id")
 
 
 def read_raw_labeled_csv(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+from functools import cached_property
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonerank.operators import evaluation, scoring, training
 from tonerank.operators.lexicon import score_rows
-from tonerank.plans.context import Workload
-from tonerank.session import materialize, scratch_dir
+from tonerank.plans.context import Workload, rank_by_score
+from tonerank.session import scratch_dir
 from tonerank.sources import files, landing
 
 EVAL_REQUEST = "Velmora"
@@ -18,8 +21,6 @@ EVAL_REQUEST = "Velmora"
 class ModelWorkload(Workload):
     """A workload with the split labelled posts and a model trained on them."""
 
-    _model: PipelineModel | None = None
-
     @property
     def split(self) -> DataFrame:
         return training.split_train_validation(self.t.labeled_posts)
@@ -28,12 +29,9 @@ class ModelWorkload(Workload):
     def labelled(self) -> DataFrame:
         return training.labelled_split(self.t.labeled_posts)
 
-    @property
+    @cached_property
     def model(self) -> PipelineModel:
-        if self._model is None:
-            train = self.labelled.filter(F.col("split") == "train")
-            self._model = training.fit(train)
-        return self._model
+        return training.fit(self.labelled.filter(F.col("split") == "train"))
 
 
 def drop_incomplete(spark: SparkSession, root: str) -> DataFrame:
@@ -58,6 +56,12 @@ def label_distribution(spark: SparkSession, root: str) -> DataFrame:
             .withColumn("share", F.col("rows") / F.lit(total)))
 
 
+def lexicon_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Words of labelled posts that the lexicon lacks, weighted by the side they signal."""
+    t = Workload(spark, root).t
+    return training.lexicon_candidates(t.labeled_posts, t.lexicon_terms)
+
+
 def tokenize(spark: SparkSession, root: str) -> DataFrame:
     posts = training.drop_incomplete(Workload(spark, root).t.labeled_posts)
     return training.tokenize(posts).select("post_id", "words")
@@ -81,13 +85,9 @@ def tf_idf(spark: SparkSession, root: str) -> DataFrame:
     out = idf.transform(feats)
     # IDF scales each stored entry of the sparse count vector, so both vectors
     # share their indices and explode together from the same row.
-    parsed = F.from_json(F.to_json(F.struct(F.col("tf").alias("a"), F.col("tfidf").alias("b"))),
-                         "a struct<indices: array<int>, values: array<double>>, "
-                         "b struct<indices: array<int>, values: array<double>>")
-    rows = out.select("post_id", parsed.alias("p")).select(
-        "post_id", F.explode(F.arrays_zip(F.col("p.a.indices").alias("bucket"),
-                                          F.col("p.a.values").alias("tf"),
-                                          F.col("p.b.values").alias("tfidf"))).alias("_e"))
+    tf, weighted = F.unwrap_udt("tf"), F.unwrap_udt("tfidf")
+    rows = out.select("post_id", F.explode(F.arrays_zip(
+        tf["indices"].alias("bucket"), tf["values"].alias("tf"), weighted["values"].alias("tfidf"))).alias("_e"))
     return rows.select("post_id", "_e.bucket", "_e.tf", F.coalesce("_e.tfidf", F.lit(0.0)).alias("tfidf"))
 
 
@@ -106,27 +106,53 @@ def train_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_sentiment_model(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Training job: raw CSV round trip, split, fit, saved and reloaded model, validation AUC."""
+    """Training job: posts through CSV, a saved and reloaded model, its validation AUC."""
     out_dir = out_dir or scratch_dir(spark, "training")
-    files.write_raw_labeled_csv(Workload(spark, root).t.labeled_posts, f"{out_dir}/raw")
-    raw = files.read_raw_labeled_csv(spark, f"{out_dir}/raw", ("post_id", "target", "text"))
-    split = training.labelled_split(raw.withColumn("post_id", F.col("post_id").cast("long")))
-    model = training.fit(split.filter(F.col("split") == "train"))
-    loaded = PipelineModel.load(training.save_model(model, out_dir))
-    valid = split.filter(F.col("split") == "validation").select("text", "label")
-    scored = training.positive_probability(loaded, valid)
-    auc = evaluation.roc_auc(spark, scored, "probability", "label").first()["auc"]
-    counts = split.agg(
-        F.count(F.when(F.col("split") == "train", 1)).alias("train_rows"),
-        F.count(F.when(F.col("split") == "validation", 1)).alias("validation_rows"))
-    return counts.select("train_rows", "validation_rows", F.lit(auc).cast("double").alias("auc"))
+    train, valid = _training_sides(spark, root, out_dir)
+    training.save_model(training.fit(train), out_dir)
+    scored = training.positive_probability(training.load_model(spark, out_dir), valid)
+    result = evaluation.roc_auc(spark, scored, "probability", "label")
+    return result.select(F.lit(train.count()).cast("long").alias("train_rows"),
+                         (F.col("positives") + F.col("negatives")).alias("validation_rows"), "auc")
+
+
+def _training_sides(spark: SparkSession, root: str, out_dir: str) -> list[DataFrame]:
+    """``text, label`` to train on and to validate with: raw CSV in, a CSV with header for each side, read back."""
+    folder = f"{out_dir}/posts-{uuid.uuid4().hex}"
+    files.write_raw_labeled_csv(Workload(spark, root).t.labeled_posts, f"{folder}/raw")
+    raw = files.read_raw_labeled_csv(spark, f"{folder}/raw", ("post_id", "target", "text"))
+    posts = raw.withColumn("side", training.split_side(F.col("post_id").cast("long"))).filter("text is not null")
+    sides = []
+    for side in ("train", "validation"):
+        files.write_labeled_csv(posts.filter(F.col("side") == side), f"{folder}/{side}")
+        sides.append(training.labelled(files.read_labeled_csv(spark, f"{folder}/{side}")))
+    return sides
+
+
+def saved_model(spark: SparkSession, root: str, folder: str) -> PipelineModel:
+    """The model saved in ``folder``; it is trained first only if there is none yet."""
+    if not training.has_model(spark, folder):
+        training.save_model(training.fit(_training_sides(spark, root, folder)[0]), folder)
+    return training.load_model(spark, folder)
+
+
+def rank_with_saved_model(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
+    """Every request's articles ranked by the saved model's mean over their sentences."""
+    w = Workload(spark, root)
+    model = saved_model(spark, root, model_dir or scratch_dir(spark, "model"))
+    texts = w.articles.join(w.selected.select("page_id").distinct(), "page_id", "left_semi")
+    scores = scoring.named_scorer("lr-advanced", model=model)(texts.select("page_id", "text"))
+    return rank_by_score(w.selected.select("request_id", "page_id", "title", "url")
+                         .join(scores.select("page_id", "sentiment"), "page_id")
+                         .select("request_id", "page_id", "title", "url", "sentiment"))
 
 
 def model_roundtrip(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Scores of the fitted model and of its saved-and-loaded copy, side by side."""
     w = ModelWorkload(spark, root)
-    path = training.save_model(w.model, out_dir or scratch_dir(spark, "model"))
-    loaded = PipelineModel.load(path)
+    out_dir = out_dir or scratch_dir(spark, "model")
+    training.save_model(w.model, out_dir)
+    loaded = training.load_model(spark, out_dir)
     arts = w.articles.filter(F.col("text").isNotNull()).select("page_id", "text")
     before = training.score_model(w.model, arts, "before").drop("text")
     after = training.score_model(loaded, arts, "after").select("page_id", "after")
@@ -175,17 +201,18 @@ def score_articles(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def compare_scorers(spark: SparkSession, root: str) -> DataFrame:
-    """Lexicon and model scores, whole text and sentence mean, per article."""
-    w = ModelWorkload(spark, root)
+def compare_scorers(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
+    """Lexicon and saved model scores, whole text and sentence mean, per article."""
+    w = Workload(spark, root)
+    saved = saved_model(spark, root, model_dir or scratch_dir(spark, "model"))
     arts = w.articles.select("page_id", "title", "text")
     lexicon = w.article_scores.select("page_id", F.col("sentiment").alias("lexicon"))
     lex_sent = scoring.mean_by_key(
         arts.select("page_id"), scoring.sentence_scores(arts, ["page_id"], w.lexicon), ["page_id"],
         "lexicon_sentences")
-    model = training.score_model(w.model, arts.select("page_id", "text"), "model").drop("text")
+    model = training.score_model(saved, arts.select("page_id", "text"), "model").drop("text")
     model_sent = scoring.score_by_sentence(arts.select("page_id", "text"), ["page_id"],
-                                           scoring.model_scorer(w.model), out="model_sentences").drop("text")
+                                           scoring.model_scorer(saved), out="model_sentences").drop("text")
     return (arts.select("page_id", "title")
             .join(lexicon, "page_id", "left").join(lex_sent, "page_id", "left")
             .join(model, "page_id", "left").join(model_sent, "page_id", "left"))
@@ -216,16 +243,11 @@ def perturbation_check(spark: SparkSession, root: str) -> DataFrame:
     """Per scorer: median, edited copies and whether the scores move as expected."""
     w = ModelWorkload(spark, root)
     arts = _eval_articles(spark, root).select("title", "url", "text")
-    scorers = {
-        "vader": scoring.lexicon_scorer(w.lexicon),
-        "lr": scoring.model_scorer(w.model),
-        "lr-advanced": lambda df: scoring.score_by_sentence(
-            materialize(df.withColumn("_row", F.monotonically_increasing_id())), ["_row"],
-            scoring.model_scorer(w.model)).drop("_row"),
-    }
     out = None
-    for name, scorer in scorers.items():
-        row = evaluation.perturbation_row(name, arts, w.t.edit_templates, EVAL_REQUEST, scorer)
+    for name in scoring.METHODS:
+        scorer = scoring.named_scorer(name, w.lexicon, w.model)
+        row = evaluation.perturbation_row(
+            name, evaluation.perturbation_ranking(arts, w.t.edit_templates, EVAL_REQUEST, scorer))
         out = row if out is None else out.unionByName(row)
     return out
 

@@ -73,6 +73,21 @@ def _m(code: str) -> str:
     return f"(CASE WHEN {code} = 3 THEN -0.74 ELSE 1.0 END)"
 
 
+def _rules(hits: str) -> str:
+    """The contribution ``v`` of each row of ``hits`` after all rules."""
+    return f"""
+  SELECT *,
+    valence + CASE WHEN upper(tok) = tok AND lower(tok) <> tok AND has_lower
+                   THEN 0.733 * sign(valence) ELSE 0.0 END AS v0,
+    v0 + {_b('c1')} * sign(v0) * 1.0 AS v1,
+    v1 + {_b('c2')} * sign(v1) * 0.95 AS v2,
+    v2 + {_b('c3')} * sign(v2) * 0.9 AS v3,
+    v3 * {_m('c1')} * {_m('c2')} * {_m('c3')} AS v4,
+    v4 * CASE WHEN but_pos IS NOT NULL AND pos < but_pos THEN 0.5
+              WHEN but_pos IS NOT NULL AND pos > but_pos THEN 1.5 ELSE 1.0 END AS v
+  FROM {hits}"""
+
+
 # Lexicon hits of any (id, text) relation named ``docs``; the caller defines it.
 _HITS = f"""
 lex AS (SELECT term, valence FROM lexicon_terms WHERE NOT regexp_matches(term, '{WS}')),
@@ -99,17 +114,7 @@ hits AS (
   FROM ctx2 c LEFT JOIN lex k ON k.term = c.key
   LEFT JOIN lex l ON k.term IS NULL AND l.term = lower(c.tok)
   WHERE coalesce(k.term, l.term) IS NOT NULL),
-rules AS (
-  SELECT id, pos, term, valence,
-    valence + CASE WHEN upper(tok) = tok AND lower(tok) <> tok AND has_lower
-                   THEN 0.733 * sign(valence) ELSE 0.0 END AS v0,
-    v0 + {_b('c1')} * sign(v0) * 1.0 AS v1,
-    v1 + {_b('c2')} * sign(v1) * 0.95 AS v2,
-    v2 + {_b('c3')} * sign(v2) * 0.9 AS v3,
-    v3 * {_m('c1')} * {_m('c2')} * {_m('c3')} AS v4,
-    v4 * CASE WHEN but_pos IS NOT NULL AND pos < but_pos THEN 0.5
-              WHEN but_pos IS NOT NULL AND pos > but_pos THEN 1.5 ELSE 1.0 END AS v
-  FROM hits),
+rules AS ({_rules('hits')}),
 sums AS (
   SELECT id, CAST(sum(CAST(v AS DECIMAL(24,12))) AS DOUBLE) AS s, count(*) AS n FROM rules GROUP BY id),
 scores AS (
@@ -312,21 +317,20 @@ SELECT request,
 FROM score_rows"""
 
 # Landed lines: valid JSON objects; the stream counts each identity once
-# (the first landed copy).
+# (the first landed of its valid copies).
 _LINES = r"""
 valid_lines AS (
   SELECT request, file_name, line_no, landed_at, value FROM article_lines
   WHERE regexp_matches(value, '^\s*\{[\s\S]*\}\s*$') AND json_valid(value) AND json_type(value) = 'OBJECT'),
 first_lines AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY request, file_name, line_no ORDER BY landed_at) AS rn
-    FROM article_lines) WHERE rn = 1),
+    SELECT *, row_number() OVER (PARTITION BY request, file_name, line_no ORDER BY landed_at, value) AS rn
+    FROM valid_lines) WHERE rn = 1),
 stream_rows AS (
   SELECT request, file_name, line_no,
          json_extract_string(value, '$.title') AS title, json_extract_string(value, '$.url') AS url,
          json_extract_string(value, '$.text') AS text
-  FROM first_lines
-  WHERE regexp_matches(value, '^\s*\{[\s\S]*\}\s*$') AND json_valid(value) AND json_type(value) = 'OBJECT')"""
+  FROM first_lines)"""
 
 _STREAM_SCORED = f"""WITH {_LINES},
 docs AS (SELECT struct_pack(r := request, f := file_name, l := line_no) AS id, text FROM stream_rows),
@@ -472,8 +476,9 @@ FROM batched GROUP BY request_id, file_name"""
 
 FETCH_REQUEST_ARTICLES_SQL = f"""WITH RECURSIVE {_PAGES}, {_SELECTION}, {_WRITERS}, {_BATCHES}
 SELECT q.request_id, b.file_name, b.line_no, b.page_id, b.title, b.url, b.text
-FROM search_requests q JOIN writers w ON w.request = q.request
-JOIN batched b ON b.request_id = w.request_id"""
+FROM (SELECT o.request_id, max_by(w.request_id, w.k) AS writer
+      FROM ordered o JOIN writing w ON w.request = o.request AND w.k <= o.k GROUP BY o.request_id) q
+JOIN batched b ON b.request_id = q.writer"""
 
 ADD_EDITED_COPIES_SQL = f"""WITH
 files AS (
@@ -555,3 +560,114 @@ SELECT a.page_id, m.sentiment FROM articles a LEFT JOIN (
 
 SCORE_CORPUS_SQL = f"""{_SCORED}
 SELECT a.page_id, a.rev_id, a.title, a.url, s.sentiment FROM articles a JOIN scores s ON s.id = a.page_id"""
+
+BUILD_SEARCH_INDEX_SQL = f"""WITH RECURSIVE {_PAGES},
+w AS (SELECT page_id, unnest(regexp_extract_all(lower(text), '[\\p{{L}}\\p{{N}}]+')) AS term FROM articles
+      WHERE text IS NOT NULL)
+SELECT term, page_id, count(*) AS hits FROM w GROUP BY term, page_id"""
+
+RELEVANCE_SEARCH_SQL = f"""WITH RECURSIVE {_PAGES},
+newest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY request, page_id ORDER BY received_at DESC, relevance DESC NULLS LAST) AS rn
+    FROM search_hits) WHERE rn = 1),
+ranked AS (
+  SELECT q.request_id, q.max_pages, a.page_id, a.title, a.url, h.relevance,
+         row_number() OVER (PARTITION BY q.request_id ORDER BY h.relevance DESC NULLS LAST, a.page_id) AS rank
+  FROM search_requests q JOIN newest h USING (request) JOIN articles a USING (page_id) WHERE NOT q.is_category)
+SELECT request_id, rank, page_id, title, url, relevance FROM ranked WHERE max_pages IS NULL OR rank <= max_pages"""
+
+EDIT_SENTIMENT_CHANGES_SQL = f"""WITH RECURSIVE
+heads AS (
+  SELECT page_id, ns FROM (
+    SELECT *, row_number() OVER (PARTITION BY page_id ORDER BY rev_id DESC, fetched_at DESC, ns DESC) AS rn
+    FROM wiki_pages) WHERE rn = 1),
+src AS (
+  SELECT struct_pack(p := page_id, r := rev_id) AS id, title, wikitext FROM (
+    SELECT *, row_number() OVER (PARTITION BY page_id, rev_id ORDER BY fetched_at DESC, title DESC, wikitext DESC NULLS LAST) AS rn
+    FROM wiki_pages) WHERE rn = 1 AND page_id IN (SELECT page_id FROM heads WHERE ns = 0)),
+tmpl(id, t, n) AS (
+  SELECT id, regexp_replace(wikitext, '<!--[\\s\\S]*?-->', '', 'g'), 0 FROM src WHERE wikitext IS NOT NULL
+  UNION ALL
+  SELECT id, regexp_replace(t, '{INNER_TEMPLATE}', '', 'g'), n + 1 FROM tmpl WHERE regexp_matches(t, '{INNER_TEMPLATE}')),
+untemplated AS (SELECT id, t FROM tmpl WHERE NOT regexp_matches(t, '{INNER_TEMPLATE}')),
+docs AS (SELECT s.id, {_clean('u.t')} AS text FROM src s LEFT JOIN untemplated u USING (id)),
+{_HITS},
+edits AS (
+  SELECT id.p AS page_id, id.r AS rev_id, lag(id.r) OVER w AS previous_rev_id, title,
+         lag(sentiment) OVER w AS before, sentiment AS after
+  FROM scores JOIN src USING (id) WINDOW w AS (PARTITION BY id.p ORDER BY id.r))
+SELECT *, round(after - before, 4) + 0.0 AS change,
+       CASE WHEN before IS NOT NULL AND after IS NOT NULL THEN abs(before) < 0.25 AND abs(after) >= 0.25 END AS lost_neutrality
+FROM edits WHERE previous_rev_id IS NOT NULL"""
+
+_OLD_RANKING = _RANKING.replace("WITH RECURSIVE", """WITH RECURSIVE
+wiki_pages AS (SELECT * FROM main.wiki_pages WHERE fetched_at < TIMESTAMP '2026-03-17 00:00:00'),""", 1)
+
+RANKING_CHANGES_SQL = f"""
+SELECT request_id, page_id, coalesce(n.title, o.title) AS title, o.rank AS old_rank, n.rank AS new_rank,
+       o.sentiment AS old_sentiment, n.sentiment AS new_sentiment,
+       CASE WHEN o.rank IS NULL THEN 'entered' WHEN n.rank IS NULL THEN 'left'
+            WHEN o.sentiment IS DISTINCT FROM n.sentiment THEN 'rescored'
+            WHEN o.rank <> n.rank THEN 'moved' ELSE 'same' END AS change
+FROM ({_OLD_RANKING} SELECT * FROM ranking) o
+FULL JOIN ({_RANKING} SELECT * FROM ranking) n USING (request_id, page_id)"""
+
+SUBJECT_ADJUSTED_RANKING_SQL = f"""{_RANKING},
+own AS (
+  SELECT r.request_id, h.term, count(DISTINCT r.page_id) AS articles, count(*) AS n
+  FROM ranking r JOIN hits h ON h.id = r.page_id GROUP BY r.request_id, h.term),
+overall AS (SELECT term, count(*) AS n FROM hits GROUP BY term),
+subject AS (
+  SELECT o.request_id, o.term FROM own o JOIN overall a USING (term)
+  JOIN (SELECT request_id, sum(n) AS size FROM own GROUP BY request_id) s USING (request_id)
+  WHERE o.articles >= 5 AND o.n * (SELECT sum(n) FROM overall) >= 2 * a.n * s.size),
+free AS (
+  SELECT q.request_id, l.term, l.valence FROM search_requests q, lex l
+  WHERE NOT EXISTS (SELECT 1 FROM subject s WHERE s.request_id = q.request_id AND s.term = l.term)),
+free_hits AS (
+  SELECT r.request_id, c.*, coalesce(k.valence, l.valence) AS valence
+  FROM ranking r JOIN ctx2 c ON c.id = r.page_id
+  LEFT JOIN free k ON k.request_id = r.request_id AND k.term = c.key
+  LEFT JOIN free l ON k.term IS NULL AND l.request_id = r.request_id AND l.term = lower(c.tok)
+  WHERE coalesce(k.term, l.term) IS NOT NULL),
+free_rules AS ({_rules('free_hits')}),
+free_sums AS (
+  SELECT request_id, id, s + sign(s) * (0.292 * least(4, length(text) - length(replace(text, '!', '')))) AS s2
+  FROM (SELECT request_id, id, any_value(text) AS text, CAST(sum(CAST(v AS DECIMAL(24,12))) AS DOUBLE) AS s
+        FROM free_rules GROUP BY request_id, id)),
+adjusted AS (
+  SELECT r.request_id, r.page_id, r.title, r.sentiment AS plain_sentiment,
+         CASE WHEN r.sentiment IS NOT NULL THEN coalesce(round(f.s2 / sqrt(f.s2 * f.s2 + 15.0), 4), 0.0) + 0.0 END AS sentiment
+  FROM ranking r LEFT JOIN free_sums f ON f.request_id = r.request_id AND f.id = r.page_id)
+SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY sentiment DESC NULLS LAST, page_id) AS rank,
+       page_id, title, plain_sentiment, sentiment
+FROM adjusted"""
+
+LIVE_REQUEST_RANKING_SQL = f"""{_RANKING}
+SELECT request_id,
+       row_number() OVER (PARTITION BY request_id ORDER BY sentiment DESC NULLS LAST, url NULLS FIRST, title NULLS FIRST) AS rank,
+       title, url, sentiment, round(avg(sentiment) OVER (PARTITION BY request_id), 3) + 0.0 AS mean_sentiment
+FROM ranking"""
+
+RECONCILE_SCORES_SQL = f"""WITH {_LINES}, {_SCORE_ROWS},
+sides AS (
+  SELECT request, coalesce(json_extract_string(value, '$.url'), '') AS url, 1 AS a, 0 AS s, 0 AS v FROM valid_lines
+  UNION ALL SELECT request, coalesce(url, ''), 0, 1, CASE WHEN sentiment IS NULL THEN 0 ELSE 1 END FROM score_rows)
+SELECT request, url, CAST(sum(a) AS BIGINT) AS landed, CAST(sum(s) AS BIGINT) AS scored,
+       CASE WHEN sum(a) = 0 THEN 'orphan' WHEN sum(v) = 0 THEN 'unscored' ELSE 'scored' END AS status
+FROM sides GROUP BY request, url"""
+
+LEXICON_CANDIDATES_SQL = f"""WITH
+posts AS (
+  SELECT row_number() OVER () AS id, target = 4 AS up, text FROM labeled_posts WHERE target IN (0, 4) AND text IS NOT NULL),
+w AS (
+  SELECT DISTINCT id, up, regexp_replace(lower(tok), '^[^\\p{{L}}\\p{{N}}]+|[^\\p{{L}}\\p{{N}}]+$', '', 'g') AS word
+  FROM (SELECT id, up, unnest(regexp_split_to_array(text, '{WS}+')) AS tok FROM posts)),
+c AS (
+  SELECT word, count(*) FILTER (WHERE up) AS positive, count(*) FILTER (WHERE NOT up) AS negative FROM w
+  WHERE word <> '' AND word NOT IN (SELECT term FROM lexicon_terms) GROUP BY word HAVING count(*) >= 5)
+SELECT word, positive, negative,
+       ln(((positive + 1) / ((SELECT count(*) FROM posts WHERE up) + 1))
+          / ((negative + 1) / ((SELECT count(*) FROM posts WHERE NOT up) + 1))) AS weight
+FROM c"""

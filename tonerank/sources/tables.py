@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = (
     "wiki_pages", "category_links", "category_tree", "search_requests",
     "article_lines", "score_lines", "labeled_posts", "lexicon_terms",
-    "eval_articles", "edit_templates",
+    "eval_articles", "edit_templates", "search_hits",
 )
 
 
