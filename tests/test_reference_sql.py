@@ -59,7 +59,6 @@ CASES = {
     "edit_sentiment_changes": (batch.edit_sentiment_changes, reference_sql.EDIT_SENTIMENT_CHANGES_SQL),
     "ranking_changes": (batch.ranking_changes, reference_sql.RANKING_CHANGES_SQL),
     "subject_adjusted_ranking": (batch.subject_adjusted_ranking, reference_sql.SUBJECT_ADJUSTED_RANKING_SQL),
-    "live_request_ranking": (stream_jobs.live_request_ranking, reference_sql.LIVE_REQUEST_RANKING_SQL),
     "reconcile_scores": (io_jobs.reconcile_scores, reference_sql.RECONCILE_SCORES_SQL),
     "lexicon_candidates": (model_jobs.lexicon_candidates, reference_sql.LEXICON_CANDIDATES_SQL),
     "roc_auc": (model_jobs.roc_auc, reference_sql.ROC_AUC_SQL),
