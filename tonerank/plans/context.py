@@ -34,11 +34,19 @@ class Workload:
         self.spark = spark
         self.root = root
         self.t = Tables(spark, root)
-        self.requests = self.t.search_requests if requests is None else requests
         self.fetched_before = fetched_before
-        self.pages = self.t.wiki_pages
-        if fetched_before is not None:
-            self.pages = self.pages.filter(F.col("fetched_at") < F.lit(fetched_before))
+        self._requests = requests
+
+    @cached_property
+    def requests(self) -> DataFrame:
+        return self.t.search_requests if self._requests is None else self._requests
+
+    @cached_property
+    def pages(self) -> DataFrame:
+        pages = self.t.wiki_pages
+        if self.fetched_before is None:
+            return pages
+        return pages.filter(F.col("fetched_at") < F.lit(self.fetched_before))
 
     @cached_property
     def articles(self) -> DataFrame:
