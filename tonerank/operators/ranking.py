@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 from tonerank.session import materialize
 
-# Largest per-group limit ranked with a window group limit.
-WINDOW_LIMIT_MAX = 100_000
+# Largest per-group limit ranked with a window group limit. Every map task may send this
+# many rows of one group to the same reducer, so larger limits take the distributed ranking.
+WINDOW_LIMIT_MAX = 1_000
 
 
 def _sort_columns(order: Sequence[Column]) -> list[Column]:
