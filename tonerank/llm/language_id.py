@@ -21,6 +21,9 @@ from tonerank.llm.common import stored
 BUCKETS = 1 << 15
 #: Letters in lower case and all bytes beyond ASCII stay; anything else becomes a space.
 LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c > 127 else 32 for c in range(256))
+LETTER = r"[A-Za-z]|[^\x00-\x7F]"
+#: Distinct texts, about, from which each label's trigrams are learnt.
+LABEL_TEXTS = 1000
 #: Neighbouring trigrams share letters, so each counts for a part of its likelihood only.
 WEIGHT = 0.2
 SLICE = 1 << 20
@@ -46,37 +49,32 @@ class TextModel:
     table: np.ndarray
 
 
-def fit(docs: DataFrame, label: str = "lang", sample: int = 4000, least: int = 5) -> TextModel:
-    """Learn trigram likelihoods from about ``sample`` labelled rows, chosen by a hash of their text.
+def fit(docs: DataFrame, label: str = "lang", sample: int = LABEL_TEXTS) -> TextModel:
+    """Learn trigram likelihoods of every label that has a text with letters.
 
-    Labels of fewer than ``least`` sampled rows are left out. Raises
-    ValueError if none is left and the table has labelled texts.
+    Each label gives about ``sample`` of its distinct texts, chosen by their
+    hash, or all if it has fewer, so that rare ones are learnt in any table.
     """
-    docs = docs.select("text", F.col(label).alias("label")).where("text is not null and label is not null")
-    count = docs.count()
-    share = 1 << 20 if count <= sample else sample * (1 << 20) // count
-    docs = docs.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share).repartition(4)
+    docs = docs.select("text", F.col(label).alias("label")).where(F.col("label").isNotNull() & F.col("text").rlike(LETTER))
+    sizes = stored(docs.groupBy("label").agg(F.approx_count_distinct("text").alias("texts")), "label-sizes")
+    chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) * F.col("texts") < sample * (1 << 20)
+    docs = docs.join(sizes, "label").where(chosen).select("text", "label").distinct().repartition(4)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[str, list] = {}
+        sums: dict[str, np.ndarray] = {}
         for batch in batches:
             for text, lang in zip(batch["text"], batch["label"], strict=True):
-                held = sums.setdefault(lang.as_py(), [0, np.zeros(BUCKETS, np.int64)])
-                held[0] += 1
+                held = sums.setdefault(lang.as_py(), np.zeros(BUCKETS, np.int64))
                 for codes in trigrams(text.as_py()):
-                    held[1] += np.bincount(codes, minlength=BUCKETS)
-        yield pa.RecordBatch.from_pydict({"label": [*sums], "n": [n for n, _ in sums.values()],
-                                          "counts": [c.tobytes() for _, c in sums.values()]})
-
-    found: dict[str, list] = {}
-    for row in docs.mapInArrow(run, "label string, n long, counts binary").toLocalIterator():
-        held = found.setdefault(row.label, [0, np.zeros(BUCKETS, np.int64)])
-        held[0] += row.n
-        held[1] += np.frombuffer(row.counts, np.int64)
-    languages = tuple(sorted(k for k, (n, _) in found.items() if n >= min(least, count)))
-    if count and not languages:
-        raise ValueError(f"no label has {least} rows in the sample")
-    counts = np.array([found[k][1] for k in languages]).reshape(-1, BUCKETS) + 0.5
+                    held += np.bincount(codes, minlength=BUCKETS)
+        yield pa.RecordBatch.from_pydict({"label": pa.array([*sums], pa.string()),
+                                          "counts": pa.array([c.tobytes() for c in sums.values()], pa.binary())})
+
+    found: dict[str, np.ndarray] = {}
+    for row in docs.mapInArrow(run, "label string, counts binary").toLocalIterator():
+        found[row.label] = found.get(row.label, 0) + np.frombuffer(row.counts, np.int64)
+    languages = tuple(sorted(found))
+    counts = np.array([found[k] for k in languages]).reshape(-1, BUCKETS) + 0.5
     return TextModel(languages, np.log(counts / counts.sum(1, keepdims=True)).T.astype(np.float32))
 
 
