@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonerank.llm.common import stored
+from tonerank.llm.url_filter import host_and_path
 
 BUCKETS = 1 << 15
 #: Letters in lower case and all bytes beyond ASCII stay; anything else becomes a space.
@@ -24,6 +25,8 @@ LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c > 127 else
 LETTER = r"[A-Za-z]|[^\x00-\x7F]"
 #: Distinct texts, about, from which each label's trigrams are learnt.
 LABEL_TEXTS = 1000
+#: What of a page is not its text: comments, scripts, styles, tags and character references.
+MARKUP = r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b.*?(?:</\1|\z)|<[/!?a-z][^>]*+|&#?\w++;?"
 #: Neighbouring trigrams share letters, so each counts for a part of its likelihood only.
 WEIGHT = 0.2
 SLICE = 1 << 20
@@ -175,3 +178,18 @@ def in_languages(docs: DataFrame, wanted: tuple[str, ...] | None = None, least:
     found = identify(docs.select("text", "lang", "source", key.alias("key")), model, declared="lang", host="source")
     kept = found.where(F.col("language").isin(*(wanted or model.languages)) & (F.col("probability") >= least))
     return docs.withColumn("_key", key).join(kept.select(F.col("key").alias("_key")), "_key", "left_semi").select(docs.columns)
+
+
+def page_languages(pages: DataFrame) -> DataFrame:
+    """Name the language of each page (``page_id``, ``url``, ``html``) from its text, markup and address.
+
+    Returns ``page_id``, ``declared`` (the html element's language, without
+    its region), ``suffix`` (the host's last label), ``host``, ``language`` and
+    ``probability``. The letters are learnt from pages that declare a language.
+    """
+    declared = F.lower(F.regexp_extract("html", r"""(?i)<html\b[^>]*?\slang\s*=\s*["']?([a-z]+)""", 1))
+    suffix = F.regexp_extract("host", r"\.([^.:]+)(?::\d*)?$", 1)
+    texts = host_and_path(pages.select("page_id", "url", "html")).select(
+        "page_id", F.regexp_replace("html", MARKUP, " ").alias("text"), F.nullif(declared, F.lit("")).alias("declared"),
+        F.nullif(suffix, F.lit("")).alias("suffix"), "host")
+    return identify(texts, fit(texts, "declared"), declared="declared", suffix="suffix", host="host")

@@ -40,6 +40,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return language_id.identify(docs, model, declared="lang", host="source")
 
 
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every page, from its text, its markup, the end of its address and its host."""
+    return language_id.page_languages(read(spark, folder, "pages"))
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return jaccard_join.similar_groups(read(spark, folder, "documents"))
