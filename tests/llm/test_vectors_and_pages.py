@@ -65,3 +65,17 @@ def test_addresses(spark):
     assert found[8][3] == "allow"
     assert found[9][2:] == ("example.com/de/", "block")
     assert url_filter.judge(pages.limit(0), rules).count() == 0
+
+
+def test_near_search_orders_many_copies_by_id(spark):
+    rng = np.random.default_rng(2)
+    same, ids = rng.standard_normal(16).tolist(), rng.permutation(3000).tolist()
+    rows = [(k, same if k >= 1000 else rng.standard_normal(16).tolist()) for k in ids]
+    found = near_search.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), every=500).collect()
+    for query in range(1000, 3000, 500):
+        best = [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == query]
+        assert best == [k for k in range(1000, 1007) if k != query][:5]
+
+
+def test_near_search_never_stops_at_distance_zero():
+    assert not near_search.stops(np.array(0.0), np.array(0.0)) and near_search.stops(np.array(0.1), np.array(0.0))

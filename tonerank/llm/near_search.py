@@ -27,12 +27,13 @@ RISK = 0.04
 #: Vectors from which the cells of the table-wide tree are fitted, and vectors per cell or part of it.
 SAMPLE, CELL = 20_000, 8192
 LEAF, STEP = 64, 8
+#: Squared distances up to this are rounding: such vectors count as equal.
+ROUNDING = 1e-12
 
 
 def stops(projected: np.ndarray, distance: np.ndarray) -> np.ndarray:
     """Whether vectors at a squared ``distance`` hardly have a squared projected distance of ``projected``."""
-    half = np.divide(projected, 2 * distance, out=np.full(np.broadcast(projected, distance).shape, np.inf), where=distance > 0)
-    half = np.minimum(half, 700.0)
+    half = np.minimum(projected / (2 * np.maximum(distance, ROUNDING)), 700.0)
     return np.exp(-half) * sum(half**i / factorial(i) for i in range(DIRECTIONS // 2)) < RISK
 
 
@@ -67,11 +68,25 @@ def box_distance(low: np.ndarray, high: np.ndarray, point: np.ndarray) -> np.nda
     return (np.maximum(np.maximum(low - point, point - high), 0) ** 2).sum(-1)
 
 
+def lowest_copies(ids: np.ndarray, v: np.ndarray, most: int) -> np.ndarray:
+    """Where the rows are that stay if each distinct vector keeps the ``most`` smallest of its ids."""
+    held: dict[bytes, set[int]] = {}
+    left = []
+    for at in np.argsort(ids, kind="stable"):
+        names = held.setdefault(v[at].tobytes(), set())
+        if len(names) < most and ids[at] not in names:
+            names.add(ids[at])
+            left.append(at)
+    return np.array(left)
+
+
 def _search(rows: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     """The best ``k`` of one cell part for each query that asks it."""
     found: dict[str, list] = {"query_id": [], "vec_id": [], "score": []}
     if len(rows) and len(queries):
         ids, v = rows["vec_id"].to_numpy(), unit(matrix(rows["v"]))
+        left = lowest_copies(ids, v, k + 1)  # one may be the query itself; further copies lose every tie
+        ids, v = ids[left], v[left]
         p = v @ directions(v.shape[1])
         leaves = kd_order(p, LEAF)
         low, high = (np.array([f(p[x], 0) for x in leaves]) for f in (np.min, np.max))
@@ -85,7 +100,8 @@ def _search(rows: pa.Table, queries: pa.Table, k: int) -> pa.Table:
                     break
                 near = np.concatenate([leaves[x] for x in order[at:at + STEP]])
                 near = near[ids[near] != query]
-                names, scores = np.concatenate([best[0], ids[near]]), np.concatenate([best[1], v[near] @ q])
+                cosines = np.einsum("ij,j->i", v[near], q)  # unlike @, the same for equal rows wherever they stand
+                names, scores = np.concatenate([best[0], ids[near]]), np.concatenate([best[1], cosines])
                 first = np.lexsort((names, -scores))[:k]
                 best = names[first], scores[first]
             found["query_id"] += [query] * len(best[0])
