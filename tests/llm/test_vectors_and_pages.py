@@ -79,3 +79,13 @@ def test_near_search_orders_many_copies_by_id(spark):
 
 def test_near_search_never_stops_at_distance_zero():
     assert not near_search.stops(np.array(0.0), np.array(0.0)) and near_search.stops(np.array(0.1), np.array(0.0))
+
+
+def test_distrust_reaches_the_end_of_a_chain(spark):
+    rows = [(k, f"http://h{k}.example/", f'<a href="http://h{k + 1}.example/">next</a>') for k in range(30)]
+    pages = spark.createDataFrame([*rows, (30, "http://h30.example/", ""), (31, "http://apart.example/", "")],
+                                  "page_id long, url string, html string")
+    rules = spark.createDataFrame([("h30.example", "/", "block")], "host string, path string, verdict string")
+    found = {r.page_id: r for r in url_filter.judge(pages, rules).collect()}
+    assert all(found[k].verdict == "block" for k in range(31)) and found[31].verdict == "allow"
+    assert found[20].distrust == pytest.approx(0.15 * 0.85 ** 10)

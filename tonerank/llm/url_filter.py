@@ -17,7 +17,10 @@ from tonerank.llm.common import stored
 
 #: (host, path, verdict): each fits the host and all hosts below it, for paths that start so.
 RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
-ROUNDS = 10
+#: Rounds of spreading after which the ranks are stored and compared.
+ROUNDS = 5
+#: Trust and distrust are final once that many rounds change them by less than this, summed over all hosts.
+TOLERANCE = 1e-4
 DAMPING = 0.85
 ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
@@ -59,19 +62,30 @@ def host_links(pages: DataFrame) -> DataFrame:
     return named.union(up).union(up.select("b", "a")).where("a != b and a != '' and b != ''").distinct()
 
 
-def spread(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """Personalised PageRank: ``rank`` of each ``host`` that the seeds' weight ``seed`` reaches along ``links``."""
-    shares = links.join(links.groupBy("a").agg((DAMPING / F.count("*")).alias("share")), "a")
-    shares = stored(shares, "host-links")
-    total = seeds.agg(F.sum("seed")).first()[0] or 1.0
-    start = stored(seeds.where("seed > 0").select("host", (F.col("seed") / total).alias("rank")), "host-seeds")
-    ranks = start
-    for k in range(rounds):
-        flow = shares.join(ranks, shares["a"] == ranks["host"]).select(F.col("b").alias("host"), F.col("rank") * F.col("share"))
-        ranks = start.withColumn("rank", (1 - DAMPING) * F.col("rank")).union(flow).groupBy("host").agg(F.sum("rank").alias("rank"))
-        if k % 5 == 4:
-            ranks = stored(ranks, "host-ranks")
-    return ranks
+def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Personalised PageRank: ``rank`` of each ``host`` that the seeds' weight ``seed`` reaches along ``links``.
+
+    Each ``kind`` of links and seeds has ranks of its own. Rounds are repeated
+    until they reach no further host and change the ranks by less than
+    TOLERANCE in sum.
+    """
+    shares = links.join(links.groupBy("kind", "a").agg((DAMPING / F.count("*")).alias("share")), ["kind", "a"])
+    shares = stored(shares.withColumnRenamed("a", "host"), "host-links")
+    totals = seeds.groupBy("kind").agg(F.sum("seed").alias("total"))
+    start = seeds.where("seed > 0").join(totals, "kind").select("kind", "host", (F.col("seed") / F.col("total")).alias("rank"))
+    start = ranks = stored(start, "host-seeds")
+    while True:
+        before = ranks
+        for _ in range(ROUNDS):
+            flow = shares.join(ranks, ["kind", "host"]).select("kind", F.col("b").alias("host"), F.col("rank") * F.col("share"))
+            ranks = (start.withColumn("rank", (1 - DAMPING) * F.col("rank")).union(flow)
+                     .groupBy("kind", "host").agg(F.sum("rank").alias("rank")))
+        ranks = stored(ranks, "host-ranks")
+        both = ranks.union(before.withColumn("rank", -F.col("rank"))).groupBy("kind", "host")
+        change, reached = both.agg(F.abs(F.sum("rank")).alias("change"), F.count("*").alias("n")).agg(
+            F.coalesce(F.sum("change"), F.lit(0.0)), F.count_if(F.col("n") == 1)).first()
+        if change < TOLERANCE and not reached:
+            return ranks
 
 
 def judge(pages: DataFrame, rules: DataFrame) -> DataFrame:
@@ -87,13 +101,11 @@ def judge(pages: DataFrame, rules: DataFrame) -> DataFrame:
     ruled = stored(apply_rules(counts.select("host", "path"), rules).join(counts, ["host", "path"]), "ruled-addresses")
     links = stored(host_links(pages), "host-graph")
 
-    def seeds(verdict: str) -> DataFrame:
-        return (ruled.where((F.col("verdict") == verdict) & (F.col("host") != "")).groupBy("host")
-                .agg(F.sum("pages").cast("double").alias("seed")))
-
-    trust = spread(links, seeds("allow")).withColumnRenamed("rank", "trust")
-    distrust = spread(links.select(F.col("b").alias("a"), F.col("a").alias("b")), seeds("block")).withColumnRenamed("rank", "distrust")
-    hosts = trust.join(distrust, "host", "full").fillna(0.0)
+    kind = F.when(F.col("verdict") == "allow", "trust").when(F.col("verdict") == "block", "distrust").alias("kind")
+    seeds = ruled.where("host != ''").groupBy(kind, "host").agg(F.sum("pages").cast("double").alias("seed")).where("kind is not null")
+    ways = links.select(F.lit("trust").alias("kind"), "a", "b").union(links.select(F.lit("distrust"), "b", "a"))
+    hosts = spread(ways, seeds).groupBy("host").agg(*[
+        F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("rank"))), F.lit(0.0)).alias(k) for k in ("trust", "distrust")])
     ruled = ruled.drop("pages").join(hosts, "host", "left").fillna(0.0, ["trust", "distrust"])
     own = F.when(F.col("distrust") > F.col("trust"), "block").otherwise("allow")
     return pages.join(ruled.withColumn("verdict", F.coalesce("verdict", own)), ["host", "path"])
