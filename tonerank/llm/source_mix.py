@@ -51,7 +51,7 @@ def _placed(rows: DataFrame, targets: DataFrame, chunks: int) -> DataFrame:
     before = Window.partitionBy("source").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     sums = sums.select(F.col("source").alias("s"), F.col("chunk").alias("c"),
                        F.coalesce(F.sum("words").over(before), F.lit(0)).alias("base"))
-    inside = Window.partitionBy("source", "chunk").orderBy("order", "doc_id", "size").rowsBetween(
+    inside = Window.partitionBy("source", "chunk").orderBy("order", "doc_id", "size", "row").rowsBetween(
         Window.unboundedPreceding, 0)
     rows = rows.withColumn("upto", F.sum("size").over(inside))
     return (rows.join(sums, F.col("source").eqNullSafe(F.col("s")) & (F.col("chunk") == F.col("c"))).drop("s", "c")
@@ -86,7 +86,7 @@ def _slots(targets: DataFrame, block: int) -> DataFrame:
 def mix(docs: DataFrame, block: int = BLOCK_WORDS) -> DataFrame:
     """The pieces of all documents (``doc_id``, ``text``, ``source``) in the mix.
 
-    Returns a row for each piece: ``doc_id``, ``source``, ``size`` (words of
+    Returns a row for each piece: ``row`` (a number of the document's own), ``doc_id``, ``source``, ``size`` (words of
     the document), ``source_size``, ``target``, ``start`` (of the document in
     its source's stream), ``pass`` (0 for the first reading), ``slot`` and
     ``words``. A document that the mix leaves out has one row with null
@@ -98,7 +98,8 @@ def mix(docs: DataFrame, block: int = BLOCK_WORDS) -> DataFrame:
     give equal mixes.
     """
     rows = stored(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
-                              .cast("long").alias("size"), F.xxhash64("doc_id", "text").alias("order")), "sizes")
+                              .cast("long").alias("size"), F.xxhash64("doc_id", "text").alias("order"),
+                              F.monotonically_increasing_id().alias("row")), "sizes")
     count = rows.count()
     targets = stored(source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size"))), "targets")
     rows = _placed(rows, targets, 1 + count // CHUNK)
@@ -113,14 +114,14 @@ def mix(docs: DataFrame, block: int = BLOCK_WORDS) -> DataFrame:
     slots = _slots(targets, block).select(F.col("source").alias("s"), F.col("block").alias("b"), "slot")
     last = F.lit(1 << 62) + F.col("block")
     return (rows.join(slots, F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b")), "left")
-            .select("doc_id", "source", "size", "source_size", "target", "start", "order", F.col("p.pass").alias("pass"),
+            .select("row", "doc_id", "source", "size", "source_size", "target", "start", "order", F.col("p.pass").alias("pass"),
                     F.when(F.col("block").isNotNull(), F.coalesce("slot", last)).alias("slot"),
                     F.coalesce(words, F.lit(0)).alias("words")))
 
 
 def words_taken(pieces: DataFrame) -> DataFrame:
-    """Per document, the words that the mix takes, repeats counted, and its first slot."""
-    return (pieces.groupBy("doc_id", "source", "size", "source_size", "target", "start", "order")
+    """Per document, repeated ones included, the words that the mix takes, repeats counted, and its first slot."""
+    return (pieces.groupBy("row", "doc_id", "source", "size", "source_size", "target", "start", "order")
             .agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot")))
 
 
