@@ -239,7 +239,7 @@ def one_of_each(docs: DataFrame) -> DataFrame:
 
     Rows of one doc_id and text stay once, and so do texts without a doc_id.
     """
-    kept = similar_groups(docs).where("doc_id = component_id").select(F.col("doc_id").alias("_id")).distinct()
-    rows = docs.join(kept, docs["doc_id"] == kept["_id"], "left")
-    rows = rows.where("_id is not null or doc_id is null").withColumn("_text", F.xxhash64("text"))
-    return rows.dropDuplicates(["doc_id", "_text"]).select(docs.columns)
+    kept = similar_groups(docs).where("doc_id = component_id").select(F.col("doc_id").alias("id")).distinct()
+    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("text"))
+    rows = rows.join(kept, F.col("doc.doc_id") == F.col("id"), "left").where("id is not null or doc.doc_id is null")
+    return rows.dropDuplicates(["id", "text"]).select("doc.*")

@@ -177,7 +177,7 @@ def in_languages(docs: DataFrame, wanted: tuple[str, ...] | None = None, least:
     model = fit(docs)
     found = identify(docs.select("text", "lang", "source", key.alias("key")), model, declared="lang", host="source")
     kept = found.where(F.col("language").isin(*(wanted or model.languages)) & (F.col("probability") >= least))
-    return docs.withColumn("_key", key).join(kept.select(F.col("key").alias("_key")), "_key", "left_semi").select(docs.columns)
+    return docs.select(F.struct("*").alias("doc"), key.alias("key")).join(kept.select("key"), "key", "left_semi").select("doc.*")
 
 
 def page_languages(pages: DataFrame) -> DataFrame:

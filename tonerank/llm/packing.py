@@ -13,6 +13,7 @@ import os
 import zlib
 from bisect import bisect_right, insort
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +21,15 @@ import regex
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 #: How the byte-level vocabulary splits text before merging.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Between two letters, a space always starts a new token, so that long texts can be cut there.
 SAFE_CUT = regex.compile(r"(?<=\p{L}) (?=\p{L})")
 LONG_TEXT = 1_000_000
+#: The fast encoder gives up on about a million white-space characters in a row.
+SPACES, LONG_SPACE = regex.compile(r"\s++"), 100_000
 TIERS = (1024, 512, 256, 128)
 STEP_TOKENS = 65_536
 #: Tails of documents that a task holds before it packs them.
@@ -39,15 +43,21 @@ def byte_bpe(folder: str) -> Callable[[str], np.ndarray]:
     """The encoder of ``byte_bpe_50k`` in ``folder``: text to token ids.
 
     The rank file holds the same vocabulary as the JSON file and gives the
-    same ids several times faster. ``<|endoftext|>`` in a text is its own id,
-    as in the JSON file.
+    same ids several times faster; the JSON file itself encodes texts with very
+    long white space. ``<|endoftext|>`` in a text is its own id, as in the JSON file.
     """
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as f:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
     coder = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks,
                               special_tokens={"<|endoftext|>": len(ranks)})
 
+    @cache
+    def patient_coder() -> Tokenizer:
+        return Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+
     def encode(text: str) -> np.ndarray:
+        if len(text) > LONG_SPACE and any(m.end() - m.start() > LONG_SPACE for m in SPACES.finditer(text)):
+            return np.array(patient_coder().encode(text, add_special_tokens=False).ids, "<u4")
         parts, at = [], 0
         while len(text) - at > LONG_TEXT and (cut := SAFE_CUT.search(text, at + LONG_TEXT)):
             parts.append(coder.encode_to_numpy(text[at:cut.start()], allowed_special="all"))

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonerank.llm import (exact_search, jaccard_join, language_id, near_search, packing, passages,
-                          secret_scan, source_mix, unigram, url_filter)
+from tonerank.llm import (exact_search, jaccard_join, language_id, line_dedup, near_search, packing, passages,
+                          secret_scan, source_audit, source_mix, unigram, url_filter)
 from tonerank.llm.common import new_folder, read
 
 
@@ -76,3 +76,17 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Unigram tokens of every document."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return unigram.count_tokens(read(spark, folder, "documents"), model)
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that each overuses."""
+    return source_audit.audit(read(spark, folder, "documents"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without lines that several documents share."""
+    docs = read(spark, folder, "documents")
+    index = line_dedup.LineIndex(spark, new_folder(spark, "line-index"))
+    index.add(docs)
+    return index.clean(docs.select("doc_id", "text")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))

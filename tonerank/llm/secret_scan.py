@@ -93,10 +93,10 @@ def find_secrets(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES)
            .withColumn("seen", F.coalesce("seen", F.array().cast("array<string>")))
            .where(F.size(F.array_except(keys, "seen")) > 0))
     scan_texts(new, rules).write.mode("append").parquet(ledger)
-    found = _known(spark, ledger, rules).where(F.size("found") > 0).select(F.col("blob").alias("_blob"), "found")
+    found = _known(spark, ledger, rules).where(F.size("found") > 0).select("blob", "found")
     none = F.array().cast("array<struct<start:int,place:int,kind:string,end:int>>")
-    return (docs.drop("found").withColumn("_blob", blob).join(found, "_blob", "left").drop("_blob")
-            .withColumn("found", F.coalesce("found", none)))
+    return (docs.drop("found").select(F.struct("*").alias("doc"), blob.alias("blob")).join(found, "blob", "left")
+            .select("doc.*", F.coalesce("found", none).alias("found")))
 
 
 def _known(spark: SparkSession, ledger: str, rules: tuple[Rule, ...]) -> DataFrame:
@@ -127,9 +127,10 @@ def redacted(text: Column, found: Column, mark: str = "[secret]") -> Column:
 
 def redact_documents(docs: DataFrame, ledger: str) -> DataFrame:
     """``docs`` with the secrets in ``text`` replaced and ``n_chars``, if there, brought up to date."""
-    found = find_secrets(docs.withColumnRenamed("found", "_found"), ledger)
+    others = docs.drop("text").columns
+    rows = find_secrets(docs.select("text", F.struct(*[docs[f"`{c}`"] for c in others]).alias("rest")), ledger)
     text = redacted(F.col("text"), F.col("found"))
-    changes = {"text": text}
-    if "n_chars" in docs.columns:
-        changes["n_chars"] = F.when(F.size("found") == 0, F.col("n_chars")).otherwise(F.length(text))
-    return found.withColumns(changes).drop("found").withColumnRenamed("_found", "found").select(docs.columns)
+    columns = {c: F.col("rest").getField(c) for c in others} | {"text": text}
+    if "n_chars" in others:
+        columns["n_chars"] = F.when(F.size("found") == 0, columns["n_chars"]).otherwise(F.length(text))
+    return rows.select(*[columns[c].alias(c) for c in docs.columns])

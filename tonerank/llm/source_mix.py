@@ -20,6 +20,8 @@ BLOCK_WORDS = 1024
 GOLDEN = 0.6180339887498949
 #: Rows that one window or rank handles at once.
 CHUNK = 50_000
+#: Slots of the mix that stay together in one partition.
+STRETCH = 4096
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = PASSES) -> DataFrame:
@@ -128,11 +130,12 @@ def words_taken(pieces: DataFrame) -> DataFrame:
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """``docs`` with each document as often as the mix starts it, whole and with all its columns.
 
+    Stretches of the mix lie in one partition each, in the order of the mix,
+    so that every part of the result holds the sources in their proportions.
     Documents of equal ``doc_id`` and text are taken from one of their rows.
     Documents without words are left out.
     """
-    times = (mix(docs).where("words > 0").groupBy("order").agg(F.countDistinct("start", "pass").alias("_times")))
-    order = F.xxhash64("doc_id", "text")
-    first = docs.withColumn("order", order).dropDuplicates(["order"])
-    return (first.join(times, "order").withColumn("_n", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-            .select(docs.columns))
+    starts = mix(docs).where("words > 0").groupBy("order", "start", "pass").agg(F.min("slot").alias("slot"))
+    first = docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("order")).dropDuplicates(["order"])
+    return (first.join(starts, "order").repartition(F.floor(F.col("slot") / STRETCH)).sortWithinPartitions("slot", "start")
+            .select("doc.*"))
