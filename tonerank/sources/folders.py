@@ -32,3 +32,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
 def is_folder(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.getFileStatus(p).isDirectory())
+
+
+def newest_batch(spark: SparkSession, folder: str, before: int | None = None) -> int | None:
+    """The highest N of the finished writes ``folder/batch_id=N``, if given below ``before``."""
+    if not exists(spark, folder):
+        return None
+    fs, p = _fs(spark, folder)
+    names = (status.getPath().getName() for status in fs.listStatus(p))
+    numbers = (int(name.partition("=")[2]) for name in names if name.startswith("batch_id="))
+    found = sorted((n for n in numbers if before is None or n < before), reverse=True)
+    return next((n for n in found if committed(spark, f"{folder.rstrip('/')}/batch_id={n}")), None)

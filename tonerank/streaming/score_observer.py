@@ -9,8 +9,6 @@ were read; a replayed batch replaces its own rows.
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,18 +49,10 @@ class ScoreObserver:
         self.latest = self.spark.read.parquet(ranking)
 
     def start(self, rows: DataFrame, trigger: dict | None = None):
-        return (rows.writeStream.foreachBatch(self.observe)
+        return (rows.select("request", "path", "title", "url", "sentiment").writeStream.foreachBatch(self.observe)
                 .option("checkpointLocation", f"{self.out}/checkpoint")
                 .trigger(**(trigger or {"processingTime": REFRESH})).start())
 
-    def stop(self, query) -> None:
-        """Stop between batches; an error of the query is raised here."""
-        while query.isActive and query.status.get("isTriggerActive"):
-            time.sleep(0.05)
-        query.stop()
-        if query.exception() is not None:
-            raise query.exception()
-
     def run_available(self, rows: DataFrame) -> DataFrame:
         """Take in what has appeared so far and return the complete ranking."""
         query = self.start(rows, {"availableNow": True})
