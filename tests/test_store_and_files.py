@@ -1,10 +1,15 @@
 """Request store reuse and replacement, batch files and landed-line parsing."""
 
 import datetime as dt
+import json
+from pathlib import Path
 
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tonerank.sources import files, landing
+from tonerank.sources.batch_files import write_named_lines
 from tonerank.sources.store import RequestStore
 
 
@@ -36,6 +41,12 @@ def test_batches_round_trip(spark, tmp_dir):
     df = df.withColumn("_total", F.lit(7))
     batched = files.batch_files(df, F.lit(3))
     files.write_batches(batched, tmp_dir)
+    folder = Path(tmp_dir, "request_key=k")
+    assert sorted(p.name for p in Path(tmp_dir).iterdir() if not p.name.startswith("_")) == ["request_key=k"]
+    assert sorted(p.name for p in folder.iterdir()) == ["3.json", "6.json", "7.json"]
+    assert all(p.is_file() for p in folder.iterdir())
+    assert [json.loads(x) for x in (folder / "3.json").read_text("utf-8").splitlines()][2] == {
+        "title": "t3", "url": "u3", "text": None}
     back = files.read_batches(spark, tmp_dir).collect()
     got = sorted((r["file_name"], r["line_no"], r["title"], r["text"]) for r in back)
     want = sorted((f"{min(((r - 1) // 3 + 1) * 3, 7)}.json", (r - 1) % 3 + 1, f"t{r}",
@@ -43,6 +54,17 @@ def test_batches_round_trip(spark, tmp_dir):
     assert got == want
 
 
+def test_batch_files_appear_all_or_none(spark, tmp_dir):
+    failing = F.when(F.col("id") == 90, F.raise_error(F.lit("made to fail"))).otherwise(F.lit("line"))
+    rows = spark.range(0, 100, numPartitions=4)
+    names = F.concat((F.col("id") / 10).cast("int").cast("string"), F.lit(".json")).alias("file")
+    with pytest.raises(PySparkException):
+        write_named_lines(rows.select(names, failing.alias("line")), tmp_dir)
+    assert not list(Path(tmp_dir).glob("[!_]*"))
+    write_named_lines(rows.select(names, F.lit("é").alias("line")), tmp_dir)
+    assert sorted(p.name for p in Path(tmp_dir).glob("[!_]*")) == [f"{k}.json" for k in range(10)]
+
+
 def test_quarantine_and_parse(spark):
     # Made-up landed lines, including broken ones.
     values = ['{"title":"t","url":"u","text":"x"}', '{"title":"t","url":"u","te', '', '  ',

@@ -15,7 +15,7 @@ from tonerank.session import materialize, scratch_dir
 from tonerank.sources import files, landing
 from tonerank.sources.store import RequestStore, request_key
 
-REQUEST_FOLDERS = ("request_key", "request_id", "file_name")
+REQUEST_FOLDERS = ("request_key", "request_id")
 
 
 def read_articles(spark: SparkSession, root: str) -> DataFrame:
@@ -131,17 +131,17 @@ def fetch_request_articles(spark: SparkSession, root: str, store_dir: str | None
     w = Workload(spark, root)
     store = RequestStore(spark, store_dir or scratch_dir(spark, "requests"))
     turns = materialize(store.turns(w.requests))
-    folders = ["request_key", "write_id", "file_name"]
+    folders = ["request_key", "write_id"]
     writing = turns.filter("writes").select("request_id", "request_key", "write_id")
     rows = materialize(_with_batches(w.selection.select("request_id", "rank", "page_id")
                                      .join(writing, "request_id"), w.requests)
-                       .select(*folders, "line_no", "page_id"))
+                       .select(*folders, "file_name", "line_no", "page_id"))
     files.write_batches(rows.join(w.articles.select("page_id", "title", "url", "text"), "page_id"),
                         store.data_path, folders)
     rows.write.mode("append").parquet(f"{store.path}/lines")
     store.commit(turns.filter("last"))
     lines = spark.read.schema(rows.schema).parquet(f"{store.path}/lines")
-    back = files.read_batches(spark, store.data_path, folders).join(lines, [*folders, "line_no"])
+    back = files.read_batches(spark, store.data_path, folders).join(lines, [*folders, "file_name", "line_no"])
     return (turns.select("request_id", "request_key", "write_id").join(back, ["request_key", "write_id"])
             .select("request_id", "file_name", "line_no", "page_id", "title", "url", "text"))
 
