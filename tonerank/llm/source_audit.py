@@ -10,6 +10,9 @@ their own and their sums added up, so that no task holds a whole language.
 
 from __future__ import annotations
 
+import re
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from itertools import combinations, product
 
 import numpy as np
@@ -19,9 +22,10 @@ from pyspark.sql import functions as F
 
 from tonerank.llm.common import stored
 
-#: Letters of any script: all but the other ASCII characters.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: Letters of any script, in UTF-8: all but the other ASCII characters.
+TERM = re.compile(rb"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
+#: Counts of different terms that a task holds before it passes them on.
+HELD_TERMS = 200_000
 LEAST_DOCUMENTS, TOP_TERMS = 30, 50
 #: Every term counts this often more than it occurs; shares are whole numbers of this part of one.
 EXTRA, UNIT = 5, 1_000_000_000
@@ -38,14 +42,39 @@ def share(count: Column, total: Column, terms: Column) -> Column:
     return 1 + F.call_function("div", parts.cast(whole), (total + EXTRA * terms).cast(whole))
 
 
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count each group's terms, and the documents that hold them, over as many documents as fit in memory."""
+    def counted() -> pa.RecordBatch:
+        rows = [(*group, term, n, documents[term]) for group, (words, documents) in held.items()
+                for term, n in words.items()]
+        columns = zip(*rows) if rows else [[]] * 5
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(),) * 3 + (pa.int64(),) * 2)],
+                                          ["lang", "source", "term", "n", "documents"])
+
+    held: dict[tuple[str, str], tuple[Counter, Counter]] = defaultdict(lambda: (Counter(), Counter()))
+    size = 0
+    for batch in batches:
+        for text, lang, source in zip(batch["text"].cast(pa.binary()), batch["lang"], batch["source"]):
+            terms = TERM.findall(text.as_py().lower())  # bytes: only A to Z change
+            words, documents = held[lang.as_py(), source.as_py()]
+            size -= len(words)
+            words.update(terms)
+            documents.update(set(terms))
+            size += len(words)
+            if size > HELD_TERMS:
+                yield counted()
+                held.clear()
+                size = 0
+    yield counted()
+
+
 def count_terms(docs: DataFrame) -> DataFrame:
     """``lang``, ``source``, ``term``, ``n``: occurrences of the terms that enough documents of the language hold."""
-    terms = F.regexp_extract_all(F.translate("text", CAPITALS, SMALL), F.lit(TERM), F.lit(0))
-    kept = (docs.select("lang", F.explode(F.array_distinct(terms)).alias("term")).groupBy("lang", "term")
-            .agg(F.count("*").alias("documents")).where(F.col("documents") >= LEAST_DOCUMENTS))
-    return (docs.select("lang", "source", F.explode(terms).alias("term"))
-            .groupBy("lang", "source", "term").agg(F.count("*").alias("n"))
-            .join(kept.select("lang", "term"), ["lang", "term"], "left_semi"))
+    found = stored(docs.select("text", "lang", "source").mapInArrow(
+        _count, "lang string, source string, term string, n long, documents long")
+        .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents")), "all-terms")
+    kept = found.groupBy("lang", "term").agg(F.sum("documents").alias("held")).where(F.col("held") >= LEAST_DOCUMENTS)
+    return found.drop("documents").join(kept.select("lang", "term"), ["lang", "term"], "left_semi")
 
 
 def run_columns(block: pa.Table) -> pa.Table:
