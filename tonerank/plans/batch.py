@@ -225,7 +225,7 @@ def ranking_changes(spark: SparkSession, root: str, cutoff: datetime = CUTOFF,
 def subject_adjusted_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Each request's articles ranked by a score that leaves out the words of the request's own subject."""
     w = Workload(spark, root)
-    scores = adjusted_scores(w.selected, w.articles, w.lexicon)
+    scores = adjusted_scores(w.selected, w.cleaned, w.lexicon)
     rows = w.selected.select("request_id", "page_id", "title").join(scores, ["request_id", "page_id"])
     return rank_by_score(rows)
 
@@ -298,7 +298,7 @@ def term_contributions(spark: SparkSession, root: str) -> DataFrame:
     """Per request, the 20 lexicon terms with the largest total valence."""
     w = Workload(spark, root)
     scores = w.request_scores.select("request_id", "page_id")
-    texts = w.articles.join(scores.select("page_id").distinct(), "page_id", "left_semi")
+    texts = w.cleaned.join(scores.select("page_id").distinct(), "page_id", "left_semi")
     per_page = term_counts(texts.select("page_id", "text"), ["page_id"], "text", w.lexicon)
     per_request = (scores.join(per_page, "page_id")
                    .groupBy("request_id", "term")

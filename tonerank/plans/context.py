@@ -53,6 +53,11 @@ class Workload:
         """Cleaned articles, as a plan: each step reads only the columns and rows it needs."""
         return to_articles(self.pages)
 
+    @cached_property
+    def cleaned(self) -> DataFrame:
+        """The same articles written once, for jobs that go over the texts more than once."""
+        return materialize(self.articles.select("page_id", "title", "url", "text"))
+
     @cached_property
     def heads(self) -> DataFrame:
         """``page_id, rev_id, title, url, fetched_at`` of every article (no text)."""
@@ -77,7 +82,7 @@ class Workload:
     @cached_property
     def selected(self) -> DataFrame:
         """``(request_id, page_id, title, url)`` each request selects (no selection rank)."""
-        return materialize(retrieval.selected_pages(self.requests, self.articles, self.heads,
+        return materialize(retrieval.selected_pages(self.requests, self.cleaned, self.cleaned,
                                                     self.t.category_links, self.t.category_tree))
 
     @cached_property
@@ -86,7 +91,7 @@ class Workload:
         # The selected page set is derived from the corpus, so its size is
         # known only at run time: adaptive execution broadcasts it when small.
         pages = self.selected.select("page_id").distinct()
-        texts = self.articles.join(pages, "page_id", "left_semi")
+        texts = self.cleaned.join(pages, "page_id", "left_semi")
         return score_lexicon(texts, ["page_id"], "text", self.lexicon)
 
     @cached_property

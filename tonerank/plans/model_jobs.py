@@ -140,7 +140,7 @@ def rank_with_saved_model(spark: SparkSession, root: str, model_dir: str | None
     """Every request's articles ranked by the saved model's mean over their sentences."""
     w = Workload(spark, root)
     model = saved_model(spark, root, model_dir or scratch_dir(spark, "model"))
-    texts = w.articles.join(w.selected.select("page_id").distinct(), "page_id", "left_semi")
+    texts = w.cleaned.join(w.selected.select("page_id").distinct(), "page_id", "left_semi")
     scores = scoring.named_scorer("lr-advanced", model=model)(texts.select("page_id", "text"))
     return rank_by_score(w.selected.select("request_id", "page_id", "title", "url")
                          .join(scores.select("page_id", "sentiment"), "page_id")

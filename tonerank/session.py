@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -66,22 +67,17 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     local_root = root[len("file:"):] if root.startswith("file:") else root
     if "://" in local_root:
         # Shared object stores and HDFS: Spark writers create the folder.
-        import uuid
         return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
     os.makedirs(local_root, exist_ok=True)
     return tempfile.mkdtemp(prefix=f"{name}-", dir=local_root)
 
 
-def materialize(df):
-    """Cut ``df``'s lineage with a reliable checkpoint, computing it once.
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, as a table in the shared folder, and read it back.
 
-    A reliable checkpoint writes the data with a job of its own; persisting
-    first lets that job read the rows the counting job just produced instead
-    of computing the plan a second time.
+    This cuts the lineage, so that a lost executor costs no earlier step.
+    Whoever reads the table gets the same rows, and only the columns it needs.
     """
-    checkpoint_dir(df.sparkSession)
-    kept = df.persist()
-    try:
-        return kept.checkpoint(eager=True)
-    finally:
-        kept.unpersist()
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
