@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from tonerank.operators.ranking import median_rows, rank_bounded, rank_unbounded
+from tonerank.operators.selection import median_by_score
 
 
 def rows_with_hot_group():
@@ -74,3 +75,17 @@ def test_ranking_a_ranked_result(spark):
         per_group.setdefault(r["g"], set()).add(r["rank"])
     for g, ranks in per_group.items():
         assert ranks == set(range(1, len(ranks) + 1))
+
+
+def test_median_found_by_counts(spark):
+    # Groups of one hot score, of many scores, of nulls alone, and of sizes 1 and 2.
+    rows = rows_with_hot_group() + [(30, i * 10**12, None) for i in range(90)] + [(31, 5, 0.1), (32, 7, 0.5), (32, 6, 0.5)]
+    rows += [(33, -i, 0.25) for i in range(700)] + [(34, i, 1.0 / (i + 1)) for i in range(700)]
+    by_group = {}
+    for g, i, s in rows:
+        by_group.setdefault(g, []).append((s is None, -(s or 0.0), i, s))
+    want = {(g, len(v), len(v) // 2 + 1, *sorted(v)[len(v) // 2][2:]) for g, v in by_group.items()}
+    df = spark.createDataFrame(rows, "g long, page_id long, sentiment double").repartition(5)
+    for few in (1, 50, 10_000):
+        assert {tuple(r) for r in median_by_score(df, "g", few).collect()} == want
+    assert median_by_score(df.limit(0), "g").count() == 0

@@ -42,36 +42,17 @@ def request_limits(requests: DataFrame) -> int | None:
     return int(row["m"] or 0)
 
 
-def search_index(articles: DataFrame) -> DataFrame:
-    """``term, page_id, hits``: how often each article's text holds each of its words."""
-    tokens = articles.select("page_id", F.explode(words(F.col("text"))).alias("term"))
-    return tokens.groupBy("term", "page_id").agg(F.count(F.lit(1)).alias("hits"))
-
-
-def write_search_index(index: DataFrame, path: str) -> None:
-    """Write the index sorted by term, so that a lookup reads only the files that may hold its words.
-
-    A very common word spans as many files as it needs.
-    """
-    index.repartitionByRange("term", "page_id").sortWithinPartitions("term", "page_id").write.parquet(path)
-
-
 def search_matches(requests: DataFrame, articles: DataFrame) -> DataFrame:
     """``(request_id, max_pages, page_id, hits)`` for every matching article."""
-    tokens = articles.select("page_id", F.explode(words(F.col("text"))).alias("term"), F.lit(1).alias("hits"))
-    return index_matches(requests, tokens)
-
-
-def index_matches(requests: DataFrame, index: DataFrame) -> DataFrame:
-    """``search_matches`` from the ``term, page_id, hits`` of an index, without any text."""
+    tokens = articles.select("page_id", F.explode(words(F.col("text"))).alias("term"))
     req = (requests.filter(~F.col("is_category"))
            .select("request_id", "max_pages",
                    F.array_distinct(words(F.col("request"))).alias("_w")))
     req = req.select("request_id", "max_pages", F.size("_w").alias("_nw"),
                      F.explode("_w").alias("term"))
-    found = index.join(req, "term")
+    found = tokens.join(req, "term")
     agg = found.groupBy("request_id", "page_id").agg(
-        F.sum("hits").alias("hits"),
+        F.count(F.lit(1)).alias("hits"),
         F.size(F.collect_set("term")).alias("_matched"),
         F.first("_nw").alias("_nw"),
         F.first("max_pages").alias("max_pages"))

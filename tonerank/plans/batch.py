@@ -13,14 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonerank.functions.text import words
-from tonerank.operators import retrieval, summary
+from tonerank.operators import keyword_index, retrieval, summary
 from tonerank.operators.articles import clean_pages, revisions
 from tonerank.operators.lexicon import hit_summary, score_lexicon as lexicon_scores, term_counts
-from tonerank.operators.ranking import median_rows, rank_bounded, rank_unbounded
+from tonerank.operators.ranking import rank_bounded, rank_unbounded
 from tonerank.operators.corpus import PageTable, ScoredCorpus
+from tonerank.operators.selection import median_by_score
 from tonerank.operators.subject import adjusted_scores
 from tonerank.plans.context import Workload, rank_by_score
 from tonerank.session import materialize, scratch_dir
+from tonerank.sources.folders import committed
 from tonerank.sources.store import RequestStore
 
 # Share of all tokens above which a word is reported as frequent: midway
@@ -136,14 +138,18 @@ def search_articles(spark: SparkSession, root: str) -> DataFrame:
 def build_search_index(spark: SparkSession, root: str, index_dir: str | None = None) -> DataFrame:
     """A stored index of every word of every article, which ``search_with_index`` answers requests from."""
     path = index_dir or f"{scratch_dir(spark, 'index')}/terms"
-    retrieval.write_search_index(retrieval.search_index(Workload(spark, root).articles), path)
-    return spark.read.parquet(path)
+    keyword_index.write_index(Workload(spark, root).articles, path)
+    return keyword_index.postings(keyword_index.read_index(spark, path))
 
 
-def search_with_index(spark: SparkSession, root: str, index_dir: str) -> DataFrame:
-    """``search_articles`` from a stored index, without reading the articles' texts."""
+def search_with_index(spark: SparkSession, root: str, index_dir: str | None = None) -> DataFrame:
+    """``search_articles`` from the index stored in ``index_dir``, which is built first if there is none."""
     w = Workload(spark, root)
-    return retrieval.ranked_matches(w.requests, retrieval.index_matches(w.requests, spark.read.parquet(index_dir)), w.heads)
+    path = index_dir or f"{scratch_dir(spark, 'index')}/terms"
+    if not committed(spark, path):
+        keyword_index.write_index(w.articles, path)
+    matches = keyword_index.search(w.requests, keyword_index.read_index(spark, path))
+    return retrieval.ranked_matches(w.requests, matches, w.heads)
 
 
 def relevance_search(spark: SparkSession, root: str) -> DataFrame:
@@ -265,8 +271,8 @@ def neutral_share(spark: SparkSession, root: str) -> DataFrame:
 
 
 def median_article(spark: SparkSession, root: str) -> DataFrame:
-    ranking = Workload(spark, root).request_ranking
-    return median_rows(ranking, ["request_id"]).select("request_id", "n", "rank", "page_id", "sentiment")
+    """Per request, the middle row of its ranking, found without ranking its articles."""
+    return median_by_score(Workload(spark, root).request_scores, "request_id")
 
 
 def extreme_articles(spark: SparkSession, root: str) -> DataFrame:
