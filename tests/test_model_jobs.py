@@ -8,6 +8,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
 from tonerank.operators import scoring, training
+from tonerank.operators.lexicon import one_word_terms
 from tonerank.plans import batch, model_jobs, stream_jobs
 from tonerank.sources import landing
 
@@ -101,6 +102,72 @@ def test_compared_scorers_agree_with_single_ones(spark, data_root, models):
         assert r.model_sentences == (want if want is None else pytest.approx(want))
 
 
+def test_saved_model_scores_articles(spark, data_root, models):
+    root = f"{data_root}/sf0.001"
+    whole = {r.page_id: r.sentiment for r in model_jobs.score_model(spark, root, models).collect()}
+    rows = model_jobs.score_articles(spark, root, models).collect()
+    by_method = defaultdict(dict)
+    for r in rows:
+        by_method[r.method][r.page_id] = r.sentiment
+    assert versions(spark, models) == 1
+    assert len(rows) == 3 * len(whole) and set(by_method) == set(scoring.METHODS)
+    assert by_method["lr"] == {k: v if v is None else pytest.approx(v) for k, v in whole.items()}
+    assert by_method["vader"] == {r.page_id: r.sentiment for r in batch.score_lexicon(spark, root).collect()}
+    compared = {r.page_id: r.model_sentences for r in model_jobs.compare_scorers(spark, root, models).collect()}
+    assert by_method["lr-advanced"] == {k: v if v is None else pytest.approx(v) for k, v in compared.items()}
+
+
+def test_edited_copies_are_judged_by_each_scorer(spark, data_root, models):
+    root = f"{data_root}/sf0.001"
+    rows = {r.scorer: r for r in model_jobs.perturbation_check(spark, root, models).collect()}
+    assert versions(spark, models) == 1
+    assert set(rows) == set(scoring.METHODS)
+    articles = landing.parse_eval_files(spark.read.parquet(f"{root}/eval_articles.parquet")).select("title", "url", "text")
+    lexicon = one_word_terms(spark.read.parquet(f"{root}/lexicon_terms.parquet"))
+    templates = {r.title: r.template for r in spark.read.parquet(f"{root}/edit_templates.parquet").collect()}
+    for name, row in rows.items():
+        scorer = scoring.named_scorer(name, lexicon, training.load_model(spark, models))
+        scored = sorted(scorer(articles).collect(), key=lambda r: (r.sentiment is None, -(r.sentiment or 0.0), r.title))
+        median = scored[len(scored) // 2]
+        texts = [(t, "", median.text + templates[t].replace("{0}", model_jobs.EVAL_REQUEST)) for t in ("neg_edit", "pos_edit")]
+        edited = {r.title: r.sentiment for r in scorer(spark.createDataFrame(texts, "title string, url string, text string")).collect()}
+        assert row.median_title == median.title
+        assert (row.neg_score, row.original_score, row.pos_score) == pytest.approx(
+            (edited["neg_edit"], median.sentiment, edited["pos_edit"]))
+        assert row.passed == (row.pos_score > row.original_score > row.neg_score)
+
+
+def test_a_loaded_model_scores_as_the_saved_one(spark, data_root, tmp_dir):
+    root = f"{data_root}/sf0.001"
+    rows = model_jobs.model_roundtrip(spark, root, tmp_dir).collect()
+    assert len(rows) == batch.to_articles(spark, root).filter("text is not null").count() > 0
+    assert all(r.before == r.after and -1 <= r.before <= 1 for r in rows)
+
+
+def easy_posts():
+    """Made-up posts of two moods that a classifier can tell apart."""
+    moods = {0: ["awful", "gloomy", "broken"], 4: ["lovely", "bright", "superb"]}
+    return [(i, 4 * (i % 2), f"{moods[4 * (i % 2)][i % 3]} day {i % 7}") for i in range(600)] + [
+        (700, None, "lovely"), (701, 4, None), (702, 2, "neutral day")]
+
+
+def test_classifier_predicts_unseen_posts(spark, tmp_dir):
+    root = write_posts(spark, tmp_dir, easy_posts())
+    unseen = {r.post_id: r.target for r in model_jobs.split_train_validation(spark, root).collect() if r.split == "validation"}
+    rows = model_jobs.train_classifier(spark, root).collect()
+    assert {r.post_id for r in rows} == {k for k, v in unseen.items() if k != 702} and len(rows) > 60
+    for r in rows:
+        assert r.prediction == (1.0 if r.probability > 0.5 else 0.0) == r.label == float(r.post_id % 2)
+
+
+def test_training_job_reports_its_validation(spark, tmp_dir):
+    root = write_posts(spark, tmp_dir, easy_posts())
+    sides = Counter(r.split for r in model_jobs.split_train_validation(spark, root).collect() if r.post_id != 702)
+    row = model_jobs.train_sentiment_model(spark, root, f"{tmp_dir}/out").first()
+    assert (row.train_rows, row.validation_rows, row.auc) == (sides["train"], sides["validation"], 1.0)
+    assert training.has_model(spark, f"{tmp_dir}/out")
+
+
 def test_ranking_with_a_saved_model_trains_once(spark, data_root, models):
     root = f"{data_root}/sf0.001"
     first = sorted(map(tuple, model_jobs.rank_with_saved_model(spark, root, models).collect()))

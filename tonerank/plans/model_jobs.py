@@ -132,7 +132,7 @@ def _training_sides(spark: SparkSession, root: str, out_dir: str) -> list[DataFr
 def saved_model(spark: SparkSession, root: str, folder: str) -> PipelineModel:
     """The model saved in ``folder``; it is trained first only if there is none yet."""
     if not training.has_model(spark, folder):
-        training.save_model(training.fit(_training_sides(spark, root, folder)[0]), folder)
+        training.save_model(ModelWorkload(spark, root).model, folder)
     return training.load_model(spark, folder)
 
 
@@ -159,9 +159,11 @@ def model_roundtrip(spark: SparkSession, root: str, out_dir: str | None = None)
     return before.join(after, "page_id")
 
 
-def score_model(spark: SparkSession, root: str) -> DataFrame:
-    w = ModelWorkload(spark, root)
-    return training.score_model(w.model, w.articles.select("page_id", "text")).select("page_id", "sentiment")
+def score_model(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
+    """Each article's whole text scored by the model saved in ``model_dir``."""
+    model = saved_model(spark, root, model_dir or scratch_dir(spark, "model"))
+    articles = Workload(spark, root).articles.select("page_id", "text")
+    return training.score_model(model, articles).select("page_id", "sentiment")
 
 
 def sentence_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -191,12 +193,13 @@ def score_custom(spark: SparkSession, root: str) -> DataFrame:
     return scoring.score_custom(arts, exclamation_share).drop("text")
 
 
-def score_articles(spark: SparkSession, root: str) -> DataFrame:
-    """All three named scorers over the articles, in one schema."""
-    w = ModelWorkload(spark, root)
+def score_articles(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
+    """All three named scorers over the articles, in one schema; the model comes from ``model_dir``."""
+    w = Workload(spark, root)
+    model = saved_model(spark, root, model_dir or scratch_dir(spark, "model"))
     out = None
     for method in scoring.METHODS:
-        part = scoring.score_articles(w.articles, method, lexicon=w.lexicon, model=w.model)
+        part = scoring.score_articles(w.cleaned, method, lexicon=w.lexicon, model=model)
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -239,13 +242,14 @@ def add_edited_copies(spark: SparkSession, root: str) -> DataFrame:
     return evaluation.add_edited_copies(arts, scored, w.t.edit_templates, EVAL_REQUEST)
 
 
-def perturbation_check(spark: SparkSession, root: str) -> DataFrame:
+def perturbation_check(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
     """Per scorer: median, edited copies and whether the scores move as expected."""
-    w = ModelWorkload(spark, root)
+    w = Workload(spark, root)
+    model = saved_model(spark, root, model_dir or scratch_dir(spark, "model"))
     arts = _eval_articles(spark, root).select("title", "url", "text")
     out = None
     for name in scoring.METHODS:
-        scorer = scoring.named_scorer(name, w.lexicon, w.model)
+        scorer = scoring.named_scorer(name, w.lexicon, model)
         row = evaluation.perturbation_row(
             name, evaluation.perturbation_ranking(arts, w.t.edit_templates, EVAL_REQUEST, scorer))
         out = row if out is None else out.unionByName(row)
