@@ -6,7 +6,7 @@ import re
 from pyspark.sql import functions as F
 
 from tonerank.operators.articles import to_articles
-from tonerank.operators.lexicon import hit_summary, one_word_terms, score_lexicon
+from tonerank.operators.lexicon import hit_summary, one_word_terms, score_lexicon, score_rows
 
 LEXICON = [("good", 1.9), ("bad", -2.5), ("great", 3.1), (":)", 2.0), ("meh", 0.0),
            ("ok-ish", 0.5), ("no fun", -1.6), ("nice", 0.3)]
@@ -111,3 +111,12 @@ def test_hit_summary(spark):
     assert rows[1]["raw_sum"] == 1.9 - 5.0
     assert (rows[2]["tokens"], rows[2]["hits"], rows[2]["raw_sum"]) == (0, 0, 0.0)
     assert rows[3]["tokens"] == 0
+
+
+def test_unread_texts_stay_out_of_the_shuffle(spark):
+    lexicon = spark.createDataFrame([("good", 1.9)], "term string, valence double")
+    rows = spark.createDataFrame([("a", "good day"), (None, None)], "title string, text string")
+    scored = score_rows(rows, "text", lexicon)
+    assert scored.columns == ["title", "text", "sentiment"]
+    plan = scored.select("title", "sentiment")._jdf.queryExecution().optimizedPlan().toString()
+    assert "_carried_title" in plan and "_carried_text" not in plan

@@ -1,169 +1,137 @@
-"""A scored article table kept up to date as page revisions arrive.
+"""Page tables kept up to date as revisions arrive, rewriting only what changes.
 
-Each merge takes a batch of fetched revisions and produces a new version of
-the table under ``path/version=N``:
+Pages lie in buckets by the hash of their id. A merge takes a batch of fetched
+revisions:
 
 1. the batch's newest revision per page is chosen from the small columns
-   (``page_heads``), and compared with the stored head of that page by the same
-   revision order; identical heads keep the stored row;
-2. only pages whose head changed are cleaned and scored: their text is joined
-   back from the batch once;
-3. the new version is the stored rows of unchanged pages plus the changed
-   rows. Older versions stay as they are (nothing is deleted), and readers take
-   the highest version.
+   (``page_heads``) and compared, by the same revision order, with the stored
+   heads of the batch's buckets; identical heads keep the stored row;
+2. the text of the pages whose head changed is joined back from the batch once;
+3. only the buckets of these pages are written anew, into a folder of their
+   own. A small state table, written last, names the folder of every bucket.
+
+Readers follow the newest state, so they never see half a merge, and nothing is
+deleted. One merge may run at a time; one that was cut off can simply run again.
 
 Because the revision order is a maximum, merging the same revisions in any
-split into batches gives the same table, a late older revision never
-replaces a newer one, and merging the same rows again changes nothing.
-Heads of pages outside namespace 0 are kept too (without a score), so a page
-that moved out of the articles stays out.
+split into batches gives the same table, a late older revision never replaces a
+newer one, and merging the same rows again writes nothing. Pages outside
+namespace 0 are kept too, so a page that moved out of the articles stays out.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tonerank.functions.markup import with_clean_text
 from tonerank.operators.articles import article_url, page_heads
 from tonerank.operators.lexicon import score_lexicon
+from tonerank.session import materialize
+from tonerank.sources.folders import newest_batch
 
+BUCKETS = 64
 HEAD = ("rev_id", "ns", "title", "url", "fetched_at", "_h")
 ORDER = ("rev_id", "fetched_at", "ns", "title", "url", "_h")
-TABLE_SCHEMA = T.StructType([
-    T.StructField("page_id", T.LongType()), T.StructField("rev_id", T.LongType()),
-    T.StructField("ns", T.IntegerType()), T.StructField("title", T.StringType()),
-    T.StructField("url", T.StringType()), T.StructField("fetched_at", T.TimestampType()),
-    T.StructField("_h", T.LongType()), T.StructField("sentiment", T.DoubleType())])
+HEAD_SCHEMA = "page_id long, rev_id long, ns int, title string, url string, fetched_at timestamp, _h long"
+STATE_SCHEMA = "bucket int, folder string, buckets int"
+
 
+class PageTable:
+    """The newest revision of every page, all columns and namespaces, under ``path``.
+
+    ``buckets`` is fixed by the first merge. Choose it so that a bucket is a few
+    gigabytes at most; the driver keeps one short row for each.
+    """
 
-class ScoredCorpus:
-    """Versions of the scored article table under ``path``."""
+    schema = f"{HEAD_SCHEMA}, wikitext string"
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.buckets = buckets
+
+    def state(self) -> tuple[int, dict[int, str]]:
+        """The number of the last merge that changed anything, and the folder of each bucket."""
+        number = newest_batch(self.spark, f"{self.path}/state")
+        if number is None:
+            return 0, {}
+        rows = self.spark.read.schema(STATE_SCHEMA).parquet(f"{self.path}/state/batch_id={number}").collect()
+        self.buckets = rows[0]["buckets"]
+        return number, {r["bucket"]: r["folder"] for r in rows}
+
+    def _bucket(self):
+        return F.pmod(F.xxhash64("page_id"), F.lit(self.buckets)).cast("int")
+
+    def _read(self, folders: dict[int, str], chosen: set[int] | None = None) -> DataFrame:
+        """The stored rows, of the ``chosen`` buckets only if these are given."""
+        paths = [f"{self.path}/data/{folder}/bucket={b}" for b, folder in sorted(folders.items())
+                 if chosen is None or b in chosen]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _versions(self) -> list[int]:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(p):
-            return []
-        out = []
-        for status in fs.listStatus(p):
-            name = status.getPath().getName()
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if name.startswith("version=") and fs.exists(marker):
-                out.append(int(name.split("=", 1)[1]))
-        return sorted(out)
-
-    def table(self) -> DataFrame | None:
-        """The latest version (all pages, with heads), or None before the first merge."""
-        versions = self._versions()
-        if not versions:
-            return None
-        return self.spark.read.schema(TABLE_SCHEMA).parquet(f"{self.path}/version={versions[-1]:08d}")
+    def pages(self) -> DataFrame:
+        """``page_id, rev_id, ns, title, url, wikitext, fetched_at`` of every page."""
+        return self._read(self.state()[1]).select("page_id", "rev_id", "ns", "title", "url", "wikitext", "fetched_at")
+
+    def stored_rows(self, pages: DataFrame) -> DataFrame:
+        """What the table keeps of changed ``pages`` (heads and wikitext)."""
+        return pages
+
+    def merge(self, pages: DataFrame) -> int:
+        """Merge a batch of fetched revisions; returns the number of the newest state."""
+        number, folders = self.state()
+        heads = page_heads(pages, F.xxhash64("wikitext"))
+        fresh = materialize(heads.withColumn("_bucket", self._bucket()).withColumn("_new", F.lit(1)))
+        # At most ``buckets`` numbers reach the driver, here and below.
+        stored = self._read(folders, self._numbers(fresh)).select("page_id", *HEAD, self._bucket().alias("_bucket"),
+                                                                  F.lit(0).alias("_new"))
+        # On identical heads the stored row wins, so that unchanged pages are left alone.
+        order = F.struct(*ORDER, (-F.col("_new")).alias("_old"))
+        changed = materialize(stored.unionByName(fresh).groupBy("page_id", "_bucket")
+                              .agg(F.max_by(F.struct(*HEAD, "_new"), order).alias("_w"))
+                              .filter(F.col("_w._new") == 1)
+                              .select("page_id", "_bucket", F.struct(*[F.col(f"_w.{c}").alias(c) for c in HEAD]).alias("_head")))
+        touched = self._numbers(changed)
+        if not touched:
+            return number
+        texts = pages.select("page_id", *HEAD[:-1], F.xxhash64("wikitext").alias("_h"), "wikitext")
+        update = (texts.join(changed.select("page_id", "_head"), "page_id")
+                  .filter(F.struct(*HEAD).eqNullSafe(F.col("_head"))).drop("_head").dropDuplicates(["page_id"]))
+        kept = self._read(folders, touched).join(changed.select("page_id"), "page_id", "left_anti")
+        rows = kept.unionByName(self.stored_rows(update)).withColumn("bucket", self._bucket())
+        folder = f"merge-{uuid.uuid4().hex}"
+        # Rebalancing splits a large bucket over several tasks and joins small ones.
+        rows.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{self.path}/data/{folder}")
+        folders |= dict.fromkeys(touched, folder)
+        state = self.spark.createDataFrame([(b, f, self.buckets) for b, f in folders.items()], STATE_SCHEMA)
+        state.coalesce(1).write.mode("append").parquet(f"{self.path}/state/batch_id={number + 1}")
+        return number + 1
+
+    @staticmethod
+    def _numbers(rows: DataFrame) -> set[int]:
+        return {r["_bucket"] for r in rows.select("_bucket").distinct().collect()}
+
+
+class ScoredCorpus(PageTable):
+    """The lexicon score of every article; only pages whose newest revision changed are cleaned and scored."""
+
+    schema = f"{HEAD_SCHEMA}, sentiment double"
+
+    def __init__(self, spark: SparkSession, path: str, lexicon: DataFrame, buckets: int = BUCKETS):
+        super().__init__(spark, path, buckets)
+        self.lexicon = lexicon
 
     def articles(self) -> DataFrame:
         """``page_id, rev_id, title, url, sentiment`` of the current articles."""
-        current = self.table()
-        if current is None:
-            return self.spark.createDataFrame(
-                [], "page_id long, rev_id long, title string, url string, sentiment double")
-        return (current.filter(F.col("ns") == 0)
-                .select("page_id", "rev_id", "title",
-                        article_url(F.col("url"), F.col("title")).alias("url"), "sentiment"))
-
-    def merge(self, pages: DataFrame, lexicon: DataFrame) -> int:
-        """Merge a batch of fetched revisions; returns the new version number."""
-        fresh = page_heads(pages, F.xxhash64("wikitext")).withColumn("_src", F.lit(1))
-        current = self.table()
-        if current is None:
-            changed = fresh.drop("_src")
-            kept = None
-        else:
-            stored = current.select("page_id", *HEAD).withColumn("_src", F.lit(0))
-            # Greatest revision order wins; on identical heads the stored row
-            # wins (larger -src), so unchanged pages are not rescored.
-            order = F.struct(*[F.col(c) for c in ORDER], (-F.col("_src")).alias("_pref"))
-            payload = F.struct(*[F.col(c) for c in HEAD], F.col("_src"))
-            winners = (stored.unionByName(fresh).groupBy("page_id")
-                       .agg(F.max_by(payload, order).alias("w")).select("page_id", "w.*"))
-            changed = winners.filter(F.col("_src") == 1).drop("_src")
-            kept = current.join(changed.select("page_id"), "page_id", "left_anti")
-        texts = pages.select("page_id", *HEAD[:-1], "wikitext", F.xxhash64("wikitext").alias("_h"))
-        keys = changed.select("page_id", *[F.col(c).alias(f"_k_{c}") for c in HEAD])
-        match = None
-        for c in HEAD:
-            term = F.col(c).eqNullSafe(F.col(f"_k_{c}"))
-            match = term if match is None else match & term
-        rows = (texts.join(keys, "page_id").filter(match).dropDuplicates(["page_id"])
-                .select("page_id", *HEAD, "wikitext"))
-        cleaned = with_clean_text(rows, "wikitext", "text")
-        articles = cleaned.filter(F.col("ns") == 0)
-        scored = score_lexicon(articles, ["page_id"], "text", lexicon, carry=HEAD)
-        others = cleaned.filter(F.col("ns") != 0).select(
-            "page_id", *HEAD, F.lit(None).cast("double").alias("sentiment"))
-        update = scored.select(*TABLE_SCHEMA.fieldNames()).unionByName(others.select(*TABLE_SCHEMA.fieldNames()))
-        new = update if kept is None else kept.select(*TABLE_SCHEMA.fieldNames()).unionByName(update)
-        versions = self._versions()
-        number = (versions[-1] + 1) if versions else 1
-        new.write.mode("errorifexists").parquet(f"{self.path}/version={number:08d}")
-        return number
-
-
-PAGE_SCHEMA = T.StructType([
-    T.StructField("page_id", T.LongType()), T.StructField("rev_id", T.LongType()),
-    T.StructField("ns", T.IntegerType()), T.StructField("title", T.StringType()),
-    T.StructField("url", T.StringType()), T.StructField("wikitext", T.StringType()),
-    T.StructField("fetched_at", T.TimestampType())])
-
-
-class PageTable(ScoredCorpus):
-    """Versions of the newest-revision page table (all columns, all namespaces).
-
-    Same merge rule as the scored corpus: per page the greatest revision order
-    wins, identical heads keep the stored row, and each merge writes a new
-    version holding unchanged rows plus the changed ones.
-    """
-
-    def table(self) -> DataFrame | None:
-        versions = self._versions()
-        if not versions:
-            return None
-        return self.spark.read.schema(PAGE_SCHEMA).parquet(f"{self.path}/version={versions[-1]:08d}")
-
-    def pages(self) -> DataFrame:
-        current = self.table()
-        return current if current is not None else self.spark.createDataFrame([], PAGE_SCHEMA)
-
-    def merge(self, pages: DataFrame, lexicon: DataFrame | None = None) -> int:
-        fresh = page_heads(pages, F.xxhash64("wikitext")).withColumn("_src", F.lit(1))
-        current = self.table()
-        cols = PAGE_SCHEMA.fieldNames()
-        if current is None:
-            changed = fresh.drop("_src")
-            kept = None
-        else:
-            stored = (current.select("page_id", *HEAD[:-1], F.xxhash64("wikitext").alias("_h"))
-                      .withColumn("_src", F.lit(0)))
-            order = F.struct(*[F.col(c) for c in ORDER], (-F.col("_src")).alias("_pref"))
-            payload = F.struct(*[F.col(c) for c in HEAD], F.col("_src"))
-            winners = (stored.unionByName(fresh).groupBy("page_id")
-                       .agg(F.max_by(payload, order).alias("w")).select("page_id", "w.*"))
-            changed = winners.filter(F.col("_src") == 1).drop("_src")
-            kept = current.join(changed.select("page_id"), "page_id", "left_anti").select(*cols)
-        texts = pages.select(*cols, F.xxhash64("wikitext").alias("_h"))
-        keys = changed.select("page_id", *[F.col(c).alias(f"_k_{c}") for c in HEAD])
-        match = None
-        for c in HEAD:
-            term = F.col(c).eqNullSafe(F.col(f"_k_{c}"))
-            match = term if match is None else match & term
-        update = (texts.join(keys, "page_id").filter(match).dropDuplicates(["page_id"]).select(*cols))
-        new = update if kept is None else kept.unionByName(update)
-        versions = self._versions()
-        number = (versions[-1] + 1) if versions else 1
-        new.write.mode("errorifexists").parquet(f"{self.path}/version={number:08d}")
-        return number
+        return self._read(self.state()[1]).filter(F.col("ns") == 0).select(
+            "page_id", "rev_id", "title", article_url(F.col("url"), F.col("title")).alias("url"), "sentiment")
+
+    def stored_rows(self, pages: DataFrame) -> DataFrame:
+        articles = with_clean_text(pages.filter(F.col("ns") == 0), "wikitext", "text")
+        scored = score_lexicon(articles, ["page_id"], "text", self.lexicon, carry=HEAD)
+        others = pages.filter(F.col("ns") != 0).select("page_id", *HEAD, F.lit(None).cast("double").alias("sentiment"))
+        return scored.unionByName(others)

@@ -193,12 +193,13 @@ def score_lexicon(df: DataFrame, key_cols: Sequence[str], text_col: str,
         F.count("v").alias("_hits"),
         F.max("_excl").alias("_excl"),
         F.max(F.col("_null").cast("int")).alias("_null"),
-        F.first("attrs", ignorenulls=True).alias("_attrs"),
+        # One aggregate per column, so that Spark leaves out those that nobody reads, long texts among them.
+        *[F.first(F.col("attrs")[c], ignorenulls=True).alias(f"_carried_{c}") for c in carry],
     )
     score = (F.when(F.col("_null") == 1, F.lit(None).cast("double"))
              .when(F.col("_hits") == 0, F.lit(0.0))
              .otherwise(compound(F.col("_sum"), F.col("_excl").cast("double"))))
-    cols = [F.col(c) for c in key_cols] + [F.col("_attrs")[c].alias(c) for c in carry]
+    cols = [F.col(c) for c in key_cols] + [F.col(f"_carried_{c}").alias(c) for c in carry]
     return agg.select(*cols, (score + F.lit(0.0)).alias(out))
 
 

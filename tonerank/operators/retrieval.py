@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonerank.functions.text import WHITE_SPACE, words
-from tonerank.operators.ranking import rank_within
+from tonerank.operators.ranking import WINDOW_LIMIT_MAX, rank_within
 from tonerank.session import materialize
 
 # Rounds of the frontier loop between two lineage cuts.
@@ -30,16 +30,25 @@ def norm_category(col):
     return F.lower(F.regexp_replace(col, "^" + WHITE_SPACE + "+|" + WHITE_SPACE + "+$", ""))
 
 
-def request_limits(requests: DataFrame) -> int | None:
-    """Largest ``max_pages`` of the requests, or None if one is unlimited.
+def rank_requests(matches: DataFrame, order: list, requests: DataFrame, rank_col: str = "rank") -> DataFrame:
+    """The matches of each request ranked by ``order`` and cut at its ``max_pages`` (null: all).
 
-    Reads the small request table only (one aggregate row).
+    Requests with a small limit keep their first rows through a window limit,
+    so that each task sends few rows over the network. Only the others take
+    the ranking of all their matches.
     """
-    row = requests.agg(F.max("max_pages").alias("m"),
-                       F.count(F.when(F.col("max_pages").isNull(), 1)).alias("u")).first()
-    if row is None or row["u"] > 0:
-        return None
-    return int(row["m"] or 0)
+    small = F.coalesce(F.col("max_pages") <= WINDOW_LIMIT_MAX, F.lit(False))
+    row = requests.agg(F.max(F.when(small, F.col("max_pages"))).alias("limit"),
+                       F.count(F.when(~small, 1)).alias("others")).first()
+    if row["others"] and row["limit"] is not None:
+        matches = materialize(matches)
+    parts = []
+    if row["limit"] is not None or not row["others"]:
+        parts.append((matches.filter(small), row["limit"] or 0))
+    if row["others"]:
+        parts.append((matches.filter(~small), None))
+    ranked = [rank_within(part, ["request_id"], order, "max_pages", limit, rank_col) for part, limit in parts]
+    return ranked[0] if len(ranked) == 1 else ranked[0].unionByName(ranked[1])
 
 
 def search_matches(requests: DataFrame, articles: DataFrame) -> DataFrame:
@@ -71,10 +80,8 @@ def search_articles(requests: DataFrame, articles: DataFrame,
 
 def ranked_matches(requests: DataFrame, matches: DataFrame, heads: DataFrame) -> DataFrame:
     """Matches of keyword requests ranked, cut at each request's limit, with title and url."""
-    ranked = rank_within(matches, ["request_id"],
-                         [F.col("hits").desc(), F.col("page_id").asc()],
-                         limit_col="max_pages",
-                         max_limit=request_limits(requests.filter(~F.col("is_category"))))
+    ranked = rank_requests(matches, [F.col("hits").desc(), F.col("page_id").asc()],
+                           requests.filter(~F.col("is_category")))
     return (ranked.join(heads.select("page_id", "title", "url"), "page_id")
             .select("request_id", "rank", "page_id", "title", "url", "hits"))
 
@@ -92,8 +99,7 @@ def relevance_search(requests: DataFrame, hits: DataFrame, heads: DataFrame) ->
     searches = requests.filter(~F.col("is_category"))
     found = (searches.select("request_id", "request", "max_pages").join(newest, "request")
              .join(heads.select("page_id", "title", "url"), "page_id"))
-    ranked = rank_within(found, ["request_id"], [F.col("relevance").desc_nulls_last(), F.col("page_id").asc()],
-                         limit_col="max_pages", max_limit=request_limits(searches))
+    ranked = rank_requests(found, [F.col("relevance").desc_nulls_last(), F.col("page_id").asc()], searches)
     return ranked.select("request_id", "rank", "page_id", "title", "url", "relevance")
 
 
@@ -188,9 +194,7 @@ def category_articles(requests: DataFrame, heads: DataFrame, category_links: Dat
     """
     members = category_members(requests, category_links, category_tree)
     found = members.join(heads.select("page_id", "title", "url"), "page_id")
-    ranked = rank_within(found, ["request_id"], [F.col("page_id").asc()],
-                         limit_col="max_pages",
-                         max_limit=request_limits(requests.filter(F.col("is_category"))))
+    ranked = rank_requests(found, [F.col("page_id").asc()], requests.filter(F.col("is_category")))
     return ranked.select("request_id", "rank", "page_id", "title", "url")
 
 
@@ -233,8 +237,7 @@ def within_limits(matches: DataFrame, order: list, requests: DataFrame) -> DataF
     """
     unlimited = matches.filter(F.col("max_pages").isNull())
     limited = matches.filter(F.col("max_pages").isNotNull())
-    cap = request_limits(requests.filter(F.col("max_pages").isNotNull()))
-    kept = rank_within(limited, ["request_id"], order, limit_col="max_pages", max_limit=cap, rank_col="_r")
+    kept = rank_requests(limited, order, requests.filter(F.col("max_pages").isNotNull()), "_r")
     return unlimited.unionByName(kept.drop("_r"))
 
 

@@ -75,11 +75,11 @@ def score_corpus(spark: SparkSession, root: str, out_dir: str | None = None) ->
     only pages whose newest revision changed are cleaned and scored again.
     """
     w = Workload(spark, root)
-    corpus = ScoredCorpus(spark, out_dir or scratch_dir(spark, "corpus"))
+    corpus = ScoredCorpus(spark, out_dir or scratch_dir(spark, "corpus"), w.lexicon)
     pages = w.t.wiki_pages
     month = F.date_trunc("month", F.col("fetched_at"))
     for m in _fetch_months(pages):
-        corpus.merge(pages.filter(month == F.lit(m)), w.lexicon)
+        corpus.merge(pages.filter(month == F.lit(m)))
     return corpus.articles()
 
 
