@@ -57,6 +57,8 @@ CASES = {
     "add_edited_copies": (model_jobs.add_edited_copies, reference_sql.ADD_EDITED_COPIES_SQL),
     "build_search_index": (batch.build_search_index, reference_sql.BUILD_SEARCH_INDEX_SQL),
     "search_with_index": (batch.search_with_index, reference_sql.SEARCH_ARTICLES_SQL),
+    "topic_bias": (batch.topic_bias, reference_sql.TOPIC_BIAS_SQL),
+    "concept_sentiment": (batch.concept_sentiment, reference_sql.CONCEPT_SENTIMENT_SQL),
     "relevance_search": (batch.relevance_search, reference_sql.RELEVANCE_SEARCH_SQL),
     "edit_sentiment_changes": (batch.edit_sentiment_changes, reference_sql.EDIT_SENTIMENT_CHANGES_SQL),
     "ranking_changes": (batch.ranking_changes, reference_sql.RANKING_CHANGES_SQL),

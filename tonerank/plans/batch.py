@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonerank.functions.text import words
-from tonerank.operators import keyword_index, retrieval, summary
-from tonerank.operators.articles import clean_pages, revisions
+from tonerank.operators import keyword_index, retrieval, scoring, summary, topics
+from tonerank.operators.articles import clean_pages, newest_revisions, revisions
 from tonerank.operators.lexicon import hit_summary, score_lexicon as lexicon_scores, term_counts
 from tonerank.operators.ranking import rank_bounded, rank_unbounded
 from tonerank.operators.corpus import PageTable, ScoredCorpus
@@ -116,6 +116,23 @@ def category_sentiment(spark: SparkSession, root: str) -> DataFrame:
                  summary.round3(F.avg("sentiment")).alias("mean_sentiment")))
 
 
+def topic_bias(spark: SparkSession, root: str) -> DataFrame:
+    """How far each article's sentiment lies from that of the other articles in its categories."""
+    w = Workload(spark, root)
+    members = w.t.category_links.select("page_id", retrieval.norm_category(F.col("category")).alias("category")).distinct()
+    parts = scoring.sentence_scores(w.cleaned.select("page_id", "text"), ["page_id"], w.lexicon)
+    scores = scoring.mean_by_key(w.cleaned.select("page_id", "title"), parts, ["page_id"])
+    return topics.topic_bias(materialize(scores), members)
+
+
+def concept_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """The mean sentiment of all sentences that name a linked concept, such as a company or a person."""
+    w = Workload(spark, root)
+    concepts = materialize(topics.linked_concepts(newest_revisions(w.pages).filter(F.col("ns") == 0)))
+    sentences = scoring.sentence_scores(w.articles.select("page_id", "text"), ["page_id"], w.lexicon)
+    return topics.concept_sentiment(materialize(sentences), concepts)
+
+
 def approx_frequent_terms(spark: SparkSession, root: str) -> DataFrame:
     """Words above a share of all corpus tokens, with their counts.
 

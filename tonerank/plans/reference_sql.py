@@ -558,6 +558,33 @@ SCORE_BY_SENTENCE_SQL = f"""{_SENTENCE_SCORED}
 SELECT a.page_id, m.sentiment FROM articles a LEFT JOIN (
   SELECT id.p AS page_id, avg(sentiment) AS sentiment FROM scores GROUP BY id.p) m USING (page_id)"""
 
+TOPIC_BIAS_SQL = f"""{_SENTENCE_SCORED},
+means AS (SELECT id.p AS page_id, avg(sentiment) AS s FROM scores GROUP BY id.p),
+members AS (
+  SELECT DISTINCT l.page_id, lower(trim(l.category)) AS category, m.s
+  FROM category_links l JOIN means m USING (page_id) WHERE m.s IS NOT NULL),
+others AS (
+  SELECT a.page_id, a.category, avg(b.s) AS s
+  FROM members a JOIN members b ON a.category = b.category AND a.page_id <> b.page_id GROUP BY a.page_id, a.category),
+expected AS (SELECT page_id, count(*) AS categories, avg(s) AS e FROM others GROUP BY page_id)
+SELECT page_id, title, categories, round(s, 8) + 0.0 AS sentiment, round(e, 8) + 0.0 AS expected,
+       round(s - e, 8) + 0.0 AS deviation
+FROM expected JOIN means USING (page_id) JOIN articles USING (page_id)"""
+
+CONCEPT_SENTIMENT_SQL = f"""{_SENTENCE_SCORED},
+targets AS (
+  SELECT DISTINCT unnest(regexp_extract_all(wikitext, '\\[\\[([^\\[\\]|:]*)(?:\\||\\]\\])', 1)) AS t FROM heads WHERE ns = 0),
+names AS (
+  SELECT array_to_string(regexp_extract_all(split_part(t, '#', 1), '[\\p{{L}}\\p{{N}}]+'), ' ') AS n FROM targets),
+concepts AS (SELECT DISTINCT upper(n[1]) || n[2:] AS concept FROM names WHERE n <> ''),
+spaced AS (
+  SELECT s.page_id, sc.sentiment,
+         ' ' || array_to_string(regexp_extract_all(s.sentence, '[\\p{{L}}\\p{{N}}]+'), ' ') || ' ' AS w
+  FROM sentences s JOIN scores sc ON sc.id = struct_pack(p := s.page_id, s := s.sentence_no))
+SELECT concept, count(DISTINCT page_id) AS articles, count(*) AS sentences,
+       round(CAST(sum(CAST(sentiment AS DECIMAL(20,4))) AS DOUBLE) / count(sentiment), 3) + 0.0 AS mean_sentiment
+FROM concepts JOIN spaced ON contains(w, ' ' || concept || ' ') GROUP BY concept"""
+
 SCORE_CORPUS_SQL = f"""{_SCORED}
 SELECT a.page_id, a.rev_id, a.title, a.url, s.sentiment FROM articles a JOIN scores s ON s.id = a.page_id"""
 
