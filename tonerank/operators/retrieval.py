@@ -117,39 +117,31 @@ def reachable(roots: DataFrame, edges: DataFrame) -> DataFrame:
     ``roots`` has a column ``root``. The depth is the least number of edges
     (1 or more); a root reaches itself only through a cycle.
 
-    Each round advances the frontier two levels with one job: nodes at depth
-    d + 1 are the frontier's children not seen yet, nodes at depth d + 2 the
-    frontier's two-edge descendants not seen yet (every node at depth d + 2
-    has a shortest path through the frontier at depth d). An empty second
-    level ends the walk.
+    Each round advances the frontier two levels with one job, through a table
+    of all ways of one or two edges: a node at depth d + 2 has a shortest path
+    through the frontier at depth d. An empty second level ends the walk.
     """
-    edges = materialize(edges)
     two = (edges.alias("a").join(edges.alias("b"), F.col("a.child") == F.col("b.parent"))
-           .select(F.col("a.parent").alias("parent"), F.col("b.child").alias("child"))
-           .distinct())
-    two = materialize(two)
-    seen = materialize(roots.join(edges, roots["root"] == edges["parent"])
-                       .groupBy("root", F.col("child").alias("category"))
-                       .agg(F.lit(1).alias("depth")))
-    frontier, depth = seen, 1
+           .select(F.col("a.parent").alias("parent"), F.col("b.child").alias("child"), F.lit(2).alias("steps")))
+    ways = materialize(edges.withColumn("steps", F.lit(1)).unionByName(two)
+                       .groupBy("parent", "child").agg(F.min("steps").alias("steps")))
     keys = ["root", "category"]
-    held = []
+    frontier = roots.select("root", F.col("root").alias("category"), F.lit(0).alias("depth"))
+    seen, depth, held = None, 0, []
     try:
         while True:
-            near = (frontier.join(edges, frontier["category"] == edges["parent"])
-                    .select("root", F.col("child").alias("category"), F.lit(depth + 1).alias("depth")))
-            far = (frontier.join(two, frontier["category"] == two["parent"])
-                   .select("root", F.col("child").alias("category"), F.lit(depth + 2).alias("depth")))
-            step = (near.unionByName(far)
-                    .groupBy(*keys).agg(F.min("depth").alias("depth"))
-                    .join(seen.select(*keys), keys, "left_anti")).persist()
+            step = (frontier.join(ways, F.col("category") == F.col("parent"))
+                    .groupBy("root", F.col("child").alias("category"))
+                    .agg(F.min(F.col("depth") + F.col("steps")).alias("depth")))
+            if seen is not None:
+                step = step.join(seen.select(*keys), keys, "left_anti")
+            step = step.persist()
             held.append(step)
-            # One job per round: it fills the cache and counts both levels.
-            sizes = {r["depth"]: r["n"] for r in
-                     step.groupBy("depth").agg(F.count(F.lit(1)).alias("n")).collect()}
             depth += 2
-            seen = seen.unionByName(step)
-            if not sizes.get(depth):
+            # One job per round: it fills the cache and looks for the second level.
+            ended = step.agg(F.max("depth").alias("d")).first()["d"] != depth
+            seen = step if seen is None else seen.unionByName(step)
+            if ended:
                 break
             frontier = step.filter(F.col("depth") == depth)
             if len(held) % CHECKPOINT_EVERY == 0:
