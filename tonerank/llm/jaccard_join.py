@@ -1,12 +1,14 @@
 """Link documents whose sets of word shingles are similar, and label their groups.
 
 Documents with equal sets form one class. Classes that could be similar are
-brought together by routes: short runs of a set's smallest shingle hashes. In
-each such group a signature tree joins the sets: its nodes hold the union of
-their documents' token bitmaps and the range of their sizes, and a pair of
-nodes is left out when no two sets below it can overlap enough. Documents that
-are connected already need no further comparison, so that a group of n near
-copies costs about n comparisons, not n squared.
+brought together by the rarest hashes of a sketch of each set. A passage that
+many documents share is frequent, so it brings none of them together unless it
+makes up most of them. In each group of candidates a signature tree joins the
+sets: its nodes hold the union of their documents' token bitmaps and the range
+of their sizes, and a pair of nodes is left out when no two sets below it can
+overlap enough. Documents that are connected already need no further
+comparison, so that a group of n near copies costs about n comparisons, not n
+squared.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonerank.llm.common import connected_components, stored
@@ -23,10 +25,10 @@ from tonerank.llm.common import connected_components, stored
 WORDS = 5
 #: Two sets link if their overlap is at least PART hundredths of their union.
 PART = 80
-#: Smallest hashes of a set from which routes are made, and hashes per route. Two sets of similarity
-#: 0.8 share each next-smallest hash of their union with probability 0.8; sets of up to 48 shingles
-#: always share a run of three, larger ones miss one with a probability below 1e-7.
-SKETCH, RUN = 48, 3
+#: A set's sketch holds its SKETCH smallest hashes, or all of a set small enough to be similar to one of
+#: that size. Sketches of similar sets share at least COMMON hashes: each of SKETCH hashes is common with a
+#: probability of at least 0.8, so a borderline pair of large sets fails with one below 2e-8, a small one never.
+SKETCH, COMMON = 64, 32
 #: Shingles that one task joins at once. Larger groups are split and joined part by part.
 GROUP_SHINGLES = 4_000_000
 SLICE = 1 << 20
@@ -81,17 +83,12 @@ def shingle_set(text: str | None, words: int = WORDS) -> np.ndarray:
     return np.unique(_mixed(sums))
 
 
-def routes(shingles: np.ndarray) -> np.ndarray:
-    """Keys of which two similar, unequal sets share at least one."""
-    low = shingles[:SKETCH]
-    found = []
-    for run in {2: len(shingles) <= 5, RUN: len(shingles) >= 5}.items():
-        if run[1] and len(low) >= run[0]:
-            keys = np.full(len(low) - run[0] + 1, run[0], np.uint64)
-            for k in range(run[0]):
-                keys = _mixed(keys + low[k:len(low) - run[0] + 1 + k])
-            found.append(keys)
-    return np.concatenate(found) if found else np.zeros(0, np.uint64)
+def sketch(shingles: np.ndarray) -> tuple[np.ndarray, int]:
+    """Some hashes of a set, and how many of them the sketch of every similar set holds at least."""
+    n = len(shingles)
+    if n <= SKETCH:
+        return shingles, -(-PART * n // 100)
+    return shingles[:SKETCH] if PART * n > 100 * SKETCH else shingles, COMMON
 
 
 def _profiles(docs: DataFrame) -> DataFrame:
@@ -100,15 +97,17 @@ def _profiles(docs: DataFrame) -> DataFrame:
             rows = []
             for text in batch["text"]:
                 s = shingle_set(text.as_py())
+                hashes, common = sketch(s)
                 rows.append((len(s), *(int(x.sum(dtype=np.uint64).astype(np.int64)) for x in (s, _mixed(s))),
-                             routes(s).view(np.int64)))
-            n, one, two, keys = zip(*rows, strict=True) if rows else [()] * 4
+                             common, hashes.view(np.int64)))
+            n, one, two, common, hashes = zip(*rows, strict=True) if rows else [()] * 5
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(n, pa.int64()), pa.array(one, pa.int64()), pa.array(two, pa.int64()),
-                 pa.array(keys, pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "one", "two", "routes"])
+                 pa.array(common, pa.int32()), pa.array(hashes, pa.list_(pa.int64()))],
+                names=["doc_id", "n_shingles", "one", "two", "common", "sketch"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_shingles long, one long, two long, routes array<long>")
+        run, "doc_id long, n_shingles long, one long, two long, common int, sketch array<long>")
 
 
 class SignatureTree:
@@ -195,6 +194,23 @@ def _join_group(group: pa.Table) -> pa.Table:
     return pa.table({"a": ids, "b": first[labels]})
 
 
+def candidates(sets: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of ids that connect all sets which could be similar.
+
+    ``sets`` has the columns ``class_id``, ``one`` (a hash of the set),
+    ``common`` and ``sketch``. Two sketches with c common hashes share one even
+    if the c - 1 most frequent hashes of each are left out, as long as both are
+    put in the same order. So only the other hashes bring sets together, each
+    set with the smallest id that has the hash.
+    """
+    hashes = sets.select("class_id", "one", "common", F.explode("sketch").alias("hash"))
+    shared = hashes.groupBy("hash").agg(
+        F.count("*").alias("n"), F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low < high")
+    frequent_first = Window.partitionBy("class_id", "one").orderBy(F.desc("n"), F.desc("hash"))
+    ranked = hashes.join(shared, "hash").withColumn("place", F.dense_rank().over(frequent_first))
+    return ranked.where("place >= common").select(F.col("class_id").alias("a"), F.col("low").alias("b")).distinct()
+
+
 def similar_groups(docs: DataFrame) -> DataFrame:
     """Label all documents (``doc_id``, ``text``) by the links between them.
 
@@ -205,16 +221,14 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     ``component_id``, the smallest doc_id that links reach from there.
 
     Null texts and texts without words have no shingles and no links. Rows of
-    one doc_id count as one document and share a component. A row without a
+    one doc_id with different texts each have the component of their own text. A row without a
     doc_id has the component of the documents with an equal set, null if there
     is none. Other columns are ignored.
     """
     profiles = stored(_profiles(docs), "shingle-profiles")
     classes = profiles.where("n_shingles > 0").groupBy("one", "two").agg(F.min("doc_id").alias("class_id"))
     rows = profiles.join(classes, ["one", "two"], "left")
-    first = rows.where("doc_id = class_id").select("class_id", "n_shingles", F.explode("routes").alias("route"))
-    low = first.groupBy("route").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low < high")
-    near = connected_components(first.join(low, "route").select(F.col("class_id").alias("a"), F.col("low").alias("b")))
+    near = connected_components(candidates(rows.where("doc_id = class_id")))
     near = near.union(near.select("component", "component").distinct())
     near = near.join(rows.where("doc_id = class_id").groupBy("class_id").agg(F.max("n_shingles").alias("n")),
                      near["node"] == F.col("class_id")).drop("class_id")
