@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tonerank.llm import exact_search, near_search, url_filter
+from tonerank.llm import common, exact_search, near_search, url_filter
 
 SCHEMA = "vec_id long, embedding array<float>, score long"
 
@@ -36,6 +36,22 @@ def test_exact_search(spark, vectors, table):
     assert exact_search.best_matches(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_exact_search_in_blocks(spark, monkeypatch, table):
+    """Many blocks find the same rows, and every vector is stored once, not for each block that it meets."""
+    few = table.where("vec_id % 10 = 0 or vec_id > 395")
+    whole = sorted(exact_search.best_matches(few).collect())
+    tables = []
+
+    def stored(df, name):
+        tables.append(df.schema.simpleString())
+        return common.stored(df, name)
+
+    monkeypatch.setattr(exact_search, "stored", stored)
+    monkeypatch.setattr(exact_search, "BLOCK", 128)
+    assert sorted(exact_search.best_matches(few).collect()) == whole
+    assert sum("array" in t for t in tables) == 1
+
+
 def test_near_search_recall(spark, vectors, table):
     ids, v = np.array([*vectors]), np.array([*vectors.values()], float)
     v /= np.linalg.norm(v, axis=1, keepdims=True)
