@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tonerank.llm import line_dedup, source_audit, spelling
@@ -107,6 +108,16 @@ def test_source_audit(spark, monkeypatch, block, tile):
     assert source_audit.audit(df.limit(0)).count() == 0
 
 
+def test_source_pairs_have_one_direction():
+    """Blocks whose rows arrive in another order name each pair alike, so that their sums meet."""
+    rows = pa.table({"lang": ["en"] * 3, "source": ["b", "a", "c"], "size": [4] * 3, "tile": [0, 0, 0], "low": [0] * 3,
+                     "high": [0] * 3, "starts": [[0], [0, 2], [0]], "shares": [[5], [5, 7], [9]]})
+    want = [("a", "b", 4), ("a", "c", 12), ("b", "c", 16)]
+    for order in ([0, 1, 2], [2, 1, 0], [1, 2, 0]):
+        found = source_audit.compare_tiles(rows.take(pa.array(order)))
+        assert sorted(zip(*(found[c].to_pylist() for c in ("source", "item", "value")))) == want
+
+
 def test_cuckoo_filter_grows_and_forgets():
     keys = np.random.default_rng(1).integers(-2**63, 2**63 - 1, 30_000)
     held = CuckooFilter()
