@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tonerank.operators import training
-from tonerank.plans import model_jobs
+from tonerank.plans import context, model_jobs
 
 PAGES = "page_id long, rev_id long, ns int, title string, url string, wikitext string, fetched_at timestamp"
-OLD, NEW = (datetime(2026, 3, day) for day in (1, 20))
+OLD, CUTOFF, NEW = (datetime(2026, 3, day) for day in (1, 10, 20))
 
 
 @pytest.fixture
@@ -29,3 +29,18 @@ def test_compared_scorers_share_clean_texts(spark, root, monkeypatch):
     compared = model_jobs.compare_scorers(spark, root)
     assert not [f for f in compared.inputFiles() if "wiki_pages" in f]
     assert compared.count() == 4
+
+
+def test_only_changed_pages_are_cleaned_again(spark, root, monkeypatch):
+    cleaned = []
+
+    def to_articles(pages):
+        cleaned.append({r.page_id for r in pages.collect()})
+        return articles(pages)
+
+    articles = context.to_articles
+    monkeypatch.setattr(context, "to_articles", to_articles)
+    earlier = context.Workload(spark, root, CUTOFF)
+    now = context.Workload(spark, root, earlier=earlier).cleaned
+    assert sorted(cleaned, key=len) == [{2, 3, 5}, {1, 2, 4, 5}]
+    assert sorted(now.collect()) == sorted(context.Workload(spark, root).cleaned.collect())

@@ -210,7 +210,7 @@ def _store_rankings(w: Workload, store: RequestStore) -> DataFrame:
     """
     own = w.requests.withColumn("request", F.concat_ws(" ", "request_id", "request"))
     writers = materialize(store.writers(own))
-    ranked = Workload(w.spark, w.root, w.fetched_before, w.requests.join(writers, "request_id", "left_semi"))
+    ranked = w.asked(w.requests.join(writers, "request_id", "left_semi"))
     store.write(writers, ranked.request_ranking)
     return store.read(RANKING).join(own.select("request_id"), "request_id", "left_semi").select(
         "request_id", "rank", "page_id", "title", "url", "sentiment")
@@ -231,8 +231,9 @@ def ranking_changes(spark: SparkSession, root: str, cutoff: datetime = CUTOFF,
     store = RequestStore(spark, store_dir or scratch_dir(spark, "rankings"))
     every = Workload(spark, root).requests.withColumn("force_rewrite", F.lit(True))
     # Both are written tables: the first stays readable after the second replaced it.
-    old = materialize(_store_rankings(Workload(spark, root, cutoff, every), store))
-    new = _store_rankings(Workload(spark, root, None, every), store)
+    earlier = Workload(spark, root, cutoff, every)
+    old = materialize(_store_rankings(earlier, store))
+    new = _store_rankings(Workload(spark, root, None, every, earlier), store)
     sides = [df.select("request_id", "page_id", F.struct("title", "rank", "sentiment").alias(name))
              for name, df in (("old", old), ("new", new))]
     change = (F.when(F.col("old").isNull(), "entered").when(F.col("new").isNull(), "left")
