@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tonerank.operators import training
-from tonerank.plans import context, model_jobs
+from tonerank.plans import context, io_jobs, model_jobs
 
 PAGES = "page_id long, rev_id long, ns int, title string, url string, wikitext string, fetched_at timestamp"
 OLD, CUTOFF, NEW = (datetime(2026, 3, day) for day in (1, 10, 20))
@@ -44,3 +44,22 @@ def test_only_changed_pages_are_cleaned_again(spark, root, monkeypatch):
     now = context.Workload(spark, root, earlier=earlier).cleaned
     assert sorted(cleaned, key=len) == [{2, 3, 5}, {1, 2, 4, 5}]
     assert sorted(now.collect()) == sorted(context.Workload(spark, root).cleaned.collect())
+
+
+def test_requests_land_the_texts_that_they_searched(spark, root, monkeypatch):
+    requests = [(1, "good", False, 2, None), (2, "better", False, 1, 5), (3, "Days", True, 2, None), (4, None, False, 2, None)]
+    spark.createDataFrame(requests, "request_id long, request string, is_category boolean, batch_size int, max_pages int").write.parquet(
+        f"{root}/search_requests.parquet")
+    spark.createDataFrame([(2, "days"), (4, "Days"), (5, "Days")], "page_id long, category string").write.parquet(
+        f"{root}/category_links.parquet")
+    spark.createDataFrame([("Time", "Days")], "parent string, child string").write.parquet(f"{root}/category_tree.parquet")
+    written = []
+    write = io_jobs.files.write_batches
+    monkeypatch.setattr(io_jobs.files, "write_batches", lambda rows, *to: (written.append(rows), write(rows, *to)))
+    ranks = io_jobs.land_requests(context.Workload(spark, root), f"{root}/landed")
+    assert not [f for f in written[0].inputFiles() if "wiki_pages" in f]
+    landed = io_jobs.files.read_batches(spark, f"{root}/landed", io_jobs.REQUEST_FOLDERS)
+    assert sorted((r.request_id, r.file_name, r.line_no, r.title, r.text) for r in landed.collect()) == [
+        ("1", "1.json", 1, "Same", "A good day."), ("2", "1.json", 1, "Edited", "Better."),
+        ("3", "2.json", 1, "Edited", "Better."), ("3", "2.json", 2, "Empty", None)]
+    assert ranks.count() == 4

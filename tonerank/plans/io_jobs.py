live_request_ranking cleans article texts once

Symptom: live_request_ranking cleaned every wiki page twice, for the search and again for the files of each request.
Evidence: the steps that land the articles scanned wiki_pages 6 times and cleaned all texts in two separate jobs.
Fix: the clean texts are written once; the search and the files both read them. write_article_batches gains too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3035 -> 2628 s, shuffle 4.16 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 7.17 -> 5.82 GB, longest task 78 -> 92 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 13838 -> 10434 s, shuffle 22.96 -> 14.27 GB, spill 0.00 -> 0.00 GB, read 37.92 -> 30.99 GB, longest task 89 -> 85 s, peak JVM execution memory of a task 403 -> 304 MB; with hot keys, at 1 GB of input CPU 3193 -> 2649 s, shuffle 4.16 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 7.18 -> 5.82 GB, longest task 80 -> 83 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonerank.operators.lexicon import score_rows
+from tonerank.operators.retrieval import multi_request_articles
 from tonerank.plans.context import Workload
 from tonerank.session import materialize, scratch_dir
 from tonerank.sources import files, landing
@@ -109,13 +110,16 @@ def write_article_batches(spark: SparkSession, root: str, out_dir: str | None =
 
 
 def land_requests(w: Workload, out_dir: str) -> DataFrame:
-    """Write every request's articles as batch files; returns the place and rank of each line."""
-    ranks = _with_batches(w.selection.select("request_id", "rank", "page_id"), w.requests)
+    """Write every request's articles as batch files; returns the place and rank of each line.
+
+    The search and the files both go over the texts, which are cleaned once.
+    """
+    selection = multi_request_articles(w.requests, w.cleaned, w.t.category_links, w.t.category_tree, w.heads)
+    ranks = _with_batches(selection.select("request_id", "rank", "page_id"), w.requests)
     ranks = materialize(ranks.select(request_key(F.col("request")).alias("request_key"),
                                      F.col("request_id").cast("string").alias("request_id"),
                                      "file_name", "line_no", "rank", "page_id"))
-    texts = w.articles.select("page_id", "title", "url", "text")
-    files.write_batches(ranks.join(texts, "page_id"), out_dir, REQUEST_FOLDERS)
+    files.write_batches(ranks.join(w.cleaned, "page_id"), out_dir, REQUEST_FOLDERS)
     return ranks.select("request_id", "file_name", "line_no", "rank")
 
 
