@@ -79,6 +79,16 @@ def test_quarantine_and_parse(spark):
     assert parsed == {1: "x", 5: None, 6: None, 8: "y"}
 
 
+def test_an_object_is_framed_by_braces_and_white_space_alone(spark):
+    # Made-up lines with odd beginnings and ends.
+    framed = ['{}', ' \t{"title":"a\\nb"}\r\n', '{"title":\n"x"}\n', '\n{"title":"}"}\n\n']
+    other = ['}{', '{}\u0085', '{', '}', '\u00a0{}', '{}\u00a0', 'x{}', '{}x', '\ufeff{}', '{}\n;', '\x00', '\n', None]
+    rows = spark.createDataFrame([(v,) for v in framed + other], "value string")
+    found = rows.filter(landing.parse_object(F.col("value"), landing.ARTICLE_SCHEMA).isNotNull())
+    assert {r.value for r in found.collect()} == set(framed)
+    assert {r.value for r in rows.filter(landing.is_blank(F.col("value"))).collect()} == {"\n", None}
+
+
 def test_read_scores_rules(spark):
     # Made-up score file lines.
     rows = [("responses/Req A/part-0.json", '{"title":"a","url":"","sentiment":0.5}'),

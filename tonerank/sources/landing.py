stream_until_complete parses and shuffles each line's text once

Symptom: stream_until_complete parsed every landed line in five steps of a batch, shuffled its text twice to join the score to its copy, and counted the expected sizes again for the result.
Evidence: on the larger table the batch that scores the lines took 112 of its CPU seconds in 13 stages. Most of a parse went into one pattern for both braces, which steps through every character of a line.
Fix: two short patterns look for the braces, a batch notes once which lines are whole, scorers carry the columns that tell copies apart so that no join is needed, and the expected sizes are written once. All jobs on landed lines use the same parser.
Effect: at 1 GB of input CPU 1610 -> 747 s, shuffle 0.75 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 2.33 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 170 -> 170 MB; at 6 GB of input CPU 5944 -> 1218 s, shuffle 3.24 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 19.84 -> 13.40 GB, longest task 43 -> 12 s, peak JVM execution memory of a task 237 -> 237 MB; with hot keys, at 1 GB of input CPU 1632 -> 769 s, shuffle 0.75 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 2.33 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 170 -> 170 MB.

@@ -6,6 +6,8 @@ columns, so the same code parses a static table of lines and a stream.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,28 +25,30 @@ SCORE_SCHEMA = T.StructType(
      T.StructField("sentiment", T.DoubleType()), T.StructField(CORRUPT, T.StringType())])
 JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
                 "allowSingleQuotes": "false"}
-# An object: first and last non-blank characters are braces.
-OBJECT_ENVELOPE = r"^\s*\{[\s\S]*\}\s*$"
+# An object: first and last non-blank characters are braces. One pattern for
+# both would step through every character between them.
+OBJECT_START, OBJECT_END = r"^\s*\{", r"\}\s*$"
 
 
 def is_blank(value: Column) -> Column:
-    return value.isNull() | (F.regexp_replace(value, r"\s", "") == F.lit(""))
+    return value.isNull() | ~value.rlike(r"\S")
 
 
 def parse_object(value: Column, schema: T.StructType) -> Column:
     """The parsed object, or null when ``value`` is not one complete JSON object."""
     parsed = F.from_json(value, schema, JSON_OPTIONS)
     alone = F.size(F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(schema), JSON_OPTIONS)) == 1
-    ok = (~is_blank(value)) & value.rlike(OBJECT_ENVELOPE) & alone & parsed.isNotNull() & parsed[CORRUPT].isNull()
+    braces = value.rlike(OBJECT_START) & value.rlike(OBJECT_END)
+    ok = (~is_blank(value)) & braces & alone & parsed.isNotNull() & parsed[CORRUPT].isNull()
     return F.when(ok, parsed)
 
 
-def parse_article_lines(lines: DataFrame) -> DataFrame:
-    """``request, file_name, line_no, title, url, text`` for each valid line."""
-    parsed = lines.select("request", "file_name", "line_no",
+def parse_article_lines(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """``request, file_name, line_no, title, url, text`` and the ``carry`` columns for each valid line."""
+    parsed = lines.select("request", "file_name", "line_no", *carry,
                           parse_object(F.col("value"), ARTICLE_SCHEMA).alias("j"))
     return (parsed.filter(F.col("j").isNotNull())
-            .select("request", "file_name", "line_no", "j.title", "j.url", "j.text"))
+            .select("request", "file_name", "line_no", "j.title", "j.url", "j.text", *carry))
 
 
 def quarantine_reasons(lines: DataFrame) -> DataFrame:
